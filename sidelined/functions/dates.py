@@ -19,59 +19,32 @@ from pyspark.sql import functions as F
 
 from sidelined.functions.text import collapse_ws
 
-# English month names and their three-letter abbreviations, January first.
+# English month names and their three-letter abbreviations, January first (used by the
+# reference SQL, which restates the rules without Spark's date patterns).
 MONTH_NAMES = (
     "january", "february", "march", "april", "may", "june",
     "july", "august", "september", "october", "november", "december",
 )
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DAY_FIRST_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_ABBR_MONTH_FIRST = r"^([A-Za-z]{3}) ([0-9]{1,2}), ([0-9]{4})$"
-_ABBR_DAY_FIRST = r"^([0-9]{1,2}) ([A-Za-z]{3}) ([0-9]{4})$"
-_FULL_MONTH_FIRST = r"^([A-Za-z]+) ([0-9]{1,2}), ([0-9]{4})$"
-
-
-def _month_number(name: Column, names: tuple[str, ...]) -> Column:
-    return F.array_position(F.array(*[F.lit(m) for m in names]), F.lower(name))
-
-
-def _to_date(y: Column, m: Column, d: Column) -> Column:
-    y, m, d = y.cast("int"), m.cast("int"), d.cast("int")
-    text = F.format_string("%04d-%02d-%02d", y, m, d)
-    return F.when((y >= 1) & (m >= 1) & (d >= 1), F.try_to_date(text, "yyyy-MM-dd"))
+# Whole-text shapes of the supported forms, each with the Spark pattern that parses it. Spark's
+# month names are case-insensitive and its calendar check turns impossible days into null.
+# Year 0000 does not exist in the supported forms, so the shapes exclude it.
+_YEAR = "(?!0000)[0-9]{4}"
+DATE_FORMS = (
+    (rf"^{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}$", "yyyy-M-d"),
+    (rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}$", "d/M/yyyy"),
+    (rf"^[A-Za-z]{{3}} [0-9]{{1,2}}, {_YEAR}$", "MMM d, yyyy"),
+    (rf"^[0-9]{{1,2}} [A-Za-z]{{3}} {_YEAR}$", "d MMM yyyy"),
+    (rf"^[A-Za-z]+ [0-9]{{1,2}}, {_YEAR}$", "MMMM d, yyyy"),
+)
 
 
 def normalize_date(c: Column) -> Column:
     """Parse a date text in one of the supported forms; null for anything else."""
     s = collapse_ws(c)
-
-    def grp(pattern: str, i: int) -> Column:
-        return F.regexp_extract(s, pattern, i)
-
-    iso = _to_date(grp(_ISO, 1), grp(_ISO, 2), grp(_ISO, 3))
-    slash = _to_date(grp(_DAY_FIRST_SLASH, 3), grp(_DAY_FIRST_SLASH, 2), grp(_DAY_FIRST_SLASH, 1))
-    abbr_first = _to_date(
-        grp(_ABBR_MONTH_FIRST, 3),
-        _month_number(grp(_ABBR_MONTH_FIRST, 1), MONTH_ABBREVIATIONS),
-        grp(_ABBR_MONTH_FIRST, 2),
-    )
-    abbr_day_first = _to_date(
-        grp(_ABBR_DAY_FIRST, 3),
-        _month_number(grp(_ABBR_DAY_FIRST, 2), MONTH_ABBREVIATIONS),
-        grp(_ABBR_DAY_FIRST, 1),
-    )
-    full_first = _to_date(
-        grp(_FULL_MONTH_FIRST, 3),
-        _month_number(grp(_FULL_MONTH_FIRST, 1), MONTH_NAMES),
-        grp(_FULL_MONTH_FIRST, 2),
-    )
-    return (
-        F.when(s.rlike(_ISO), iso)
-        .when(s.rlike(_DAY_FIRST_SLASH), slash)
-        .when(s.rlike(_ABBR_MONTH_FIRST), abbr_first)
-        .when(s.rlike(_ABBR_DAY_FIRST), abbr_day_first)
-        .when(s.rlike(_FULL_MONTH_FIRST), full_first)
-        .otherwise(F.lit(None).cast("date"))
-    )
+    expr = None
+    for shape, pattern in DATE_FORMS:
+        parsed = F.try_to_date(s, pattern)
+        expr = F.when(s.rlike(shape), parsed) if expr is None else expr.when(s.rlike(shape), parsed)
+    return expr.otherwise(F.lit(None).cast("date"))

@@ -14,6 +14,7 @@ log = logging.getLogger("sidelined")
 
 def run_folder(spark: SparkSession, job: str, out_dir: str | None) -> str:
     """``out_dir`` if given, else a fresh folder for this run in the shared workspace."""
+    storage.checkpoint_dir(spark)
     return out_dir.rstrip("/") if out_dir else storage.new_run_dir(spark, job)
 
 
