@@ -13,8 +13,10 @@ from sidelined.operators import features as feat
 from sidelined.operators import profiles as prof
 from sidelined.operators import scoring
 from sidelined.plans.cleaning import clean_spells
+from sidelined.plans.common import run_folder
 from sidelined.plans.sql_fragments import clean_spells_sql, count_sql, strip_sql
 from sidelined.settings import DEFAULT_SETTINGS, Settings
+from sidelined.sources.csv_io import read_features_csv, write_csv
 from sidelined.sources.tables import profile_rows
 
 
@@ -86,6 +88,15 @@ def player_features(spark: SparkSession, tables_dir: str, settings: Settings = D
     return features_frame(spark, tables_dir, settings)
 
 
+def write_stage_csv(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
+) -> DataFrame:
+    """Overwrite a folder with the feature table as headered CSV and return it read back."""
+    target = f"{run_folder(spark, 'write_stage_csv', out_dir)}/player_features_csv"
+    write_csv(features_frame(spark, tables_dir, settings), target)
+    return read_features_csv(spark, target)
+
+
 def risk_score(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     return features_frame(spark, tables_dir, settings, with_raw_score=True).select(
         "player_name", "score_raw", "risk_score"
@@ -333,6 +344,18 @@ DAYS_SINCE_LAST_INJURY_SQL = features_sql(
     "FROM tot t LEFT JOIN prev pv USING (player_name)"
 )
 PLAYER_FEATURES_SQL = features_sql(f"SELECT {FEATURE_COLUMNS_SQL} FROM tiered")
+# Text columns of the feature table; an empty text reads back from CSV as null.
+_FEATURE_TEXT_COLUMNS = (
+    "player_name", "club", "position", "nationality", "market_value", "recurring_parts",
+    "dominant_body_part", "current_injury", "risk_tier",
+)
+WRITE_STAGE_CSV_SQL = features_sql(
+    "SELECT "
+    + ", ".join(
+        f"nullif({c}, '') AS {c}" if c in _FEATURE_TEXT_COLUMNS else c for c in FEATURE_COLUMNS_SQL.split(", ")
+    )
+    + " FROM tiered"
+)
 RISK_SCORE_SQL = features_sql("SELECT player_name, score_raw, risk_score FROM features")
 RISK_TIER_SQL = features_sql("SELECT player_name, risk_score, risk_tier FROM tiered")
 SPLIT_INJURED_FIT_SQL = features_sql("SELECT player_name, current_injury, injured FROM tiered")
