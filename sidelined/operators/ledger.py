@@ -33,7 +33,8 @@ def pending_predictions(ledger: DataFrame, pattern: str | None = None) -> DataFr
     )
 
 
-def _pct(num: Column, den: Column) -> Column:
+def percent(num: Column, den: Column) -> Column:
+    """``num / den * 100`` rounded to one decimal; null when ``den`` is 0."""
     return decimal_round(F.try_divide(num.cast("double"), den.cast("double")) * F.lit(100.0), 1)
 
 
@@ -59,7 +60,7 @@ def _summary_columns(as_of: dt.date) -> dict[str, Column]:
         "correct": F.col("correct"),
         "wrong": F.col("verified") - F.col("correct"),
         "pending": F.col("total") - F.col("verified"),
-        "accuracy_pct": F.when(F.col("verified") > 0, _pct(F.col("correct"), F.col("verified"))),
+        "accuracy_pct": F.when(F.col("verified") > 0, percent(F.col("correct"), F.col("verified"))),
         "report_date": F.lit(as_of),
     }
 
@@ -78,7 +79,7 @@ def accuracy_by_tier(ledger: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         F.count_if(F.col("outcome") == "correct").alias("correct"),
     ).select(
-        "ml_predicted_tier", "total", "correct", _pct(F.col("correct"), F.col("total")).alias("accuracy_pct")
+        "ml_predicted_tier", "total", "correct", percent(F.col("correct"), F.col("total")).alias("accuracy_pct")
     )
 
 
@@ -95,7 +96,7 @@ def accuracy_document(ledger: DataFrame, as_of: dt.date) -> DataFrame:
                 F.struct(
                     F.col(f"tier_total{i}").alias("total"),
                     F.col(f"tier_correct{i}").alias("correct"),
-                    _pct(F.col(f"tier_correct{i}"), F.col(f"tier_total{i}")).alias("accuracy_pct"),
+                    percent(F.col(f"tier_correct{i}"), F.col(f"tier_total{i}")).alias("accuracy_pct"),
                 ).alias("value"),
             )
             for i, tier in enumerate(TIERS)
@@ -184,7 +185,7 @@ def append_ledger(ledger: DataFrame, predictions: DataFrame, as_of: dt.date) ->
 
     New entries take ``seq`` values above every old one, in player-name order.
     """
-    pending_names = ledger.filter(is_pending(F.col("outcome"))).select("player_name")
+    pending_names = ledger.filter(is_pending(F.col("outcome"))).select("player_name").distinct()
     new = predictions.join(pending_names, "player_name", "left_anti").select(
         "player_name", "club", "risk_score", "ml_predicted_tier", "predicted_injury_window", "recommendation"
     )

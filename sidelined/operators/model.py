@@ -58,7 +58,7 @@ def position_code(position: Column) -> Column:
     return F.coalesce(expr.otherwise(F.lit(float(POSITION_DEFAULT_CODE))), F.lit(float(POSITION_DEFAULT_CODE)))
 
 
-def feature_array(_: DataFrame | None = None) -> Column:
+def feature_array() -> Column:
     """The sixteen model inputs of a feature row, in ``FEATURE_NAMES`` order; nulls become 0."""
     days = F.least(F.greatest(_num("days_since_last_inj"), F.lit(0.0)), F.lit(float(DAYS_SINCE_CAP)))
     parts = {

@@ -176,7 +176,7 @@ FROM (
 GROUP BY player_name
 """
 
-_FEATURES_CTE = f"""
+FEATURES_CTE_SQL = f"""
 clean AS ({_CLEAN}),
 firstp AS ({FIRST_PROFILE_SQL}),
 universe AS ({PLAYER_UNIVERSE_SQL}),
@@ -320,7 +320,7 @@ FEATURE_COLUMNS_SQL = (
 
 def features_sql(select: str) -> str:
     """A query over the labelled feature table of the default reporting day."""
-    return f"WITH {_FEATURES_CTE} {select}"
+    return f"WITH {FEATURES_CTE_SQL} {select}"
 
 
 DEFAULT_PROFILES_SQL = features_sql(

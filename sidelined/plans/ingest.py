@@ -145,9 +145,9 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
 
     injuries = injury_rows(spark, tables_dir)
     fallback_inj = injuries.filter(F.col("source") == ops.FALLBACK)
-    fallback_ids = ops.attach_roster_ids(fallback_inj, roster).select("seq", F.col("tm_id").alias("roster_id"))
-    fallback_inj = fallback_inj.join(fallback_ids.dropDuplicates(["seq"]), "seq").withColumn(
-        "tm_id", F.col("roster_id")
+    roster_ids = roster.select("player_name", F.col("tm_id").alias("roster_id"))
+    fallback_inj = fallback_inj.join(roster_ids, "player_name", "left").withColumn(
+        "tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint"))
     )
     live_names = live.select("player_name").distinct()
     kept_fallback = fallback_inj.join(live_names, "player_name", "left_anti")
@@ -169,8 +169,11 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     prof_pages = prof_pages.join(live_names, "player_name", "left_semi")
     live_prof = page_source.extract_profiles(prof_pages)
     profiles = profile_rows(spark, tables_dir)
-    fallback_prof = profiles.filter(F.col("source") == ops.FALLBACK).join(
-        live_prof.select("player_name"), "player_name", "left_anti"
+    fallback_prof = (
+        profiles.filter(F.col("source") == ops.FALLBACK)
+        .join(live_prof.select("player_name").distinct(), "player_name", "left_anti")
+        .join(roster_ids, "player_name", "left")
+        .withColumn("tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint")))
     )
     prof_live = live_prof.select(
         F.lit(0).alias("part"), F.col("page_id").alias("k1"), "player_name", "tm_id", "club", "position",

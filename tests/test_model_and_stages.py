@@ -105,3 +105,20 @@ def test_snapshots_match_features_of_each_day(spark, small, scratch):
         "player_name", "risk_score", "days_since_last_inj", "is_currently_injured"
     )
     assert sorted(direct.collect()) == sorted(from_snap.collect())
+
+
+def test_validation_accuracy_and_importances_with_documented_settings(spark, prepared):
+    _, train = prepared
+    folds = ml.cross_validate(train, DEFAULT_SETTINGS.model).collect()
+    assert sorted(r["fold"] for r in folds) == [0, 1, 2, 3, 4]
+    assert sum(r["test_players"] for r in folds) * 4 == train.count()
+    labels = [r["label"] for r in train.select("label").collect()]
+    majority = max(labels.count(t) for t in set(labels)) / len(labels)
+    assert folds[0]["mean_accuracy"] > majority
+    assert all(r["test_rows"] == 4 * r["test_players"] for r in folds)
+    booster = ml.fit_tier_model(train, DEFAULT_SETTINGS.model)
+    assert ml.training_accuracy(booster, train).first()["accuracy"] >= 0.9
+    top = ml.feature_importance(spark, booster).orderBy("rank").collect()
+    assert len(top) == 10 and len({r["feature"] for r in top}) == 10
+    assert [r["importance"] for r in top] == sorted((r["importance"] for r in top), reverse=True)
+    assert {"injuries_last12m", "load_pct"} & {r["feature"] for r in top[:3]}

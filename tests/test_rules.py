@@ -25,13 +25,13 @@ def python_date(text):
     """The supported forms, parsed with the standard library after collapsing white space."""
     if text is None:
         return None
-    s = re.sub(r"\s+", " ", text.strip())
+    s = re.sub(r"[ \t\n\r\f\v]+", " ", text.strip(" \t\n\r\f\v"))
     forms = [
-        (r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
-        (r"\d{1,2}/\d{1,2}/\d{4}", "%d/%m/%Y"),
-        (r"[A-Za-z]{3} \d{1,2}, \d{4}", "%b %d, %Y"),
-        (r"\d{1,2} [A-Za-z]{3} \d{4}", "%d %b %Y"),
-        (r"[A-Za-z]+ \d{1,2}, \d{4}", "%B %d, %Y"),
+        (r"[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}", "%Y-%m-%d"),
+        (r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "%d/%m/%Y"),
+        (r"[A-Za-z]{3} [0-9]{1,2}, [0-9]{4}", "%b %d, %Y"),
+        (r"[0-9]{1,2} [A-Za-z]{3} [0-9]{4}", "%d %b %Y"),
+        (r"[A-Za-z]+ [0-9]{1,2}, [0-9]{4}", "%B %d, %Y"),
     ]
     for shape, fmt in forms:
         if re.fullmatch(shape, s):
@@ -61,7 +61,7 @@ def test_dates_of_every_table_row_match_python(spark, small, odd):
 def python_count(text, default=0):
     if text is None:
         return default
-    s = text.replace("+", "").replace("-", "0").strip()
+    s = text.replace("+", "").replace("-", "0").strip(" \t\n\r\f\v")
     if re.fullmatch(r"[0-9]+", s) and int(s) < 2**63:
         return int(s)
     return default
