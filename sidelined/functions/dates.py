@@ -27,24 +27,29 @@ MONTH_NAMES = (
 )
 MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-# Whole-text shapes of the supported forms, each with the Spark pattern that parses it. Spark's
-# month names are case-insensitive and its calendar check turns impossible days into null.
-# Year 0000 does not exist in the supported forms, so the shapes exclude it.
-_YEAR = "(?!0000)[0-9]{4}"
+# Whole-text shapes of the supported forms, tested on the raw text (any white space around and
+# between the parts), each with the Spark pattern that parses the collapsed text. Spark's month
+# names are case-insensitive and its calendar check turns impossible days into null. Year 0000
+# does not exist in the supported forms, so the shapes exclude it.
+_YEAR = r"(?!0000)[0-9]{4}"
+_DM = r"[0-9]{1,2}"
 DATE_FORMS = (
-    (rf"^{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}$", "yyyy-M-d"),
-    (rf"^[0-9]{{1,2}}/[0-9]{{1,2}}/{_YEAR}$", "d/M/yyyy"),
-    (rf"^[A-Za-z]{{3}} [0-9]{{1,2}}, {_YEAR}$", "MMM d, yyyy"),
-    (rf"^[0-9]{{1,2}} [A-Za-z]{{3}} {_YEAR}$", "d MMM yyyy"),
-    (rf"^[A-Za-z]+ [0-9]{{1,2}}, {_YEAR}$", "MMMM d, yyyy"),
+    (rf"^\s*{_YEAR}-{_DM}-{_DM}\s*$", "yyyy-M-d"),
+    (rf"^\s*{_DM}/{_DM}/{_YEAR}\s*$", "d/M/yyyy"),
+    (rf"^\s*[A-Za-z]{{3}}\s+{_DM},\s+{_YEAR}\s*$", "MMM d, yyyy"),
+    (rf"^\s*{_DM}\s+[A-Za-z]{{3}}\s+{_YEAR}\s*$", "d MMM yyyy"),
+    (rf"^\s*[A-Za-z]+\s+{_DM},\s+{_YEAR}\s*$", "MMMM d, yyyy"),
 )
 
 
 def normalize_date(c: Column) -> Column:
-    """Parse a date text in one of the supported forms; null for anything else."""
-    s = collapse_ws(c)
+    """Parse a date text in one of the supported forms; null for anything else.
+
+    Only the branch whose shape matches collapses the white space, so the expression stays cheap
+    when Spark evaluates it again in a pushed-down filter.
+    """
     expr = None
     for shape, pattern in DATE_FORMS:
-        parsed = F.try_to_date(s, pattern)
-        expr = F.when(s.rlike(shape), parsed) if expr is None else expr.when(s.rlike(shape), parsed)
+        parsed = F.try_to_date(collapse_ws(c), pattern)
+        expr = F.when(c.rlike(shape), parsed) if expr is None else expr.when(c.rlike(shape), parsed)
     return expr.otherwise(F.lit(None).cast("date"))

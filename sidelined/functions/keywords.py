@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from sidelined.settings import BODY_PART_DEFAULT, BODY_PART_RULES, SEVERITY_DEFAULT, SEVERITY_RULES
 
 
+def lowered_text(text: Column) -> Column:
+    """Lower-cased text, null counting as empty: the form the keyword rules look at."""
+    return F.lower(F.coalesce(text, F.lit("")))
+
+
 def classify(text: Column, rules: Sequence[tuple[str, Sequence[str]]], default: str) -> Column:
     """The first label with a keyword occurring as a substring of the lower-cased text.
 
     Null text counts as empty. White space is left as it is, so keywords match only as written.
     """
-    lowered = F.lower(F.coalesce(text, F.lit("")))
+    return classify_lowered(lowered_text(text), rules, default)
+
+
+def classify_lowered(lowered: Column, rules: Sequence[tuple[str, Sequence[str]]], default: str) -> Column:
+    """``classify`` over text that is already lower-cased."""
     expr = None
     for label, keywords in rules:
         cond = None

@@ -6,9 +6,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The white-space characters stripped from the ends of texts: space, tab, line feed, vertical tab,
+# form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space, tabs and line breaks included (``trim`` removes only spaces)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_ws(c: Column) -> Column:

@@ -12,25 +12,40 @@ from pyspark.sql import functions as F
 
 from sidelined.functions.counts import parse_count
 from sidelined.functions.dates import normalize_date
-from sidelined.functions.keywords import classify_body_part, classify_severity
+from sidelined.functions.keywords import classify_lowered, lowered_text
 from sidelined.functions.text import is_blank
 from sidelined.operators.ordering import with_position
+from sidelined.operators.parallelism import spread_narrow_input
 from sidelined.schemas import CLEAN_INJURY_COLUMNS, RAW_INJURY_COLUMNS
-from sidelined.settings import DEFAULT_SETTINGS, Settings
+from sidelined.settings import (
+    BODY_PART_DEFAULT,
+    BODY_PART_RULES,
+    DEFAULT_SETTINGS,
+    SEVERITY_DEFAULT,
+    SEVERITY_RULES,
+    Settings,
+)
 
 
 def type_spells(raw: DataFrame) -> DataFrame:
-    """Add typed dates and counts, severity and body part; independent of the reporting day."""
-    return raw.withColumns(
+    """Add typed dates and counts, severity and body part; independent of the reporting day.
+
+    The lower-cased description is computed once in its own projection and shared by the
+    keyword rules.
+    """
+    helpers = {"_injury_text": lowered_text(F.col("injury"))}
+    prepared = spread_narrow_input(raw).withColumns(helpers)
+    typed = prepared.withColumns(
         {
             "date_from_p": normalize_date(F.col("date_from")),
             "date_until_p": normalize_date(F.col("date_until")),
             "days_missed_n": parse_count(F.col("days_missed")),
             "games_missed_n": parse_count(F.col("games_missed")),
-            "severity": classify_severity(F.col("injury")),
-            "body_part": classify_body_part(F.col("injury")),
+            "severity": classify_lowered(F.col("_injury_text"), SEVERITY_RULES, SEVERITY_DEFAULT),
+            "body_part": classify_lowered(F.col("_injury_text"), BODY_PART_RULES, BODY_PART_DEFAULT),
         }
     )
+    return typed.drop(*helpers)
 
 
 def flag_periods(
@@ -63,7 +78,7 @@ def clean_injuries(raw: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> Dat
 def unparsed_spells(raw: DataFrame) -> DataFrame:
     """The complement of ``clean_injuries``: rows whose start date does not parse, with a reason."""
     return (
-        raw.filter(normalize_date(F.col("date_from")).isNull())
+        spread_narrow_input(raw).filter(normalize_date(F.col("date_from")).isNull())
         .withColumn(
             "reason",
             F.when(is_blank(F.col("date_from")), F.lit("missing")).otherwise(F.lit("unparseable")),

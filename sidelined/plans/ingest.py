@@ -119,6 +119,20 @@ def add_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_parquet(summary, f"{run_dir}/manual_summary")
 
 
+# Stored ingest order of merged rows: live rows by page and row position, then fallback rows in
+# their own order. Page ids stay below 2^41 and rows per page below 2^20, so live keys stay below
+# the fallback offset and no key repeats; copies of a fallback row keep equal keys.
+_ROW_BITS = 20
+_FALLBACK_OFFSET = 1 << 61
+
+
+def ingest_order(key: F.Column, row_pos: F.Column | None, live: bool) -> F.Column:
+    if live:
+        base = F.shiftleft(key.cast("bigint"), _ROW_BITS)
+        return base + (row_pos.cast("bigint") if row_pos is not None else F.lit(0).cast("bigint"))
+    return F.lit(_FALLBACK_OFFSET).cast("bigint") + key.cast("bigint")
+
+
 def _latest_pages(pages: DataFrame, kind: str) -> DataFrame:
     """The latest page of ``kind`` per site id, by fetch time then page id."""
     latest = pages.filter(F.col("kind") == kind).groupBy("tm_id").agg(
@@ -129,7 +143,8 @@ def _latest_pages(pages: DataFrame, kind: str) -> DataFrame:
 
 def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest stage: live rows from the latest stored pages of roster-resolved players, merged with
-    fallback rows; writes the raw injury and profile tables and reports coverage."""
+    fallback rows; writes the raw injury and profile tables (with a stored ingest order in
+    ``seq``) and reports coverage."""
     run_dir = run_folder(spark, "ingest_from_pages", out_dir)
     pages = stored_pages(spark, tables_dir)
     roster = roster_entries(spark, tables_dir)
@@ -152,17 +167,15 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     live_names = live.select("player_name").distinct()
     kept_fallback = fallback_inj.join(live_names, "player_name", "left_anti")
 
-    ordered_live = live.select(
-        F.lit(0).alias("part"), F.col("page_id").alias("k1"), F.col("row_pos").alias("k2"),
-        *[c for c in RAW_INJURY_COLUMNS if c != "seq"],
-    )
-    ordered_fb = kept_fallback.select(
-        F.lit(1).alias("part"), F.col("seq").alias("k1"), F.lit(0).cast("bigint").alias("k2"),
+    merged = live.select(
+        ingest_order(F.col("page_id"), F.col("row_pos"), live=True).alias("seq"),
         *[c for c in RAW_INJURY_COLUMNS if c != "seq"],
+    ).unionByName(
+        kept_fallback.select(
+            ingest_order(F.col("seq"), None, live=False).alias("seq"),
+            *[c for c in RAW_INJURY_COLUMNS if c != "seq"],
+        )
     )
-    merged = with_position(
-        ordered_live.unionByName(ordered_fb), [F.col("part"), F.col("k1"), F.col("k2")], "seq"
-    ).select(*RAW_INJURY_COLUMNS)
     merged = write_parquet(merged, f"{run_dir}/raw_injuries")
 
     prof_pages = _latest_pages(pages, "profile").drop("player_name").join(names, "tm_id")
@@ -176,18 +189,16 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
         .withColumn("tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint")))
     )
     prof_live = live_prof.select(
-        F.lit(0).alias("part"), F.col("page_id").alias("k1"), "player_name", "tm_id", "club", "position",
+        ingest_order(F.col("page_id"), None, live=True).alias("seq"), "player_name", "tm_id", "club", "position",
         F.col("age").cast("string").alias("age"), "nationality", "market_value",
         F.col("matches_last30").cast("string").alias("matches_last30"),
         F.col("minutes_last30").cast("string").alias("minutes_last30"), "source",
     )
     prof_fb = fallback_prof.select(
-        F.lit(1).alias("part"), F.col("seq").alias("k1"),
+        ingest_order(F.col("seq"), None, live=False).alias("seq"),
         *[c for c in RAW_PROFILE_COLUMNS if c != "seq"],
     )
-    merged_prof = with_position(prof_live.unionByName(prof_fb), [F.col("part"), F.col("k1")], "seq").select(
-        *RAW_PROFILE_COLUMNS
-    )
+    merged_prof = prof_live.unionByName(prof_fb).select(*RAW_PROFILE_COLUMNS)
     merged_prof = write_parquet(merged_prof, f"{run_dir}/raw_profiles")
     cov = ops.ingest_coverage(merged, merged_prof).first()
     report(spark, run_dir, "ingest_coverage", cov.asDict())
