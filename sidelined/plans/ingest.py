@@ -133,12 +133,17 @@ def ingest_order(key: F.Column, row_pos: F.Column | None, live: bool) -> F.Colum
     return F.lit(_FALLBACK_OFFSET).cast("bigint") + key.cast("bigint")
 
 
-def _latest_pages(pages: DataFrame, kind: str) -> DataFrame:
-    """The latest page of ``kind`` per site id, by fetch time then page id."""
+def _latest_page_ids(pages: DataFrame, kind: str) -> DataFrame:
+    """Ids of the latest page of ``kind`` per site id, by fetch time then page id."""
     latest = pages.filter(F.col("kind") == kind).groupBy("tm_id").agg(
         F.max(F.struct("fetched_at", "page_id")).alias("k")
     )
-    return pages.join(latest.select(F.col("k.page_id").alias("page_id")), "page_id", "left_semi")
+    return latest.select(F.col("k.page_id").alias("page_id"))
+
+
+def _latest_pages(pages: DataFrame, kind: str) -> DataFrame:
+    """The latest page of ``kind`` per site id."""
+    return pages.join(_latest_page_ids(pages, kind), "page_id", "left_semi")
 
 
 def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -150,8 +155,15 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     roster = roster_entries(spark, tables_dir)
     names = ops.select_roster(pages.select("tm_id"), roster)
 
-    inj_pages = _latest_pages(pages, "injuries").drop("player_name").join(names, "tm_id")
-    live_rows = page_source.extract_injury_rows(inj_pages)
+    # Injury pages are parsed straight from the scan, where parsing can spread over all cores,
+    # and only rows of each id's latest page are kept; a re-fetched page is parsed but dropped.
+    latest_ids = _latest_page_ids(pages, "injuries")
+    live_rows = (
+        page_source.extract_injury_rows(pages)
+        .join(latest_ids, "page_id", "left_semi")
+        .drop("player_name")
+        .join(names, "tm_id")
+    )
     live = live_rows.select(
         F.col("page_id"), F.col("row_pos"),
         *[F.col(c) for c in RAW_INJURY_COLUMNS if c != "seq"],
