@@ -62,25 +62,23 @@ def _spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _recurrence_columns() -> dict[str, Column]:
-    epoch = F.lit(dt.date(1970, 1, 1))
-    ranked = F.array(
-        *[
-            F.struct(
-                (-F.col(f"part_n{i}")).alias("neg_n"),
-                F.datediff(epoch, F.col(f"part_r{i}.date_from_p")).alias("neg_day"),
-                (-F.col(f"part_r{i}.neg_seq")).alias("seq"),
-                F.lit(part).alias("part"),
-                F.col(f"part_n{i}").alias("n"),
-            )
-            for i, part in enumerate(BODY_PARTS)
-        ]
+    """Body parts ranked by count, then by their latest spell, as one SQL expression per column.
+
+    Each part becomes (-count, -days of its latest start, seq of that spell, part); sorting these
+    ascending gives count descending, then latest first, then lowest ``seq``.
+    """
+    ranked = ", ".join(
+        f"named_struct('neg_n', -part_n{i}, "
+        f"'neg_day', datediff(DATE'1970-01-01', part_r{i}.date_from_p), "
+        f"'seq', -part_r{i}.neg_seq, 'part', '{part}', 'n', part_n{i})"
+        for i, part in enumerate(BODY_PARTS)
     )
-    parts = F.array_sort(F.filter(ranked, lambda x: x["n"] > 0))
-    recurring = F.transform(F.filter(parts, lambda x: x["n"] >= 2), lambda x: x["part"])
+    parts = f"array_sort(filter(array({ranked}), x -> x.n > 0))"
+    recurring = f"transform(filter({parts}, x -> x.n >= 2), x -> x.part)"
     return {
-        "recurring_parts": F.array_join(recurring, ", "),
-        "has_recurring": F.size(recurring) > 0,
-        "dominant_body_part": parts.getItem(0)["part"],
+        "recurring_parts": F.expr(f"array_join({recurring}, ', ')"),
+        "has_recurring": F.expr(f"size({recurring}) > 0"),
+        "dominant_body_part": F.expr(f"{parts}[0].part"),
     }
 
 

@@ -14,7 +14,7 @@ from sidelined.operators import ledger as ledger_ops
 from sidelined.operators import model as ml
 from sidelined.operators import scoring
 from sidelined.plans.common import report, run_folder, write_parquet
-from sidelined.plans.features import features_frame
+from sidelined.plans.features import features_frame, features_sql
 from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, Settings
 from sidelined.sources import ledger_store
 from sidelined.sources.tables import prediction_log
@@ -194,3 +194,15 @@ def predict_with_saved_model(
         "prob_moderate", "prob_low", "predicted_injury_window", "recommendation", "prediction_date",
     )
 
+
+
+# Reference SQL (DuckDB): the sixteen inputs of every player for the default reporting day.
+FEATURE_VECTORS_SQL = features_sql(
+    "SELECT player_name, [age::DOUBLE, load_pct::DOUBLE, injuries_last12m::DOUBLE, total_injuries::DOUBLE, "
+    "severe_injuries::DOUBLE, moderate_injuries::DOUBLE, total_days_lost::DOUBLE, avg_days_per_injury, "
+    "inj_per_season, CASE WHEN has_recurring THEN 1.0 ELSE 0.0 END, "
+    "least(greatest(days_since_last_inj, 0), 365)::DOUBLE, CASE WHEN is_currently_injured THEN 1.0 ELSE 0.0 END, "
+    "matches_last30::DOUBLE, minutes_last30::DOUBLE, injuries_curr_season::DOUBLE, "
+    "CASE position WHEN 'FW' THEN 3.0 WHEN 'MF' THEN 2.0 WHEN 'DF' THEN 1.0 WHEN 'GK' THEN 0.0 ELSE 1.0 END"
+    "] AS features FROM tiered"
+)

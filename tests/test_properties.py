@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from sidelined.functions.counts import parse_count
 from sidelined.functions.dates import normalize_date
 from sidelined.operators import cleaning, features, scoring
+from sidelined.plans import ingest
 from sidelined.settings import DEFAULT_SETTINGS
 from tests.helpers import rows_of
 from tests.test_rules import python_count, python_date
@@ -74,3 +76,12 @@ def test_generated_texts_match_python(spark, dates, counts):
         assert r["dp"] == python_date(r["d"]), r["d"]
         assert r["cn"] == python_count(r["c"], 7), r["c"]
     assert all(isinstance(r["dp"], (dt.date, type(None))) for r in out)
+
+
+@pytest.mark.parametrize("which", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_approximate_players_within_two_percent(spark, data_root, which):
+    tables = f"{data_root}/{which}"
+    exact = ingest.ingest_coverage(spark, tables).first()
+    approx = ingest.approx_ingest_coverage(spark, tables).first()
+    assert (approx["injury_records"], approx["profiles"]) == (exact["injury_records"], exact["profiles"])
+    assert abs(approx["players_covered_est"] - exact["players_covered"]) <= 0.02 * exact["players_covered"]
