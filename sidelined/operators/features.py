@@ -25,15 +25,6 @@ BODY_PARTS = tuple(label for label, _ in BODY_PART_RULES) + (BODY_PART_DEFAULT,)
 NO_INJURY_DAYS = 999
 SPAN_DAYS_PER_MONTH = 30.4
 
-SPELL_FIGURES = (
-    "total_injuries", "injuries_last12m", "injuries_curr_season", "severe_injuries",
-    "moderate_injuries", "total_days_lost", "total_games_lost", "avg_days_per_injury",
-    "n", "span_days", "inj_per_season", "recurring_parts", "has_recurring",
-    "dominant_body_part", "current_injury", "injury_date", "expected_return",
-    "days_until_return", "is_currently_injured", "days_since_last_inj",
-)
-
-
 def _spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
     latest_key = [F.col("date_from_p"), (-F.col("seq")).alias("neg_seq")]
     aggs: list[Column] = [
