@@ -35,6 +35,24 @@ def classify_lowered(lowered: Column, rules: Sequence[tuple[str, Sequence[str]]]
     return expr.otherwise(F.lit(default))
 
 
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def classify_named(column: str, rules: Sequence[tuple[str, Sequence[str]]], default: str) -> Column:
+    """``classify_lowered`` over a lower-cased column given by name, built as one SQL expression.
+
+    The same rules as the Column form; one expression is cheaper to build than a chain of
+    several dozen Column calls.
+    """
+    ref = f"`{column}`"
+    branches = []
+    for label, keywords in rules:
+        cond = " OR ".join(f"contains({ref}, {_sql_text(kw)})" for kw in keywords)
+        branches.append(f"WHEN {cond} THEN {_sql_text(label)}")
+    return F.expr("CASE " + " ".join(branches) + f" ELSE {_sql_text(default)} END")
+
+
 def classify_severity(text: Column) -> Column:
     return classify(text, SEVERITY_RULES, SEVERITY_DEFAULT)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from sidelined.functions.counts import parse_count
 from sidelined.functions.dates import normalize_date
-from sidelined.functions.keywords import classify_lowered, lowered_text
+from sidelined.functions.keywords import classify_named, lowered_text
 from sidelined.functions.text import is_blank
 from sidelined.operators.ordering import with_position
 from sidelined.operators.parallelism import spread_narrow_input
@@ -41,8 +41,8 @@ def type_spells(raw: DataFrame) -> DataFrame:
             "date_until_p": normalize_date(F.col("date_until")),
             "days_missed_n": parse_count(F.col("days_missed")),
             "games_missed_n": parse_count(F.col("games_missed")),
-            "severity": classify_lowered(F.col("_injury_text"), SEVERITY_RULES, SEVERITY_DEFAULT),
-            "body_part": classify_lowered(F.col("_injury_text"), BODY_PART_RULES, BODY_PART_DEFAULT),
+            "severity": classify_named("_injury_text", SEVERITY_RULES, SEVERITY_DEFAULT),
+            "body_part": classify_named("_injury_text", BODY_PART_RULES, BODY_PART_DEFAULT),
         }
     )
     return typed.drop(*helpers)
