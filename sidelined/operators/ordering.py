@@ -6,35 +6,31 @@ number of rows in earlier partitions plus its index inside its own partition. Th
 table has one row per partition, so broadcasting it is bounded by the partition count, not by
 the data.
 
-The sorted rows are first written as a Parquet table in the shared workspace, so the ids that
+The sorted rows are first written as a scratch table in the shared workspace, so the ids that
 encode partition and index stay fixed even if a task is recomputed after an executor is lost.
 Positions come from the stored ids, not from how the table is split when it is read back.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidelined.sources.storage import workspace
+from sidelined.sources.storage import write_scratch
 
 _PART = "__part"
 _ROW = "__row"
 
 
 def _tag_sorted(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    spark = df.sparkSession
     tagged = (
         df.orderBy(*order)
         .withColumn(_PART, F.spark_partition_id().cast("bigint"))
         .withColumn(_ROW, F.monotonically_increasing_id())
     )
-    path = f"{workspace(spark)}/_ordered/{uuid.uuid4().hex}"
-    tagged.write.parquet(path)
-    return spark.read.parquet(path)
+    return write_scratch(tagged, "ordered")
 
 
 def _offsets(tagged: DataFrame, sum_cols: Sequence[str] = ()) -> DataFrame:

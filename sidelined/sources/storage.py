@@ -11,11 +11,13 @@ finished output and anything else is an interrupted one that may be overwritten.
 
 from __future__ import annotations
 
+import atexit
 import datetime as dt
+import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WORKSPACE_CONF = "spark.sidelined.workspace"
 
@@ -55,6 +57,36 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{workspace(spark)}/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
+_SCRATCH: dict[str, str] = {}
+
+
+def _remove_scratch(spark: SparkSession, path: str) -> None:
+    try:
+        fs, p = _path(spark, path)
+        fs.delete(p, True)
+    except Exception as error:  # the JVM may be gone by now; the folder is only left-over scratch
+        logging.getLogger("sidelined").debug("scratch folder %s stays: %s", path, error)
+
+
+def scratch_dir(spark: SparkSession) -> str:
+    """This application's own folder for intermediate tables, removed when the Python process ends."""
+    app = spark.sparkContext.applicationId
+    if app not in _SCRATCH:
+        _SCRATCH[app] = f"{workspace(spark)}/_scratch/{app}-{uuid.uuid4().hex[:10]}"
+        atexit.register(_remove_scratch, spark, _SCRATCH[app])
+    return _SCRATCH[app]
+
+
+def write_scratch(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to shared storage and return it as read back.
+
+    This cuts the lineage: what follows survives a lost executor without computing ``df`` again.
+    """
+    path = f"{scratch_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex[:10]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
