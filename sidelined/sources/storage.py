@@ -77,12 +77,17 @@ def scratch_dir(spark: SparkSession) -> str:
     return _SCRATCH[app]
 
 
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """A path for one new intermediate table."""
+    return f"{scratch_dir(spark)}/{name}-{uuid.uuid4().hex[:10]}"
+
+
 def write_scratch(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table to shared storage and return it as read back.
 
     This cuts the lineage: what follows survives a lost executor without computing ``df`` again.
     """
-    path = f"{scratch_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex[:10]}"
+    path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
