@@ -98,8 +98,9 @@ def known_texts(new: DataFrame, snapshot: Snapshot, docs: DataFrame) -> DataFram
     wanted = hits.select("text_sha256", F.explode(F.array("new_newest", "old_newest")).alias("doc_id"))
     text = F.coalesce("text", F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"), F.sha2(text, 256).alias("text_sha256"))
+    # The list of wanted texts grows with the corpus, so it is never sent whole to every executor.
     same = (
-        texts.join(wanted, ["doc_id", "text_sha256"])
+        texts.join(wanted.hint("merge"), ["doc_id", "text_sha256"])
         .groupBy("text_sha256")
         .agg(F.min(F.col("text").cast("binary")).alias("a"), F.max(F.col("text").cast("binary")).alias("b"))
         .where("a = b")
