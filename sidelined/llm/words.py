@@ -19,8 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 32
 
@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def _powers(base: np.uint64, n: int) -> np.ndarray:
@@ -43,7 +43,7 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
-def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for every pair of bounds."""
     sums = np.zeros(len(values) + 1, dtype=np.uint64)
     np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
@@ -53,9 +53,11 @@ def _run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 @dataclass
 class Words:
-    """Words of a batch: byte bounds, and for each text the index of its first word (one more at the end)."""
+    """Words of a batch: the bytes, where each text starts, byte bounds of the words, and the index of each text's
+    first word. The lists by text have one more entry for the end."""
 
     data: np.ndarray
+    text_at: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
@@ -70,7 +72,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash per word."""
-        return _run_hashes(_BYTE_VALUES[self.data], self.starts, self.ends)
+        return run_hashes(BYTE_VALUES[self.data], self.starts, self.ends)
 
 
 def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,12 +93,12 @@ def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words
     if lower:
         data = _LOWER[data]
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~SPACE[data]
     cut = np.zeros(len(data) + 1, dtype=bool)
     cut[at] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | cut))
     ends = np.flatnonzero(inside[:-1] & (~inside[1:] | cut))
-    return Words(data, starts, ends, np.searchsorted(starts, at))
+    return Words(data, at, starts, ends, np.searchsorted(starts, at))
 
 
 def window_hashes(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ def window_hashes(word_hashes: np.ndarray, first: np.ndarray, size: int) -> tupl
     last = np.repeat(first[1:], np.diff(first))  # end of the text that holds each word
     starts = np.arange(n)
     starts = starts[starts + size <= last]
-    return _run_hashes(word_hashes, starts, starts + size), starts
+    return run_hashes(word_hashes, starts, starts + size), starts
 
 
 def small_slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
