@@ -134,6 +134,19 @@ def find_copies(docs: DataFrame) -> DataFrame:
     )
 
 
+def keep_one_of_equal(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, that stay: one for each distinct text."""
+    smallest = F.lit(-(1 << 63))
+    kept = find_copies(docs).where("kept").select(F.coalesce("doc_id", smallest).alias("id"), "text_sha256")
+    rows = docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), smallest).alias("id"),
+        F.sha2(F.coalesce("text", F.lit("")), 256).alias("text_sha256"),
+        F.struct("*").alias("row"),
+    )
+    keys = ["id", "text_sha256"]
+    return rows.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select("row.*")
+
+
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every document the copy of its text that stays, and how many there are."""
     return find_copies(read_corpus(spark, tables_dir))

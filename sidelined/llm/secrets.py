@@ -78,16 +78,14 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
     return F.when(F.size(found) > 0, F.aggregate(parts, empty, add)["spans"]).otherwise(F.array().cast(_SPANS))
 
 
-def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Extend the ledger by what ``versions`` (path, text) hold that it lacks; return path, content and spans.
+def scan_contents(texts: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Extend the ledger by what ``texts`` (content, text) hold that it lacks; return content and spans of all findings.
 
     Spans are sorted by start, then by the order of the rules.
     """
-    spark = versions.sparkSession
-    text = F.coalesce("text", F.lit(""))
-    versions = versions.select("path", text.alias("text"), F.sha2(text, 256).alias("content"))
+    spark = texts.sparkSession
     wanted = F.array(*[F.lit(r.id) for r in rules])
-    unseen = versions.select("content", "text").dropDuplicates(["content"])
+    unseen = texts.select("content", "text").dropDuplicates(["content"])
     if storage.exists(spark, ledger_dir):
         seen = spark.read.schema(_LEDGER).parquet(ledger_dir).groupBy("content")
         seen = seen.agg(F.flatten(F.collect_list("rules")).alias("seen"))
@@ -102,7 +100,7 @@ def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...]
     unseen.select("content", "rules", F.concat(*spans).alias("spans")).write.mode("append").parquet(ledger_dir)
 
     current = F.col("span.kind").isin([r.kind for r in rules])
-    findings = (
+    return (
         spark.read.schema(_LEDGER)
         .parquet(ledger_dir)
         .where(F.size("spans") > 0)
@@ -111,11 +109,32 @@ def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...]
         .groupBy("content")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
+
+
+def _with_content(rows: DataFrame) -> DataFrame:
+    text = F.coalesce("text", F.lit(""))
+    return rows.withColumns({"text": text, "content": F.sha2(text, 256)})
+
+
+def scan_versions(versions: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger lacks of ``versions`` (path, text); return path, content and spans for each row."""
+    versions = _with_content(versions.select("path", "text"))
+    findings = scan_contents(versions, ledger_dir, rules)
     return versions.select("path", "content").join(findings, "content", "left").select(
         "path", "content", F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")
     )
 
 
+def mask_secrets(docs: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs`` with every secret in ``text`` masked."""
+    rows = _with_content(docs.select("text", F.struct("*").alias("row")))
+    findings = scan_contents(rows, ledger_dir, rules)
+    masked = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(mask_spans(F.col("text"), F.col("spans")))
+    return rows.join(findings.hint("merge"), "content", "left").select(
+        *[masked.alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns]
+    )
+
+
 def mask_spans(text: Column, spans: Column) -> Column:
     """``text`` with every span, or run of overlapping spans, replaced by a mask."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
