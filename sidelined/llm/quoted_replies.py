@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sidelined.llm.components import connected_components
 from sidelined.operators.ordering import with_position
 from sidelined.sources.storage import write_scratch
 
@@ -81,16 +80,33 @@ def link_replies(parsed: DataFrame) -> DataFrame:
     )
 
 
+def first_messages(replies: DataFrame) -> DataFrame:
+    """For every reply the message that its chain of parents leads to: message_id, first_id.
+
+    Each step doubles how far back every reply points, so long chains take few steps.
+    """
+    chains = replies.select("message_id", F.col("parent_id").alias("first_id"))
+    while True:
+        above = chains.select(F.col("message_id").alias("first_id"), F.col("first_id").alias("above"))
+        chains = write_scratch(
+            chains.join(above, "first_id", "left").select(
+                "message_id", F.coalesce("above", "first_id").alias("first_id"), F.col("above").isNotNull().alias("moved")
+            ),
+            "reply-chains",
+        )
+        if chains.where("moved").isEmpty():
+            return chains.drop("moved")
+
+
 def build_conversations(messages: DataFrame) -> DataFrame:
     """One row per message: conversation (its first message), turn from 0 in order of reply, message_id, parent_id, role, text, levels."""
     parsed = write_scratch(parse_quotes(messages), "parsed-messages")
     replies = write_scratch(link_replies(parsed), "replies")
-    groups = connected_components(replies.select(F.col("message_id").alias("a"), F.col("parent_id").alias("b")))
     rows = (
         parsed.join(replies, "message_id", "left")
-        .join(groups.withColumnRenamed("node", "message_id"), "message_id", "left")
+        .join(first_messages(replies), "message_id", "left")
         .select(
-            F.coalesce("component", "message_id").alias("conversation"),
+            F.coalesce("first_id", "message_id").alias("conversation"),
             "message_id",
             "parent_id",
             "role",

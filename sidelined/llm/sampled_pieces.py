@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from sidelined.llm.corpus import read_corpus
 from sidelined.llm.tokenizing import worker_memory
-from sidelined.llm.words import BYTE_VALUES, mix, run_hashes, small_slices
+from sidelined.llm.words import BYTE_VALUES, RunHashes, mix, run_hashes, small_slices
 
 SHARPNESS = 0.5
 SEED = 7
@@ -55,6 +55,12 @@ class PieceModel:
         self.hashes, self.ids = hashes[order], np.array(ids)[order]
         self.weights = -sharpness * np.log(2 + self.ids.astype(float))
         self.longest = max(len(t) for t in text)
+        begins = [(end - len(t), end - len(t) + n) for t, end in zip(text, ends.tolist()) for n in range(1, len(t))]
+        starts, stops = np.array(begins).T
+        # Whether a piece may begin with given bytes, and whether they may be one, by the first bits of their hash.
+        self.may_go_on, self.may_be_one = np.zeros((2, 1 << 24), dtype=bool)
+        self.may_go_on[run_hashes(BYTE_VALUES[data], starts, stops) >> np.uint64(40)] = True
+        self.may_be_one[self.hashes >> np.uint64(40)] = True
 
     def decode(self, ids: Iterable[int]) -> bytes:
         return b"".join([self.bytes_of[i] for i in ids])[1:]
@@ -79,12 +85,16 @@ class Lattice:
         at, stop = np.arange(len(data)), np.cumsum(size)[word]
         begin, length = [at], [np.ones(len(data), dtype=np.int64)]
         weight, piece = [np.full(len(data), -BYTE_PENALTY)], [model.byte_ids[data]]
+        runs = RunHashes(BYTE_VALUES[data])
         for n in range(1, model.longest + 1):
             at = at[at + n <= stop[at]]
-            hashes = run_hashes(BYTE_VALUES[data], at, at + n)
+            hashes = runs.of(at, at + n)
+            top = hashes >> np.uint64(40)
+            maybe, on = model.may_be_one[top], model.may_go_on[top]
+            whole, hashes, at = at[maybe], hashes[maybe], at[on]
             place = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
             hit = model.hashes[place] == hashes
-            begin.append(at[hit])
+            begin.append(whole[hit])
             length.append(np.full(int(hit.sum()), n))
             weight.append(model.weights[place[hit]])
             piece.append(model.ids[place[hit]])
@@ -95,17 +105,18 @@ class Lattice:
         total = np.full(int(self.ends[-1]) + 1, -np.inf)
         total[self.starts] = 0
         depth = target - self.starts[word[begin]]
-        order = np.argsort(depth, kind="stable")
+        order = np.argsort(depth.astype(np.uint16) if depth.max() < 1 << 16 else depth, kind="stable")
         for edges in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
             np.logaddexp.at(total, target[edges], total[source[edges]] + weight[edges])
 
         order = np.argsort(target, kind="stable")
         self.source, self.piece, target = source[order], piece[order], target[order]
         share = np.cumsum(np.exp(total[self.source] + weight[order] - total[target]))
-        first = np.searchsorted(target, target)
+        new = np.r_[True, target[1:] != target[:-1]]
+        first = np.maximum.accumulate(np.where(new, np.arange(len(target)), 0))
         before = np.where(first > 0, share[first - 1], 0)
         self.reach = target + np.minimum(share - before, 1)  # grows over all edges
-        self.last = np.searchsorted(target, np.arange(len(total)), "right") - 1
+        self.last = np.cumsum(np.bincount(target, minlength=len(total))) - 1
 
     def draw(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """One edge into each node."""

@@ -43,12 +43,23 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+class RunHashes:
+    """Polynomial hashes of any runs of ``values``, from one running sum."""
+
+    def __init__(self, values: np.ndarray):
+        self._sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values * _powers(_BASE, len(values)), out=self._sums[1:])
+        self._inverse = _powers(_INVERSE, len(values) + 1)
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hash of values[start:end] for every pair of bounds."""
+        run = (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+        return mix(run + (ends - starts).astype(np.uint64))
+
+
 def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Polynomial hash of values[start:end] for every pair of bounds."""
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * _powers(_BASE, len(values)), out=sums[1:])
-    inverse = _powers(_INVERSE, len(values) + 1)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return RunHashes(values).of(starts, ends)
 
 
 @dataclass
