@@ -67,3 +67,9 @@ def test_raw_csv_round_trip_keeps_awkward_text(spark, scratch):
     back = csv_io.read_raw_injuries_csv(spark, os.path.join(scratch, "csv"))
     expected = [tuple(None if v == "" else v for v in r) for r in rows]
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(expected, key=repr)
+
+
+def test_text_keeps_spaces_quotes_and_line_breaks(spark, scratch):
+    rows = [("Ana Lo ", 'says "hi",\nthen leaves', "1"), (" Bo", "a\tb", None)]  # made up for the test
+    csv_io.write_csv(spark.createDataFrame(rows, "player_name string, note string, n string"), f"{scratch}/t")
+    assert sorted(tuple(r) for r in csv_io.read_text_csv(spark, f"{scratch}/t").collect()) == sorted(rows)
