@@ -83,19 +83,24 @@ def link_replies(parsed: DataFrame) -> DataFrame:
 def first_messages(replies: DataFrame) -> DataFrame:
     """For every reply the message that its chain of parents leads to: message_id, first_id.
 
-    Each step doubles how far back every reply points, so long chains take few steps.
+    Each step doubles how far back the replies point that have not arrived yet, so long chains take few steps and
+    short ones are not read again.
     """
-    chains = replies.select("message_id", F.col("parent_id").alias("first_id"))
+    live, arrived = replies.select("message_id", F.col("parent_id").alias("first_id")), None
     while True:
-        above = chains.select(F.col("message_id").alias("first_id"), F.col("first_id").alias("above"))
-        chains = write_scratch(
-            chains.join(above, "first_id", "left").select(
+        known = live if arrived is None else arrived.unionByName(live)
+        above = known.select(F.col("message_id").alias("first_id"), F.col("first_id").alias("above"))
+        step = write_scratch(
+            live.join(above, "first_id", "left").select(
                 "message_id", F.coalesce("above", "first_id").alias("first_id"), F.col("above").isNotNull().alias("moved")
             ),
             "reply-chains",
         )
-        if chains.where("moved").isEmpty():
-            return chains.drop("moved")
+        ended = step.where("not moved").drop("moved")
+        arrived = ended if arrived is None else arrived.unionByName(ended)
+        live = step.where("moved").drop("moved")
+        if live.isEmpty():
+            return arrived
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:

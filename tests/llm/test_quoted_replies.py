@@ -36,3 +36,10 @@ def test_replies_follow_what_they_quote(spark, monkeypatch, stretch):
 
 def test_no_rows(spark):
     assert build_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_chains_lead_to_their_first_message(spark):
+    replies = [(i, i - 1) for i in range(1, 40)] + [(101, 100), (102, 100)]
+    got = quoted_replies.first_messages(spark.createDataFrame(replies, "message_id long, parent_id long")).collect()
+    assert {tuple(r) for r in got} == {(i, 0) for i in range(1, 40)} | {(101, 100), (102, 100)}
+    assert len(got) == len(replies)
