@@ -3,9 +3,8 @@
 Labels are the rule tiers, so the classifiers learn to imitate the rule score; their accuracy
 measures that imitation, not injury prediction.
 
-Gradient boosting in MLlib is binary, so the multiclass booster is one binary booster per tier
-(one-vs-rest). Their positive-class probabilities are normalised to sum to one. The four fits
-are independent Spark jobs and run concurrently from driver threads.
+Gradient boosting in MLlib is binary, so the multiclass booster is the library's own
+(``sidelined.operators.boosting``); it grows the validation models together with the final one.
 """
 
 from __future__ import annotations
@@ -13,20 +12,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidelined.functions.rounding import scale_round
+from sidelined.operators import boosting
 from sidelined.operators.ordering import with_position
 from sidelined.settings import (
     FEATURE_NAMES,
@@ -116,41 +112,25 @@ def _prepared(train: DataFrame) -> DataFrame:
 
 @dataclass
 class TierModel:
-    """A fitted tier classifier: one booster per tier, or one forest."""
+    """A fitted tier classifier: boosted trees or a random forest."""
 
     algorithm: str
-    boosters: dict[str, GBTClassificationModel] | None = None
+    trees: boosting.Ensemble | None = None
     forest: RandomForestClassificationModel | None = None
     trained_on: dt.date | None = None
 
     def probabilities(self, rows: DataFrame) -> DataFrame:
         """Add ``prob_<tier>`` (summing to 1) and ``ml_predicted_tier`` to rows with ``features``."""
-        data = rows.withColumn("fvec", array_to_vector(F.col("features")))
         if self.forest is not None:
+            data = rows.withColumn("fvec", array_to_vector(F.col("features")))
             out = self.forest.setFeaturesCol("fvec").transform(data)
-            probs = vector_to_array(F.col("probability"))
-            raw = [F.when(F.size(probs) > i, probs.getItem(i)).otherwise(F.lit(0.0)) for i in range(len(TIERS))]
-            out = out.select(*rows.columns, *[r.alias(f"_p{i}") for i, r in enumerate(raw)])
+            out = out.select(*rows.columns, vector_to_array(F.col("probability")).alias("_probs"))
         else:
-            out = data
-            for i, tier in enumerate(TIERS):
-                model = (self.boosters or {}).get(tier)
-                if model is None:
-                    out = out.withColumn(f"_p{i}", F.lit(0.0))
-                    continue
-                scored = model.copy().setFeaturesCol("fvec").setProbabilityCol(f"_prob{i}")
-                scored = scored.setRawPredictionCol(f"_raw{i}").setPredictionCol(f"_pred{i}")
-                out = scored.transform(out)
-                out = out.withColumn(f"_p{i}", vector_to_array(F.col(f"_prob{i}")).getItem(1))
-                out = out.drop(f"_prob{i}", f"_raw{i}", f"_pred{i}")
-            total = sum((F.col(f"_p{i}") for i in range(len(TIERS))), F.lit(0.0))
-            out = out.select(
-                *rows.columns,
-                *[
-                    F.when(total > 0, F.col(f"_p{i}") / total).otherwise(F.lit(1.0 / len(TIERS))).alias(f"_p{i}")
-                    for i in range(len(TIERS))
-                ],
-            )
+            out = rows.withColumn("_probs", boosting.probability_column(self.trees, F.col("features")))
+        probs = F.col("_probs")
+        out = out.select(*rows.columns, *[
+            F.when(F.size(probs) > i, probs.getItem(i)).otherwise(F.lit(0.0)).alias(f"_p{i}") for i in range(len(TIERS))
+        ])
         best = F.greatest(*[F.col(f"_p{i}") for i in range(len(TIERS))])
         tier = None
         for i, t in enumerate(TIERS):
@@ -163,27 +143,22 @@ class TierModel:
         )
 
     def importances(self) -> list[float]:
-        """Input importances summing to 1 (averaged over the per-tier boosters)."""
+        """Input importances summing to 1."""
         if self.forest is not None:
             return list(self.forest.featureImportances.toArray())
-        vecs = [m.featureImportances.toArray() for m in (self.boosters or {}).values()]
-        if not vecs:
-            return [0.0] * len(FEATURE_NAMES)
-        avg = [sum(v[i] for v in vecs) / len(vecs) for i in range(len(FEATURE_NAMES))]
-        s = sum(avg)
-        return [a / s for a in avg] if s > 0 else avg
-
-
-def _booster(settings: ModelSettings) -> GBTClassifier:
-    return GBTClassifier(
-        featuresCol="fvec",
-        labelCol="is_tier",
-        maxIter=settings.n_estimators,
-        stepSize=settings.learning_rate,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_samples_leaf,
-        subsamplingRate=settings.subsample,
-        seed=settings.seed,
+        return self.trees.importances(len(FEATURE_NAMES))
+
+
+def _boosted(train: DataFrame, left_out: list[int], settings: ModelSettings) -> list[boosting.Ensemble]:
+    """Boosted trees trained without each fold of ``left_out``; -1 leaves nothing out."""
+    fold = F.col("fold") if "fold" in train.columns else F.lit(0)
+    rows = _prepared(train).filter(F.col("label_idx") >= 0).select(
+        "features", F.col("label_idx").cast("int").alias("label"), fold.cast("int").alias("fold"),
+        F.xxhash64("player_name", "copy").alias("key"),
+    )
+    return boosting.grow(
+        rows, len(TIERS), left_out, stages=settings.n_estimators, depth=settings.max_depth,
+        rate=settings.learning_rate, min_rows=settings.min_samples_leaf, share=settings.subsample, seed=settings.seed,
     )
 
 
@@ -192,30 +167,20 @@ def fit_tier_model(
     settings: ModelSettings = ModelSettings(),
     trained_on: dt.date | None = None,
 ) -> TierModel:
-    """Fit the configured classifier on an augmented training set (``label``, ``features``)."""
-    data = _prepared(train).filter(F.col("label_idx") >= 0).select("fvec", "label_idx", "label")
-    data = data.persist()
+    """Fit the configured classifier on an augmented training set."""
+    if settings.algorithm != "random_forest":
+        return TierModel("gradient_boosting", trees=_boosted(train, [-1], settings)[0], trained_on=trained_on)
+    data = _prepared(train).filter(F.col("label_idx") >= 0).select("fvec", "label_idx").persist()
     try:
-        if settings.algorithm == "random_forest":
-            forest = RandomForestClassifier(
-                featuresCol="fvec",
-                labelCol="label_idx",
-                numTrees=settings.n_estimators,
-                maxDepth=settings.max_depth,
-                seed=settings.seed,
-                featureSubsetStrategy="sqrt",
-            ).fit(data)
-            return TierModel("random_forest", forest=forest, trained_on=trained_on)
-        present = {r["label"] for r in data.select("label").distinct().collect()}
-
-        def fit_one(tier: str) -> tuple[str, GBTClassificationModel]:
-            binary = data.withColumn("is_tier", (F.col("label") == tier).cast("double"))
-            return tier, _booster(settings).fit(binary)
-
-        tiers = [t for t in TIERS if t in present]
-        with ThreadPoolExecutor(max_workers=max(1, len(tiers))) as pool:
-            boosters = dict(pool.map(fit_one, tiers))
-        return TierModel("gradient_boosting", boosters=boosters, trained_on=trained_on)
+        forest = RandomForestClassifier(
+            featuresCol="fvec",
+            labelCol="label_idx",
+            numTrees=settings.n_estimators,
+            maxDepth=settings.max_depth,
+            seed=settings.seed,
+            featureSubsetStrategy="sqrt",
+        ).fit(data)
+        return TierModel("random_forest", forest=forest, trained_on=trained_on)
     finally:
         data.unpersist()
 
@@ -236,22 +201,44 @@ def assign_folds(train: DataFrame, folds: int, seed: int) -> DataFrame:
 
 def cross_validate(train: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """Accuracy per fold of a model trained on the other folds, with mean and population std."""
-    spark = train.sparkSession
     with_folds = assign_folds(train, settings.cv_folds, settings.seed).checkpoint(eager=True)
+    return _fold_accuracy(with_folds, _fold_models(with_folds, settings), settings.cv_folds)
+
+
+def fit_and_validate(
+    train: DataFrame, settings: ModelSettings = ModelSettings(), trained_on: dt.date | None = None
+) -> tuple[TierModel, DataFrame]:
+    """The model of all rows and its validation figures, as ``fit_tier_model`` and ``cross_validate`` give them."""
+    with_folds = assign_folds(train, settings.cv_folds, settings.seed).checkpoint(eager=True)
+    if settings.algorithm == "random_forest":
+        final, held_out = fit_tier_model(train, settings, trained_on), _fold_models(with_folds, settings)
+    else:
+        grown = _boosted(with_folds, [-1, *range(settings.cv_folds)], settings)
+        final, *held_out = [TierModel("gradient_boosting", trees=t, trained_on=trained_on) for t in grown]
+    return final, _fold_accuracy(with_folds, held_out, settings.cv_folds)
+
+
+def _fold_models(with_folds: DataFrame, settings: ModelSettings) -> list[TierModel]:
+    """For each fold, the model of all other folds."""
+    folds = range(settings.cv_folds)
+    if settings.algorithm != "random_forest":
+        return [TierModel("gradient_boosting", trees=t) for t in _boosted(with_folds, list(folds), settings)]
+    with ThreadPoolExecutor(max_workers=settings.cv_folds) as pool:
+        return list(pool.map(lambda k: fit_tier_model(with_folds.filter(F.col("fold") != k), settings), folds))
+
+
+def _fold_accuracy(with_folds: DataFrame, models: list[TierModel], folds: int) -> DataFrame:
+    spark = with_folds.sparkSession
 
     def run(k: int) -> tuple[int, int, int, float]:
-        model = fit_tier_model(with_folds.filter(F.col("fold") != k), settings)
-        test = with_folds.filter(F.col("fold") == k)
-        scored = model.probabilities(test)
-        row = scored.agg(
+        row = models[k].probabilities(with_folds.filter(F.col("fold") == k)).agg(
             F.count_distinct("player_name").alias("players"),
             F.count(F.lit(1)).alias("rows"),
             F.avg((F.col("ml_predicted_tier") == F.col("label")).cast("double")).alias("acc"),
         ).first()
         return k, int(row["players"]), int(row["rows"]), float(row["acc"] or 0.0)
 
-    with ThreadPoolExecutor(max_workers=settings.cv_folds) as pool:
-        results = sorted(pool.map(run, range(settings.cv_folds)))
+    results = [run(k) for k in range(folds)]
     accs = [r[3] for r in results]
     mean = sum(accs) / len(accs)
     std = math.sqrt(sum((a - mean) ** 2 for a in accs) / len(accs))
@@ -286,17 +273,22 @@ def score_players(model: TierModel, features: DataFrame) -> DataFrame:
 
 
 def save_model(spark: SparkSession, model: TierModel, path: str) -> None:
-    """Save the classifier with its input names and training day, replacing any earlier model."""
+    """Save the classifier with its input names and training day, replacing any earlier model.
+
+    Each save goes to a folder of its own and takes effect when the metadata names it, so a save that
+    stops halfway leaves the earlier model in use.
+    """
     path = path.rstrip("/")
+    version = uuid.uuid4().hex
     if model.forest is not None:
-        model.forest.write().overwrite().save(f"{path}/forest")
-    for tier, m in (model.boosters or {}).items():
-        m.write().overwrite().save(f"{path}/tier={tier}")
+        model.forest.write().save(f"{path}/{version}")
+    else:
+        boosting.save_trees(spark, model.trees, f"{path}/{version}")
     meta = {
         "algorithm": model.algorithm,
         "feature_names": list(FEATURE_NAMES),
         "trained_on": model.trained_on.isoformat() if model.trained_on else None,
-        "tiers": sorted((model.boosters or {}).keys()),
+        "version": version,
     }
     storage.write_marker(spark, f"{path}/metadata.json", json.dumps(meta))
 
@@ -314,12 +306,11 @@ def load_model(spark: SparkSession, path: str) -> TierModel:
     if list(meta.get("feature_names") or []) != list(FEATURE_NAMES):
         raise ValueError("saved tier model was trained on other inputs than the current feature list")
     trained_on = dt.date.fromisoformat(meta["trained_on"]) if meta.get("trained_on") else None
-    path = path.rstrip("/")
+    saved = f"{path.rstrip('/')}/{meta['version']}"
     if meta["algorithm"] == "random_forest":
-        return TierModel("random_forest", forest=RandomForestClassificationModel.load(f"{path}/forest"),
-                         trained_on=trained_on)
-    boosters = {t: GBTClassificationModel.load(f"{path}/tier={t}") for t in meta.get("tiers", [])}
-    return TierModel("gradient_boosting", boosters=boosters, trained_on=trained_on)
+        forest = RandomForestClassificationModel.load(saved)
+        return TierModel("random_forest", forest=forest, trained_on=trained_on)
+    return TierModel("gradient_boosting", trees=boosting.load_trees(spark, saved), trained_on=trained_on)
 
 
 def prediction_rows(model: TierModel, features: DataFrame, labelled: DataFrame, as_of: dt.date) -> DataFrame:

@@ -48,7 +48,7 @@ def _train_and_score(
 def train_boosted_trees(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
-    """Fit one booster per tier on the augmented set, save it, and score every player."""
+    """Fit the boosted trees on the augmented set, save it, and score every player."""
     s = replace(settings, model=replace(settings.model, algorithm="gradient_boosting"))
     return _train_and_score(spark, tables_dir, s, out_dir, "train_boosted_trees")
 
@@ -152,10 +152,13 @@ def model_stage(
     model_dir = model_dir or f"{run_dir}/model"
     if force_retrain or ml.read_metadata(spark, model_dir) is None:
         train = ml.augment_training_set(features, settings.model).checkpoint(eager=True)
-        model = ml.fit_tier_model(train, settings.model, trained_on=settings.as_of)
-        ml.save_model(spark, model, model_dir)
         if validate:
-            cv = ml.cross_validate(train, settings.model).collect()
+            model, folds = ml.fit_and_validate(train, settings.model, trained_on=settings.as_of)
+        else:
+            model, folds = ml.fit_tier_model(train, settings.model, trained_on=settings.as_of), None
+        ml.save_model(spark, model, model_dir)
+        if folds is not None:
+            cv = folds.collect()
             acc = ml.training_accuracy(model, train).first()
             report(spark, run_dir, "validation", {
                 "folds": [r.asDict() for r in cv],
