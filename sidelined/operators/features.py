@@ -121,12 +121,13 @@ def risk_score_raw(settings: Settings = DEFAULT_SETTINGS) -> Column:
 
     age = F.col("age")
     age_points = None
-    for min_age, points in settings.age_bands.bands:
+    for min_age, tenths in settings.age_bands.bands:
+        points = w.age * tenths / 10.0
         cond = age >= min_age
         age_points = (
             F.when(cond, F.lit(points)) if age_points is None else age_points.when(cond, F.lit(points))
         )
-    age_points = age_points.otherwise(F.lit(settings.age_bands.floor_points))
+    age_points = age_points.otherwise(F.lit(w.age * settings.age_bands.floor_tenths / 10.0))
 
     s = F.lit(0.0)
     s = s + clip("injuries_last12m", 4) / F.lit(4.0) * F.lit(w.injuries_last_12m)

@@ -17,6 +17,7 @@ from sidelined.functions.text import is_blank
 from sidelined.plans.sql_fragments import strip_sql
 from sidelined.schemas import RAW_INJURY_COLUMNS, RAW_PROFILE_COLUMNS
 from sidelined.sources import pages as page_source
+from sidelined.sources import storage
 from sidelined.sources.tables import (
     injury_rows,
     player_submissions,
@@ -64,8 +65,12 @@ def approx_ingest_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.approx_ingest_coverage(*_merged(spark, tables_dir))
 
 
-def append_manual_players(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return manual.append_manual_players(player_submissions(spark, tables_dir))
+def append_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the rows of every submission to the manual tables; returns the new profile rows."""
+    run_dir = run_folder(spark, "append_manual_players", out_dir)
+    subs = player_submissions(spark, tables_dir)
+    _store_manual_rows(spark, subs, run_dir)
+    return manual.append_manual_players(subs)
 
 
 def manual_current_injuries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,32 +81,43 @@ def explode_injury_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manual.explode_injury_history(player_submissions(spark, tables_dir))
 
 
+def _store_manual_rows(spark: SparkSession, subs: DataFrame, run_dir: str) -> None:
+    """Append manual profiles and spells to ``<run_dir>/manual``, numbered after those already there."""
+    spells = manual.manual_current_injuries(subs).select(
+        F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("item_pos"), *RAW_INJURY_COLUMNS
+    ).unionByName(
+        manual.explode_injury_history(subs).select(F.lit(1).alias("kind"), "item_pos", *RAW_INJURY_COLUMNS)
+    )
+    new_rows = {
+        "injuries": (with_position(spells, [F.col("seq"), F.col("kind"), F.col("item_pos")], "n"), RAW_INJURY_COLUMNS),
+        "profiles": (with_position(manual.append_manual_players(subs), [F.col("seq")], "n"), RAW_PROFILE_COLUMNS),
+    }
+    for name, (rows, columns) in new_rows.items():
+        path = f"{run_dir}/manual/{name}"
+        last = spark.read.parquet(path).agg(F.max("seq")).first()[0] if storage.is_complete(spark, path) else None
+        rows.withColumn("seq", F.lit(last or 0) + F.col("n")).select(*columns).write.mode("append").parquet(path)
+
+
+def with_manual_rows(ingested: DataFrame, name: str, run_dir: str) -> DataFrame:
+    """Raw rows plus the manual ``injuries`` or ``profiles`` of a run folder, which sort after all others."""
+    spark, path = ingested.sparkSession, f"{run_dir}/manual/{name}"
+    if not storage.is_complete(spark, path):
+        return ingested
+    last = ingested.agg(F.max("seq")).first()[0] or 0
+    return ingested.unionByName(spark.read.parquet(path).withColumn("seq", F.col("seq") + F.lit(last)))
+
+
 def add_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append submission rows to the raw tables and report what each submission added.
+    """Append submission rows to the manual tables and report what each submission added.
 
-    The raw tables are stored as parts (``part=ingest`` and ``part=manual``), so an ingest
-    replaces only its own part and manual rows survive it. New spells take ``seq`` values above
-    every ingested one, in submission order.
+    Manual rows have tables of their own beside the ingested ones, so neither a later ingest nor a
+    further manual run touches them; the feature stage of the same run folder reads both.
     """
     run_dir = run_folder(spark, "add_manual_players", out_dir)
     subs = player_submissions(spark, tables_dir)
-    profiles = manual.append_manual_players(subs)
+    _store_manual_rows(spark, subs, run_dir)
     current = manual.manual_current_injuries(subs)
     history = manual.explode_injury_history(subs)
-    injuries = injury_rows(spark, tables_dir)
-
-    top = injuries.agg(F.max("seq").alias("m")).first()
-    offset = int(top["m"]) if top and top["m"] is not None else 0
-    spells = current.select(
-        F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("item_pos"), *RAW_INJURY_COLUMNS
-    ).unionByName(history.select(F.lit(1).alias("kind"), "item_pos", *RAW_INJURY_COLUMNS))
-    numbered = with_position(spells, [F.col("seq"), F.col("kind"), F.col("item_pos")], "n")
-    new_spells = numbered.withColumn("seq", F.lit(offset) + F.col("n")).select(*RAW_INJURY_COLUMNS)
-
-    write_parquet(new_spells, f"{run_dir}/raw_injuries/part=manual")
-    write_parquet(profiles, f"{run_dir}/raw_profiles/part=manual")
-    write_parquet(injuries, f"{run_dir}/raw_injuries/part=ingest")
-    write_parquet(profile_rows(spark, tables_dir), f"{run_dir}/raw_profiles/part=ingest")
 
     hist_counts = history.groupBy("seq").agg(F.count(F.lit(1)).alias("history_rows"))
     cur_counts = current.select("seq", F.lit(1).cast("bigint").alias("current_rows"))
@@ -119,18 +135,11 @@ def add_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_parquet(summary, f"{run_dir}/manual_summary")
 
 
-# Stored ingest order of merged rows: live rows by page and row position, then fallback rows in
-# their own order. Page ids stay below 2^41 and rows per page below 2^20, so live keys stay below
-# the fallback offset and no key repeats; copies of a fallback row keep equal keys.
-_ROW_BITS = 20
-_FALLBACK_OFFSET = 1 << 61
-
-
-def ingest_order(key: F.Column, row_pos: F.Column | None, live: bool) -> F.Column:
-    if live:
-        base = F.shiftleft(key.cast("bigint"), _ROW_BITS)
-        return base + (row_pos.cast("bigint") if row_pos is not None else F.lit(0).cast("bigint"))
-    return F.lit(_FALLBACK_OFFSET).cast("bigint") + key.cast("bigint")
+def _numbered(live: DataFrame, order: list[str], fallback: DataFrame, columns: list[str]) -> DataFrame:
+    """Live rows numbered in ``order``, then fallback rows in their own order."""
+    live = with_position(live, [F.col(c) for c in order], "n").withColumn("seq", F.col("n"))
+    shifted = fallback.withColumn("seq", F.col("seq") + F.lit(live.count()))
+    return live.select(*columns).unionByName(shifted.select(*columns))
 
 
 def _latest_page_ids(pages: DataFrame, kind: str) -> DataFrame:
@@ -164,53 +173,36 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
         .drop("player_name")
         .join(names, "tm_id")
     )
-    live = live_rows.select(
-        F.col("page_id"), F.col("row_pos"),
-        *[F.col(c) for c in RAW_INJURY_COLUMNS if c != "seq"],
+    live = write_parquet(
+        live_rows.select("page_id", "row_pos", *[c for c in RAW_INJURY_COLUMNS if c != "seq"]),
+        f"{run_dir}/_live_injuries",
     )
-    live = write_parquet(live, f"{run_dir}/_live_injuries")
+    live_names = live.select("player_name").distinct()
 
-    injuries = injury_rows(spark, tables_dir)
-    fallback_inj = injuries.filter(F.col("source") == ops.FALLBACK)
+    # One lookup row per name, so that fallback rows of a busy player are shuffled for one join only.
     roster_ids = roster.select("player_name", F.col("tm_id").alias("roster_id"))
-    fallback_inj = fallback_inj.join(roster_ids, "player_name", "left").withColumn(
-        "tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint"))
-    )
-    live_names = live.select("player_name").distinct()
-    kept_fallback = fallback_inj.join(live_names, "player_name", "left_anti")
 
-    merged = live.select(
-        ingest_order(F.col("page_id"), F.col("row_pos"), live=True).alias("seq"),
-        *[c for c in RAW_INJURY_COLUMNS if c != "seq"],
-    ).unionByName(
-        kept_fallback.select(
-            ingest_order(F.col("seq"), None, live=False).alias("seq"),
-            *[c for c in RAW_INJURY_COLUMNS if c != "seq"],
+    def fallback_rows(rows: DataFrame, covered: DataFrame) -> DataFrame:
+        lookup = roster_ids.join(covered.withColumn("covered", F.lit(True)), "player_name", "full")
+        found = rows.filter(F.col("source") == ops.FALLBACK).join(lookup, "player_name", "left")
+        return found.filter(F.col("covered").isNull()).withColumn(
+            "tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint"))
         )
-    )
+
+    fallback = fallback_rows(injury_rows(spark, tables_dir), live_names)
+    merged = _numbered(live, ["page_id", "row_pos"], fallback, RAW_INJURY_COLUMNS)
     merged = write_parquet(merged, f"{run_dir}/raw_injuries")
 
     prof_pages = _latest_pages(pages, "profile").drop("player_name").join(names, "tm_id")
     prof_pages = prof_pages.join(live_names, "player_name", "left_semi")
-    live_prof = page_source.extract_profiles(prof_pages)
-    profiles = profile_rows(spark, tables_dir)
-    fallback_prof = (
-        profiles.filter(F.col("source") == ops.FALLBACK)
-        .join(live_prof.select("player_name").distinct(), "player_name", "left_anti")
-        .join(roster_ids, "player_name", "left")
-        .withColumn("tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint")))
-    )
-    prof_live = live_prof.select(
-        ingest_order(F.col("page_id"), None, live=True).alias("seq"), "player_name", "tm_id", "club", "position",
-        F.col("age").cast("string").alias("age"), "nationality", "market_value",
-        F.col("matches_last30").cast("string").alias("matches_last30"),
+    live_prof = page_source.extract_profiles(prof_pages).select(
+        "page_id", "player_name", "tm_id", "club", "position", F.col("age").cast("string").alias("age"),
+        "nationality", "market_value", F.col("matches_last30").cast("string").alias("matches_last30"),
         F.col("minutes_last30").cast("string").alias("minutes_last30"), "source",
     )
-    prof_fb = fallback_prof.select(
-        ingest_order(F.col("seq"), None, live=False).alias("seq"),
-        *[c for c in RAW_PROFILE_COLUMNS if c != "seq"],
-    )
-    merged_prof = prof_live.unionByName(prof_fb).select(*RAW_PROFILE_COLUMNS)
+    live_prof = write_parquet(live_prof, f"{run_dir}/_live_profiles")
+    fallback = fallback_rows(profile_rows(spark, tables_dir), live_prof.select("player_name").distinct())
+    merged_prof = _numbered(live_prof, ["page_id"], fallback, RAW_PROFILE_COLUMNS)
     merged_prof = write_parquet(merged_prof, f"{run_dir}/raw_profiles")
     cov = ops.ingest_coverage(merged, merged_prof).first()
     report(spark, run_dir, "ingest_coverage", cov.asDict())

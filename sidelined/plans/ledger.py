@@ -1,7 +1,8 @@
 """Ledger jobs: pending entries, accuracy figures, verdicts, bulk marks and outcome resolution.
 
-The ledger given in the tables folder is the current version; jobs that change it write the
-next version into their run folder and return it. The ``*_SQL`` constants state each result in
+With ``ledger_dir`` every job reads the newest ledger stored there (before the first one, the
+``prediction_log`` table) and stores its own as the next version, so runs build on each other. Without
+it a job starts from ``prediction_log`` and stores its version in its run folder. The ``*_SQL`` constants state each result in
 DuckDB SQL for tests.
 """
 
@@ -18,30 +19,31 @@ from sidelined.plans.sql_fragments import clean_spells_sql, strip_sql
 from sidelined.schemas import ACCURACY_DOCUMENT
 from sidelined.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from sidelined.sources import ledger_store
-from sidelined.sources.tables import ledger_verdicts, prediction_log
+from sidelined.sources.ledger_store import current_ledger
+from sidelined.sources.tables import ledger_verdicts
 
 
-def pending_predictions(spark: SparkSession, tables_dir: str, pattern: str | None = None) -> DataFrame:
-    return ops.pending_predictions(prediction_log(spark, tables_dir), pattern)
+def pending_predictions(spark: SparkSession, tables_dir: str, pattern: str | None = None, ledger_dir: str | None = None) -> DataFrame:
+    return ops.pending_predictions(current_ledger(spark, tables_dir, ledger_dir), pattern)
 
 
-def ledger_accuracy(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    return ops.ledger_accuracy(prediction_log(spark, tables_dir), as_of)
+def ledger_accuracy(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, ledger_dir: str | None = None) -> DataFrame:
+    return ops.ledger_accuracy(current_ledger(spark, tables_dir, ledger_dir), as_of)
 
 
-def accuracy_by_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.accuracy_by_tier(prediction_log(spark, tables_dir))
+def accuracy_by_tier(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return ops.accuracy_by_tier(current_ledger(spark, tables_dir, ledger_dir))
 
 
-def cumulative_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.cumulative_accuracy(prediction_log(spark, tables_dir))
+def cumulative_accuracy(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
+    return ops.cumulative_accuracy(current_ledger(spark, tables_dir, ledger_dir))
 
 
-def record_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def record_outcomes(spark: SparkSession, tables_dir: str, out_dir: str | None = None, ledger_dir: str | None = None) -> DataFrame:
     """Apply the typed answers to pending entries and store the result as a new ledger version."""
     run_dir = run_folder(spark, "record_outcomes", out_dir)
-    updated = ops.record_outcomes(prediction_log(spark, tables_dir), ledger_verdicts(spark, tables_dir))
-    _, stored = ledger_store.write_version(updated, f"{run_dir}/ledger")
+    updated = ops.record_outcomes(current_ledger(spark, tables_dir, ledger_dir), ledger_verdicts(spark, tables_dir))
+    _, stored = ledger_store.write_version(updated, ledger_dir or f"{run_dir}/ledger")
     return stored
 
 
@@ -52,11 +54,12 @@ def bulk_mark_outcomes(
     pattern: str | None = None,
     as_of: dt.date = DEFAULT_AS_OF,
     out_dir: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Mark pending entries as ``outcome`` and store the result as a new ledger version."""
     run_dir = run_folder(spark, "bulk_mark_outcomes", out_dir)
-    updated = ops.bulk_mark_outcomes(prediction_log(spark, tables_dir), outcome, as_of, pattern)
-    _, stored = ledger_store.write_version(updated, f"{run_dir}/ledger")
+    updated = ops.bulk_mark_outcomes(current_ledger(spark, tables_dir, ledger_dir), outcome, as_of, pattern)
+    _, stored = ledger_store.write_version(updated, ledger_dir or f"{run_dir}/ledger")
     return stored
 
 
@@ -65,22 +68,24 @@ def resolve_outcomes(
     tables_dir: str,
     settings: Settings = DEFAULT_SETTINGS,
     out_dir: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Decide due pending entries from the spells and store the decided ledger as a new version."""
     run_dir = run_folder(spark, "resolve_outcomes", out_dir)
-    ledger = prediction_log(spark, tables_dir)
+    ledger = current_ledger(spark, tables_dir, ledger_dir)
     resolved = ops.resolve_outcomes(ledger, clean_spells(spark, tables_dir, settings), settings.as_of)
     resolved = resolved.checkpoint(eager=True)
-    ledger_store.write_version(ops.apply_verdicts(ledger, ops.resolved_as_verdicts(resolved)), f"{run_dir}/ledger")
+    ledger_store.write_version(ops.apply_verdicts(ledger, ops.resolved_as_verdicts(resolved)), ledger_dir or f"{run_dir}/ledger")
     return resolved
 
 
 def write_accuracy_json(
-    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None
+    spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF, out_dir: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Write the nested accuracy document as JSON, nulls kept, and return it as read back."""
     run_dir = run_folder(spark, "write_accuracy_json", out_dir)
-    doc = ops.accuracy_document(prediction_log(spark, tables_dir), as_of)
+    doc = ops.accuracy_document(current_ledger(spark, tables_dir, ledger_dir), as_of)
     path = f"{run_dir}/accuracy_json"
     doc.coalesce(1).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
     back = spark.read.schema(ACCURACY_DOCUMENT).option("mode", "FAILFAST").json(path)

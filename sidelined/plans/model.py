@@ -17,7 +17,7 @@ from sidelined.plans.common import report, run_folder, write_parquet
 from sidelined.plans.features import features_frame, features_sql
 from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, Settings
 from sidelined.sources import ledger_store
-from sidelined.sources.tables import prediction_log
+from sidelined.sources.ledger_store import current_ledger
 
 
 def feature_vectors(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -130,11 +130,12 @@ def train_and_predict(
     settings: Settings = DEFAULT_SETTINGS,
     out_dir: str | None = None,
     validate: bool = True,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Model stage: train, validate, save, score, write predictions and extend the ledger."""
     run_dir = run_folder(spark, "train_and_predict", out_dir)
-    return model_stage(spark, features_frame(spark, tables_dir, settings), prediction_log(spark, tables_dir),
-                       run_dir, settings, validate=validate)
+    return model_stage(spark, features_frame(spark, tables_dir, settings), current_ledger(spark, tables_dir, ledger_dir),
+                       run_dir, settings, validate=validate, ledger_dir=ledger_dir)
 
 
 def model_stage(
@@ -146,8 +147,35 @@ def model_stage(
     validate: bool = True,
     model_dir: str | None = None,
     force_retrain: bool = True,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Train (or load) the tier model, write predictions and append them to the ledger."""
+    preds = prediction_stage(spark, features, run_dir, settings, validate, model_dir, force_retrain)
+    ledger_stage(spark, ledger, preds, run_dir, settings, ledger_dir)
+    return preds
+
+
+def ledger_stage(
+    spark: SparkSession, ledger: DataFrame, predictions: DataFrame, run_dir: str, settings: Settings,
+    ledger_dir: str | None = None,
+) -> DataFrame:
+    """Append predictions to the ledger and store it as the next version."""
+    extended = ledger_ops.append_ledger(ledger, predictions, settings.as_of)
+    version, stored = ledger_store.write_version(extended, ledger_dir or f"{run_dir}/ledger")
+    report(spark, run_dir, "ledger", {"version": version, "entries": stored.count()})
+    return stored
+
+
+def prediction_stage(
+    spark: SparkSession,
+    features: DataFrame,
+    run_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    validate: bool = True,
+    model_dir: str | None = None,
+    force_retrain: bool = True,
+) -> DataFrame:
+    """Train (or load) the tier model and write a prediction for every player."""
     features = features.checkpoint(eager=True)
     model_dir = model_dir or f"{run_dir}/model"
     if force_retrain or ml.read_metadata(spark, model_dir) is None:
@@ -170,11 +198,7 @@ def model_stage(
     else:
         model = ml.load_model(spark, model_dir)
     labelled = scoring.with_labels(features, settings)
-    preds = write_parquet(ml.prediction_rows(model, features, labelled, settings.as_of), f"{run_dir}/predictions")
-    new_ledger = ledger_ops.append_ledger(ledger, preds, settings.as_of)
-    version, stored = ledger_store.write_version(new_ledger, f"{run_dir}/ledger")
-    report(spark, run_dir, "ledger", {"version": version, "entries": stored.count()})
-    return preds
+    return write_parquet(ml.prediction_rows(model, features, labelled, settings.as_of), f"{run_dir}/predictions")
 
 
 def predict_with_saved_model(
@@ -183,14 +207,16 @@ def predict_with_saved_model(
     model_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
     out_dir: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Score with the saved model (training one only when none exists), write predictions and
     extend the ledger; reports are not refreshed."""
     run_dir = run_folder(spark, "predict_with_saved_model", out_dir)
     model_dir = model_dir or f"{run_dir}/model"
     preds = model_stage(
-        spark, features_frame(spark, tables_dir, settings), prediction_log(spark, tables_dir), run_dir,
+        spark, features_frame(spark, tables_dir, settings), current_ledger(spark, tables_dir, ledger_dir), run_dir,
         settings, validate=False, model_dir=model_dir, force_retrain=False,
+        ledger_dir=ledger_dir,
     )
     return preds.select(
         "player_name", "risk_score", "risk_tier", "ml_predicted_tier", "prob_critical", "prob_high",

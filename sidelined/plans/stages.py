@@ -1,13 +1,14 @@
 """Pipeline stages: feature stage, verification and the full refresh from pages to reports.
 
 A full refresh runs in one run folder. Each stage writes its outputs there and then a marker
-``_stages/<stage>``; a rerun with the same folder skips stages whose marker exists and reads
-their outputs, so it resumes at the first unfinished stage. A failing stage raises, so later
+``_stages/<stage>``, which records the settings and inputs. A rerun with the same folder resumes at the
+first stage that is unfinished or was made from other settings or inputs. A failing stage raises, so later
 stages never run on stale inputs.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,36 +20,41 @@ from sidelined.operators import ledger as ledger_ops
 from sidelined.operators import scoring
 from sidelined.plans.common import report, run_folder, write_parquet
 from sidelined.plans.features import PLAYER_FEATURES_SQL
-from sidelined.plans.ingest import ingest_from_pages
-from sidelined.plans.model import model_stage
+from sidelined.plans.ingest import ingest_from_pages, with_manual_rows
+from sidelined.plans.model import ledger_stage, prediction_stage
 from sidelined.plans.reports import publish
-from sidelined.schemas import LEDGER_COLUMNS
 from sidelined.settings import DEFAULT_SETTINGS, Settings
 from sidelined.sources import ledger_store, storage
-from sidelined.sources.tables import injury_rows, ledger_verdicts, prediction_log, profile_rows
+from sidelined.sources.tables import injury_rows, ledger_verdicts, profile_rows, table_path
 
 
-def feature_stage(
-    spark: SparkSession, raw_injuries: DataFrame, raw_profiles: DataFrame, run_dir: str, settings: Settings
-) -> tuple[DataFrame, DataFrame]:
-    """Write the clean spell table and the feature table; report rejects and the distribution."""
+def cleaning_stage(spark: SparkSession, raw_injuries: DataFrame, run_dir: str, settings: Settings) -> DataFrame:
+    """Write the clean spell table and report rejects."""
     clean = write_parquet(cleaning.clean_injuries(raw_injuries, settings), f"{run_dir}/clean_injuries")
     total, kept = raw_injuries.count(), clean.count()
+    report(spark, run_dir, "clean", {"dropped_rows": total - kept, "clean_rows": kept})
+    return clean
+
+
+def scoring_stage(
+    spark: SparkSession, raw_profiles: DataFrame, clean: DataFrame, run_dir: str, settings: Settings
+) -> DataFrame:
+    """Write the feature table and report the risk distribution."""
     features = write_parquet(feat.player_features_from(raw_profiles, clean, settings), f"{run_dir}/player_features")
-    dist = scoring.risk_distribution(features).first().asDict()
-    report(spark, run_dir, "clean_and_score", {"dropped_rows": total - kept, "clean_rows": kept, "distribution": dist})
-    return clean, features
+    report(spark, run_dir, "score", {"distribution": scoring.risk_distribution(features).first().asDict()})
+    return features
 
 
 def clean_and_score(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
-    """Feature stage over the raw tables of ``tables_dir``; returns the stored feature table."""
+    """Clean spells and score players from the raw tables and the run folder's manual rows."""
     run_dir = run_folder(spark, "clean_and_score", out_dir)
-    _, features = feature_stage(
-        spark, injury_rows(spark, tables_dir), profile_rows(spark, tables_dir), run_dir, settings
+    clean = cleaning_stage(
+        spark, with_manual_rows(injury_rows(spark, tables_dir), "injuries", run_dir), run_dir, settings
     )
-    return features
+    profiles = with_manual_rows(profile_rows(spark, tables_dir), "profiles", run_dir)
+    return scoring_stage(spark, profiles, clean, run_dir, settings)
 
 
 CLEAN_AND_SCORE_SQL = PLAYER_FEATURES_SQL
@@ -61,16 +67,17 @@ def verify_ledger(
     bulk_outcome: str | None = None,
     pattern: str | None = None,
     out_dir: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Apply the typed answers (or a bulk mark), store the new ledger beside the old one, refresh
     the accuracy document and return the accuracy with the number of changed entries."""
     run_dir = run_folder(spark, "verify_ledger", out_dir)
-    old = prediction_log(spark, tables_dir)
+    old = ledger_store.current_ledger(spark, tables_dir, ledger_dir)
     if bulk_outcome is None:
         new = ledger_ops.record_outcomes(old, ledger_verdicts(spark, tables_dir))
     else:
         new = ledger_ops.bulk_mark_outcomes(old, bulk_outcome, settings.as_of, pattern)
-    _, stored = ledger_store.write_version(new, f"{run_dir}/ledger")
+    _, stored = ledger_store.write_version(new, ledger_dir or f"{run_dir}/ledger")
     ledger_ops.accuracy_document(stored, settings.as_of).coalesce(1).write.mode("overwrite").option(
         "ignoreNullFields", "false"
     ).json(f"{run_dir}/accuracy")
@@ -114,60 +121,59 @@ FROM n
 """
 
 STAGES = ("ingest", "clean", "features", "predict", "ledger", "reports")
-
-
-def _done(spark: SparkSession, run_dir: str, stage: str) -> dict | None:
-    text = storage.read_marker(spark, f"{run_dir}/_stages/{stage}")
-    return json.loads(text) if text else None
-
-
-def _finish(spark: SparkSession, run_dir: str, stage: str, rows: int) -> int:
-    storage.write_marker(spark, f"{run_dir}/_stages/{stage}", json.dumps({"rows": rows}))
-    return rows
+REFRESH_INPUTS = ("stored_pages", "roster_entries", "injury_rows", "profile_rows", "prediction_log")
 
 
 def full_refresh(
-    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
+    ledger_dir: str | None = None,
 ) -> DataFrame:
     """Every stage from stored pages to reports with one reporting day; resumable in ``out_dir``."""
     run_dir = run_folder(spark, "full_refresh", out_dir)
-    rows: dict[str, int] = {}
-
-    done = _done(spark, run_dir, "ingest")
-    if done is None:
-        merged = ingest_from_pages(spark, tables_dir, out_dir=f"{run_dir}/ingest")
-        rows["ingest"] = _finish(spark, run_dir, "ingest", merged.count())
-    else:
-        rows["ingest"] = done["rows"]
-    raw_injuries = spark.read.parquet(f"{run_dir}/ingest/raw_injuries")
-    raw_profiles = spark.read.parquet(f"{run_dir}/ingest/raw_profiles")
-
-    if _done(spark, run_dir, "clean") is None or _done(spark, run_dir, "features") is None:
-        clean, features = feature_stage(spark, raw_injuries, raw_profiles, f"{run_dir}/features", settings)
-        rows["clean"] = _finish(spark, run_dir, "clean", clean.count())
-        rows["features"] = _finish(spark, run_dir, "features", features.count())
-    else:
-        rows["clean"] = _done(spark, run_dir, "clean")["rows"]
-        rows["features"] = _done(spark, run_dir, "features")["rows"]
-    features = spark.read.parquet(f"{run_dir}/features/player_features")
-
-    if _done(spark, run_dir, "predict") is None or _done(spark, run_dir, "ledger") is None:
-        preds = model_stage(spark, features, prediction_log(spark, tables_dir), f"{run_dir}/model", settings)
-        rows["predict"] = _finish(spark, run_dir, "predict", preds.count())
-        entries = ledger_store.read_version(spark, f"{run_dir}/model/ledger").count()
-        rows["ledger"] = _finish(spark, run_dir, "ledger", entries)
-    else:
-        rows["predict"] = _done(spark, run_dir, "predict")["rows"]
-        rows["ledger"] = _done(spark, run_dir, "ledger")["rows"]
-    preds = spark.read.parquet(f"{run_dir}/model/predictions")
-
-    done = _done(spark, run_dir, "reports")
-    if done is None:
-        ledger = ledger_store.read_version(spark, f"{run_dir}/model/ledger").select(*LEDGER_COLUMNS)
-        labelled = scoring.with_labels(features, settings)
-        counts = {r["output"]: r["rows"] for r in publish(
-            spark, labelled, preds, ledger, f"{run_dir}/reports", settings.as_of).collect()}
-        rows["reports"] = _finish(spark, run_dir, "reports", counts["injured"] + counts["watch"])
-    else:
-        rows["reports"] = done["rows"]
-    return spark.createDataFrame([(s, int(rows[s])) for s in STAGES], "stage string, rows bigint")
+    inputs = [storage.fingerprint(spark, table_path(tables_dir, t)) for t in REFRESH_INPUTS]
+    inputs += [storage.fingerprint(spark, f"{run_dir}/manual/{t}") for t in ("injuries", "profiles")]
+    made_from = hashlib.sha256(f"{inputs}|{settings}|{ledger_dir}".encode()).hexdigest()
+
+    def stored(path: str) -> DataFrame:
+        return spark.read.parquet(f"{run_dir}/{path}")
+
+    def ingest() -> int:
+        return ingest_from_pages(spark, tables_dir, out_dir=f"{run_dir}/ingest").count()
+
+    def clean() -> int:
+        raw = with_manual_rows(stored("ingest/raw_injuries"), "injuries", run_dir)
+        return cleaning_stage(spark, raw, f"{run_dir}/features", settings).count()
+
+    def features() -> int:
+        profiles = with_manual_rows(stored("ingest/raw_profiles"), "profiles", run_dir)
+        spells = stored("features/clean_injuries")
+        return scoring_stage(spark, profiles, spells, f"{run_dir}/features", settings).count()
+
+    def predict() -> int:
+        return prediction_stage(spark, stored("features/player_features"), f"{run_dir}/model", settings).count()
+
+    def ledger() -> int:
+        old = ledger_store.current_ledger(spark, tables_dir, ledger_dir)
+        return ledger_stage(spark, old, stored("model/predictions"), f"{run_dir}/model", settings, ledger_dir).count()
+
+    def reports() -> int:
+        entries = ledger_store.read_version(spark, ledger_dir or f"{run_dir}/model/ledger")
+        labelled = scoring.with_labels(stored("features/player_features"), settings)
+        written = publish(spark, labelled, stored("model/predictions"), entries, f"{run_dir}/reports", settings.as_of)
+        rows = {r["output"]: r["rows"] for r in written.collect()}
+        return rows["injured"] + rows["watch"]
+
+    work = dict(zip(STAGES, (ingest, clean, features, predict, ledger, reports)))
+    markers = {stage: json.loads(storage.read_marker(spark, f"{run_dir}/_stages/{stage}") or "{}") for stage in STAGES}
+    finished = 0
+    while finished < len(STAGES) and markers[STAGES[finished]].get("made_from") == made_from:
+        finished += 1
+    for stage in STAGES[finished:]:  # outputs about to be replaced no longer count as finished
+        storage.write_marker(spark, f"{run_dir}/_stages/{stage}", "{}")
+    for stage in STAGES[finished:]:
+        markers[stage] = {"rows": work[stage](), "made_from": made_from}
+        storage.write_marker(spark, f"{run_dir}/_stages/{stage}", json.dumps(markers[stage]))
+    return spark.createDataFrame([(s, int(markers[s]["rows"])) for s in STAGES], "stage string, rows bigint")

@@ -80,10 +80,10 @@ class RiskWeights:
 
 @dataclass(frozen=True)
 class AgeBands:
-    """Age points by band, oldest first: (minimum age, points)."""
+    """Share of the age weight by band, oldest first: (minimum age, tenths of the weight)."""
 
     bands: tuple[tuple[int, float], ...] = ((33, 10.0), (30, 7.0), (28, 4.0), (25, 2.0))
-    floor_points: float = 1.0
+    floor_tenths: float = 1.0
 
 
 @dataclass(frozen=True)

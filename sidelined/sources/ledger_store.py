@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sidelined import schemas
 from sidelined.sources import storage
+from sidelined.sources.tables import prediction_log
 
 _PREFIX = "version="
 
@@ -46,6 +47,13 @@ def read_version(spark: SparkSession, root: str, version: int | None = None) ->
     return spark.read.schema(schemas.LEDGER).parquet(_version_dir(root, v)).select(*schemas.LEDGER_COLUMNS)
 
 
+def current_ledger(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """The latest version stored under ``root``; before the first one, the ``prediction_log`` table."""
+    if root is not None and latest_version(spark, root) is not None:
+        return read_version(spark, root)
+    return prediction_log(spark, tables_dir)
+
+
 def write_version(ledger: DataFrame, root: str, version: int | None = None) -> tuple[int, DataFrame]:
     """Store ``ledger`` as the next version (or as ``version``) and return it as read back."""
     spark = ledger.sparkSession

@@ -113,6 +113,15 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Changes when the files at ``path`` do: their number, total size and the path's modification time."""
+    fs, p = _path(spark, path)
+    if not fs.exists(p):
+        return f"{path}: none"
+    summary = fs.getContentSummary(p)
+    return f"{path}: {summary.getFileCount()} {summary.getLength()} {fs.getFileStatus(p).getModificationTime()}"
+
+
 def list_children(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty when it does not exist."""
     fs, p = _path(spark, path)

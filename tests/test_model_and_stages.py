@@ -2,6 +2,7 @@
 
 import math
 from dataclasses import replace
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -64,6 +65,18 @@ def test_saved_model_predicts_the_same_and_checks_inputs(spark, prepared, scratc
         ml.load_model(spark, f"{scratch}/m")
 
 
+def test_boosted_model_is_saved_whole_and_loaded_the_second_time(spark, small, prepared, scratch):
+    feats, train = prepared
+    quick = replace(DEFAULT_SETTINGS, model=replace(DEFAULT_SETTINGS.model, n_estimators=5))
+    fitted = ml.fit_tier_model(train, quick.model, quick.as_of)
+    ml.save_model(spark, fitted, f"{scratch}/m")
+    back = ml.load_model(spark, f"{scratch}/m")
+    assert sorted(ml.score_players(back, feats).collect()) == sorted(ml.score_players(fitted, feats).collect())
+    sources = [model.load_or_train(spark, small, quick, model_dir=f"{scratch}/other").first() for _ in range(2)]
+    assert [r["model_source"] for r in sources] == ["trained", "loaded"]
+    assert sources[0]["trained_on"] == sources[1]["trained_on"] == quick.as_of
+
+
 def test_folds_are_stratified_by_player(spark, prepared):
     _, train = prepared
     folds = ml.assign_folds(train, 5, 42)
@@ -85,13 +98,24 @@ def test_boosted_trees_with_documented_settings(spark, small):
         assert math.isclose(sum(r[c] for c in ml.PROB_COLUMNS), 1.0, abs_tol=1e-3)
 
 
-def test_full_refresh_resumes_without_redoing_stages(spark, small, scratch):
-    first = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, FOREST, out_dir=scratch).collect()}
-    assert first["features"] == first["predict"] and first["ledger"] >= first["features"] // 2
-    before = spark.read.parquet(f"{scratch}/model/predictions").collect()
-    second = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, FOREST, out_dir=scratch).collect()}
-    assert first == second
-    assert spark.read.parquet(f"{scratch}/model/predictions").collect() == before
+def test_full_refresh_stopped_before_the_ledger_does_not_train_again(spark, small, scratch, monkeypatch):
+    def stop(*_args, **_kwargs):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(stages, "ledger_stage", stop)
+        with pytest.raises(RuntimeError):
+            stages.full_refresh(spark, small, FOREST, out_dir=scratch)
+    before = sorted(spark.read.parquet(f"{scratch}/model/predictions").collect())
+
+    with monkeypatch.context() as broken:
+        broken.setattr(stages, "prediction_stage", stop)
+        first = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, FOREST, out_dir=scratch).collect()}
+        again = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, FOREST, out_dir=scratch).collect()}
+        with pytest.raises(RuntimeError):  # another reporting day makes every stage run again
+            stages.full_refresh(spark, small, FOREST.at(FOREST.as_of - timedelta(days=7)), out_dir=scratch)
+    assert first == again and first["features"] == first["predict"]
+    assert sorted(spark.read.parquet(f"{scratch}/model/predictions").collect()) == before
 
 
 def test_snapshots_match_features_of_each_day(spark, small, scratch):
