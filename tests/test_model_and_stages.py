@@ -12,6 +12,7 @@ from sidelined.plans import features, history, model, stages
 from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, TIERS
 
 FOREST = replace(DEFAULT_SETTINGS, model=replace(DEFAULT_SETTINGS.model, algorithm="random_forest"))
+QUICK = replace(DEFAULT_SETTINGS, model=replace(DEFAULT_SETTINGS.model, n_estimators=5))
 
 
 @pytest.fixture(scope="module")
@@ -67,14 +68,13 @@ def test_saved_model_predicts_the_same_and_checks_inputs(spark, prepared, scratc
 
 def test_boosted_model_is_saved_whole_and_loaded_the_second_time(spark, small, prepared, scratch):
     feats, train = prepared
-    quick = replace(DEFAULT_SETTINGS, model=replace(DEFAULT_SETTINGS.model, n_estimators=5))
-    fitted = ml.fit_tier_model(train, quick.model, quick.as_of)
+    fitted = ml.fit_tier_model(train, QUICK.model, QUICK.as_of)
     ml.save_model(spark, fitted, f"{scratch}/m")
     back = ml.load_model(spark, f"{scratch}/m")
     assert sorted(ml.score_players(back, feats).collect()) == sorted(ml.score_players(fitted, feats).collect())
-    sources = [model.load_or_train(spark, small, quick, model_dir=f"{scratch}/other").first() for _ in range(2)]
+    sources = [model.load_or_train(spark, small, QUICK, model_dir=f"{scratch}/other").first() for _ in range(2)]
     assert [r["model_source"] for r in sources] == ["trained", "loaded"]
-    assert sources[0]["trained_on"] == sources[1]["trained_on"] == quick.as_of
+    assert sources[0]["trained_on"] == sources[1]["trained_on"] == QUICK.as_of
 
 
 def test_folds_are_stratified_by_player(spark, prepared):
@@ -105,15 +105,15 @@ def test_full_refresh_stopped_before_the_ledger_does_not_train_again(spark, smal
     with monkeypatch.context() as broken:
         broken.setattr(stages, "ledger_stage", stop)
         with pytest.raises(RuntimeError):
-            stages.full_refresh(spark, small, FOREST, out_dir=scratch)
+            stages.full_refresh(spark, small, QUICK, out_dir=scratch)
     before = sorted(spark.read.parquet(f"{scratch}/model/predictions").collect())
 
     with monkeypatch.context() as broken:
         broken.setattr(stages, "prediction_stage", stop)
-        first = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, FOREST, out_dir=scratch).collect()}
-        again = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, FOREST, out_dir=scratch).collect()}
+        first = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, QUICK, out_dir=scratch).collect()}
+        again = {r["stage"]: r["rows"] for r in stages.full_refresh(spark, small, QUICK, out_dir=scratch).collect()}
         with pytest.raises(RuntimeError):  # another reporting day makes every stage run again
-            stages.full_refresh(spark, small, FOREST.at(FOREST.as_of - timedelta(days=7)), out_dir=scratch)
+            stages.full_refresh(spark, small, QUICK.at(QUICK.as_of - timedelta(days=7)), out_dir=scratch)
     assert first == again and first["features"] == first["predict"]
     assert sorted(spark.read.parquet(f"{scratch}/model/predictions").collect()) == before
 
