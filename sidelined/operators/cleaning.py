@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.counts import parse_count
@@ -50,16 +50,16 @@ def type_spells(raw: DataFrame) -> DataFrame:
 
 def flag_periods(
     typed: DataFrame,
-    as_of: dt.date,
+    as_of: dt.date | Column,
     season_start: dt.date,
     lookback_days: int,
 ) -> DataFrame:
     """Flag spells as current, within the look-back window and within the season; never null."""
-    lookback_start = as_of - dt.timedelta(days=lookback_days)
+    as_of = as_of if isinstance(as_of, Column) else F.lit(as_of)
     return typed.withColumns(
         {
-            "is_current": F.coalesce(F.col("date_until_p") >= F.lit(as_of), F.lit(False)),
-            "in_last_12m": F.coalesce(F.col("date_from_p") >= F.lit(lookback_start), F.lit(False)),
+            "is_current": F.coalesce(F.col("date_until_p") >= as_of, F.lit(False)),
+            "in_last_12m": F.coalesce(F.col("date_from_p") >= F.date_sub(as_of, lookback_days), F.lit(False)),
             "in_season": F.coalesce(F.col("date_from_p") >= F.lit(season_start), F.lit(False)),
         }
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.rounding import decimal_round, scale_round
+from sidelined.operators.cleaning import flag_periods
 from sidelined.operators.profiles import first_profile, typed_profile_columns, workload_pct
 from sidelined.schemas import PLAYER_FEATURE_COLUMNS
 from sidelined.settings import BODY_PART_DEFAULT, BODY_PART_RULES, DEFAULT_SETTINGS, Settings
@@ -25,6 +26,7 @@ BODY_PARTS = tuple(label for label, _ in BODY_PART_RULES) + (BODY_PART_DEFAULT,)
 NO_INJURY_DAYS = 999
 SPAN_DAYS_PER_MONTH = 30.4
 
+
 def _spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
     latest_key = [F.col("date_from_p"), (-F.col("seq")).alias("neg_seq")]
     aggs: list[Column] = [
@@ -166,14 +168,44 @@ def player_features_from(
     ``profiles`` are raw profile rows; ``clean`` the output of ``clean_injuries`` for the same
     reporting day.
     """
-    first = first_profile(profiles).select(
-        "player_name", *[e.alias(n) for n, e in typed_profile_columns().items()]
-    )
+    cols = list(PLAYER_FEATURE_COLUMNS) + (["score_raw"] if with_raw_score else [])
     figures = spell_figures(clean, settings.as_of)
-    joined = first.join(figures, "player_name", "full")
+    return _scored(_typed_profiles(profiles), figures, ["player_name"], settings).select(*cols)
+
+
+def player_features_by_day(
+    profiles: DataFrame,
+    typed: DataFrame,
+    days: list[dt.date],
+    settings: Settings = DEFAULT_SETTINGS,
+    known_only: bool = False,
+) -> DataFrame:
+    """The feature table of every reporting day in ``days``, led by ``snapshot_date``, in one pass over the spells.
+
+    ``typed`` is the output of ``type_spells``. With ``known_only`` a day counts only spells that had started by then,
+    so a player without a profile first appears on the day their first spell is known. The rows sent over
+    the network are one per player, day and input partition, however many spells a player has.
+    """
+    keys = ["snapshot_date", "player_name"]
+    all_days = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    counted = F.filter(all_days, lambda d: d >= F.col("date_from_p")) if known_only else all_days
+    started = typed.filter(F.col("date_from_p").isNotNull()).withColumn("snapshot_date", F.explode(counted))
+    clean = flag_periods(started, F.col("snapshot_date"), settings.season_start, settings.lookback_days)
+    first = _typed_profiles(profiles).withColumn("snapshot_date", F.explode(all_days))
+    figures = spell_figures(clean, F.col("snapshot_date"), keys)
+    return _scored(first, figures, keys, settings).select("snapshot_date", *PLAYER_FEATURE_COLUMNS)
+
+
+def _typed_profiles(profiles: DataFrame) -> DataFrame:
+    return first_profile(profiles).select("player_name", *[e.alias(n) for n, e in typed_profile_columns().items()])
+
+
+def _scored(first: DataFrame, figures: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+    """Join typed profiles and spell figures on ``keys``, fill defaults, and add score and tier."""
+    joined = first.join(figures, keys, "full")
     defaults = typed_profile_columns()
     filled = joined.select(
-        "player_name",
+        *keys,
         *[F.coalesce(F.col(n), defaults[n]).alias(n) for n in defaults],
         workload_pct(F.coalesce(F.col("minutes_last30"), defaults["minutes_last30"])).alias("load_pct"),
         *[
@@ -199,6 +231,4 @@ def player_features_from(
     )
     raw = risk_score_raw(settings)
     scored = filled.withColumn("score_raw", raw).withColumn("risk_score", risk_score(F.col("score_raw")))
-    scored = scored.withColumn("risk_tier", risk_tier(F.col("risk_score"), settings))
-    cols = list(PLAYER_FEATURE_COLUMNS) + (["score_raw"] if with_raw_score else [])
-    return scored.select(*cols)
+    return scored.withColumn("risk_tier", risk_tier(F.col("risk_score"), settings))

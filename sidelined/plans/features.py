@@ -9,15 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sidelined.operators import absence, scoring, spellings
 from sidelined.operators import features as feat
 from sidelined.operators import profiles as prof
-from sidelined.operators import scoring
+from sidelined.operators.cleaning import clean_injuries
 from sidelined.plans.cleaning import clean_spells
-from sidelined.plans.common import run_folder
+from sidelined.plans.common import run_folder, write_parquet
 from sidelined.plans.sql_fragments import clean_spells_sql, count_sql, strip_sql
 from sidelined.settings import DEFAULT_SETTINGS, Settings
 from sidelined.sources.csv_io import read_features_csv, write_csv
-from sidelined.sources.tables import profile_rows
+from sidelined.sources.tables import injury_rows, profile_rows
 
 
 def first_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +40,32 @@ def workload_pct(spark: SparkSession, tables_dir: str, settings: Settings = DEFA
     return typed.select("player_name", "minutes_last30", prof.workload_pct(F.col("minutes_last30")).alias("load_pct"))
 
 
+def club_season_absence(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How much of the season each club's players missed through injury, and how many are out now."""
+    period = (settings.season_start, settings.as_of)
+    missed = absence.absent_days(clean_spells(spark, tables_dir, settings), *period)
+    return absence.club_absence(default_profiles(spark, tables_dir, settings), missed, *period)
+
+
+def unify_player_names(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
+) -> DataFrame:
+    """Players scored once on their full history, however their name was spelled.
+
+    The table from each spelling to its kept name is stored as ``kept_names`` in the run's folder.
+    """
+    profiles, raw = profile_rows(spark, tables_dir), injury_rows(spark, tables_dir)
+    run_dir = run_folder(spark, "unify_player_names", out_dir)
+    names = write_parquet(spellings.kept_names(profiles, raw), f"{run_dir}/kept_names")
+    clean = clean_injuries(spellings.with_kept_names(raw, names), settings)
+    scored = feat.player_features_from(spellings.with_kept_names(profiles, names), clean, settings)
+    per_player = names.filter(F.col("player_name") == F.col("kept_name")).select("player_name", "spellings")
+    return scored.join(per_player, "player_name").select(
+        "player_name", "spellings", "club", "total_injuries", "injuries_last12m", "is_currently_injured", "risk_score",
+        "risk_tier",
+    )
+
+
 def _figures(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
     return feat.spell_figures(clean_spells(spark, tables_dir, settings), settings.as_of)
 
@@ -326,6 +353,22 @@ def features_sql(select: str) -> str:
 DEFAULT_PROFILES_SQL = features_sql(
     "SELECT player_name, club, position, age, nationality, market_value, matches_last30, minutes_last30 FROM prof"
 )
+CLUB_SEASON_ABSENCE_SQL = features_sql(
+    """, missed AS (
+  SELECT player_name, count(DISTINCT day) AS n, bool_or(day = DATE '2026-04-01') AS out_now
+  FROM (
+    SELECT player_name, unnest(generate_series(
+      greatest(date_from_p, DATE '2025-07-01'), least(date_until_p, DATE '2026-04-01'), INTERVAL 1 DAY)) AS day
+    FROM clean WHERE date_until_p >= date_from_p
+  ) d
+  GROUP BY player_name
+)
+SELECT club, count(*) AS players, coalesce(sum(n), 0)::BIGINT AS absent_days,
+  100 * (1 - coalesce(sum(n), 0) / (count(*) * 275.0::DOUBLE)) AS availability_pct,
+  count(*) FILTER (out_now) AS out_now
+FROM prof LEFT JOIN missed USING (player_name)
+GROUP BY club"""
+)
 WORKLOAD_PCT_SQL = features_sql("SELECT player_name, minutes_last30, load_pct FROM base")
 INJURY_TOTALS_SQL = features_sql(
     "SELECT player_name, total_injuries, injuries_last12m, injuries_curr_season, severe_injuries, "

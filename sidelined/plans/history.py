@@ -1,9 +1,7 @@
 """Jobs over time: feature snapshots per prediction day, weekly ledger replay, outcome training.
 
-Snapshots are computed one reporting day at a time from spells typed once, and stored
-partitioned by day; a day whose partition is already committed is not recomputed, so an
-interrupted run resumes where it stopped. The days come from the ledger and are few (one per
-weekly run), so the loop is over days, never over data.
+Snapshots of all reporting days come out of one pass over the spells and are stored partitioned by day. The days come
+from the ledger and are few (one per weekly run).
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from sidelined.operators import cleaning
 from sidelined.operators import features as feat
@@ -21,8 +20,6 @@ from sidelined.operators import ledger as ledger_ops
 from sidelined.operators import model as ml
 from sidelined.operators import scoring
 from sidelined.plans.common import run_folder, write_parquet
-from pyspark.sql.types import DateType, StructField, StructType
-
 from sidelined.schemas import PLAYER_FEATURE_COLUMNS, PLAYER_FEATURES
 from sidelined.settings import DEFAULT_SETTINGS, Settings
 from sidelined.sources import ledger_store, storage
@@ -32,39 +29,41 @@ SNAPSHOT_COLUMNS = (
     "snapshot_date", "player_name", "load_pct", "total_injuries", "injuries_last12m", "injuries_curr_season",
     "days_since_last_inj", "is_currently_injured", "days_until_return", "risk_score", "risk_tier",
 )
+TYPED_COLUMNS = (
+    "seq", "player_name", "injury", "date_from_p", "date_until_p", "days_missed_n", "games_missed_n", "severity",
+    "body_part",
+)
 MIN_OUTCOME_ROWS = 50
 
 
-def _prediction_days(ledger: DataFrame) -> list[dt.date]:
+def prediction_days(ledger: DataFrame) -> list[dt.date]:
     """Distinct prediction days of the ledger, ascending (one per run, so a short list)."""
     return [r["prediction_date"] for r in ledger.select("prediction_date").distinct().orderBy("prediction_date").collect()]
 
 
+def typed_spells(raw_injuries: DataFrame) -> DataFrame:
+    """Spells with a readable start date, typed once and stored, since every reporting day uses them."""
+    typed = cleaning.type_spells(raw_injuries).filter(F.col("date_from_p").isNotNull())
+    return storage.write_scratch(typed.select(*TYPED_COLUMNS), "typed-spells")
+
+
 def build_snapshots(
     spark: SparkSession,
-    raw_injuries: DataFrame,
+    typed: DataFrame,
     raw_profiles: DataFrame,
     days: list[dt.date],
     out_path: str,
     settings: Settings = DEFAULT_SETTINGS,
+    known_only: bool = False,
 ) -> DataFrame:
-    """Store ``player_features`` for each day in ``days`` under ``out_path/snapshot_date=<day>``."""
-    typed = write_parquet(cleaning.type_spells(raw_injuries), f"{out_path}/_typed_spells")
-    for day in days:
-        part = f"{out_path}/snapshot_date={day.isoformat()}"
-        if storage.is_complete(spark, part):
-            continue
-        s = settings.at(day)
-        clean = cleaning.flag_periods(typed, day, s.season_start, s.lookback_days).filter(
-            F.col("date_from_p").isNotNull()
-        )
-        feat.player_features_from(raw_profiles, clean, s).write.mode("overwrite").parquet(part)
+    """Store ``player_features`` of each day in ``days`` under ``out_path/snapshot_date=<day>``.
+
+    With ``known_only`` a day counts only the spells that had started by then.
+    """
     if not days:
         return spark.createDataFrame([], StructType([StructField("snapshot_date", DateType())] + PLAYER_FEATURES.fields))
-    snaps = spark.read.option("basePath", out_path).parquet(
-        *[f"{out_path}/snapshot_date={d.isoformat()}" for d in days]
-    )
-    return snaps.withColumn("snapshot_date", F.col("snapshot_date").cast("date"))
+    snaps = feat.player_features_by_day(raw_profiles, typed, days, settings, known_only)
+    return write_parquet(snaps.hint("rebalance", "snapshot_date"), out_path, partition_by=["snapshot_date"])
 
 
 def feature_snapshots(
@@ -72,9 +71,9 @@ def feature_snapshots(
 ) -> DataFrame:
     """Player features as they stood on every prediction day of the ledger."""
     run_dir = run_folder(spark, "feature_snapshots", out_dir)
-    days = _prediction_days(prediction_log(spark, tables_dir))
+    days = prediction_days(prediction_log(spark, tables_dir))
     snaps = build_snapshots(
-        spark, injury_rows(spark, tables_dir), profile_rows(spark, tables_dir), days,
+        spark, typed_spells(injury_rows(spark, tables_dir)), profile_rows(spark, tables_dir), days,
         f"{run_dir}/feature_snapshots", settings,
     )
     return snaps.select(*SNAPSHOT_COLUMNS)
@@ -90,9 +89,11 @@ def weekly_ledger_replay(
     kept as its own version, and each run reads the version the previous run wrote.
     """
     run_dir = run_folder(spark, "weekly_ledger_replay", out_dir)
-    days = _prediction_days(prediction_log(spark, tables_dir))
+    days = prediction_days(prediction_log(spark, tables_dir))
     raw = injury_rows(spark, tables_dir)
-    snaps = build_snapshots(spark, raw, profile_rows(spark, tables_dir), days, f"{run_dir}/snapshots", settings)
+    snaps = build_snapshots(
+        spark, typed_spells(raw), profile_rows(spark, tables_dir), days, f"{run_dir}/snapshots", settings
+    )
     clean = write_parquet(cleaning.clean_injuries(raw, settings), f"{run_dir}/clean_spells")
     root = f"{run_dir}/ledger"
     ledger = ledger_store.empty_ledger(spark)
@@ -126,7 +127,7 @@ def outcome_training_set(
     run_dir = run_folder(spark, "outcome_training_set", out_dir)
     ledger = prediction_log(spark, tables_dir)
     snaps = build_snapshots(
-        spark, injury_rows(spark, tables_dir), profile_rows(spark, tables_dir), _prediction_days(ledger),
+        spark, typed_spells(injury_rows(spark, tables_dir)), profile_rows(spark, tables_dir), prediction_days(ledger),
         f"{run_dir}/feature_snapshots", settings,
     )
     rows = write_parquet(outcome_rows(ledger, snaps), f"{run_dir}/outcome_rows")
