@@ -7,15 +7,22 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sidelined.operators import hindsight
+from sidelined.operators.model import feature_array
+from sidelined.plans.common import report, run_folder, write_parquet
 from sidelined.plans.history import build_snapshots, prediction_days, typed_spells
-from sidelined.settings import DEFAULT_SETTINGS, Settings
+from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, Settings
 from sidelined.sources import storage
 from sidelined.sources.tables import injury_rows, prediction_log, profile_rows
 
 SOON_DAYS = 28
+FORECAST_FROM = dt.date(2026, 1, 1)
 
 
 def known_snapshots(
@@ -47,3 +54,50 @@ def weekly_tier_changes(spark: SparkSession, tables_dir: str, settings: Settings
     days = prediction_days(prediction_log(spark, tables_dir))
     snaps, _ = known_snapshots(spark, tables_dir, days, settings)
     return hindsight.tier_changes(snaps, days)
+
+
+def forecast_injuries(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    forecast_from: dt.date = FORECAST_FROM,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Each fit player's chance of an injury within 28 days, from a model of injuries that really followed.
+
+    The model learns from weekly runs whose 28 days had passed before ``forecast_from`` and is tried on later ones, whose
+    rows are returned. The run folder gets the model, its inputs and training period, the quality
+    figures, and ``upcoming``: the chances of every player fit on the reporting day.
+    """
+    run_dir = run_folder(spark, "forecast_injuries", out_dir)
+    soon = dt.timedelta(days=SOON_DAYS)
+    days = [d for d in prediction_days(prediction_log(spark, tables_dir)) if d + soon < settings.as_of]
+    learned = [d for d in days if d + soon < forecast_from]
+    if not learned:
+        raise ValueError(f"no weekly run lies {SOON_DAYS} days before {forecast_from}")
+    snaps, typed = known_snapshots(spark, tables_dir, sorted({*days, settings.as_of}), settings)
+    cases = hindsight.fit_cases(snaps, typed, days, SOON_DAYS).select(
+        "snapshot_date", "player_name", "injured", F.col("injured").cast("double").alias("label"),
+        array_to_vector(F.transform(feature_array(), F.log1p)).alias("inputs"),
+    )
+    cases = write_parquet(cases, f"{run_dir}/cases")
+    train = cases.filter(F.col("snapshot_date") <= F.lit(learned[-1]))
+    model = LogisticRegression(featuresCol="inputs", regParam=0.001, maxIter=200).fit(train)
+    model.write().overwrite().save(f"{run_dir}/model")
+    report(spark, run_dir, "model", {
+        "inputs": [f"log1p({name})" for name in FEATURE_NAMES], "first_day": learned[0], "last_day": learned[-1],
+    })
+    chances = model.transform(cases).withColumn("probability", vector_to_array("probability")[1])
+    columns = ["snapshot_date", "player_name", "probability"]
+    write_parquet(chances.filter(F.col("snapshot_date") == F.lit(settings.as_of)).select(*columns), f"{run_dir}/upcoming")
+    tried = chances.filter(
+        (F.col("snapshot_date") >= F.lit(forecast_from)) & (F.date_add("snapshot_date", SOON_DAYS) < F.lit(settings.as_of))
+    )
+    tried = write_parquet(tried.select(*columns, "injured"), f"{run_dir}/forecasts")
+    means = tried.agg(F.count(F.lit(1)).alias("rows"), F.avg("probability").alias("mean_probability"),
+                      F.avg(F.col("injured").cast("double")).alias("injured_share")).first().asDict()
+    if 0 < (means["injured_share"] or 0) < 1:
+        ranked = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label", numBins=0)
+        means["auc"] = ranked.evaluate(tried.withColumn("label", F.col("injured").cast("double")))
+    report(spark, run_dir, "quality", means)
+    return tried

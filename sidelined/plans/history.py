@@ -20,10 +20,11 @@ from sidelined.operators import ledger as ledger_ops
 from sidelined.operators import model as ml
 from sidelined.operators import scoring
 from sidelined.plans.common import run_folder, write_parquet
+from sidelined.plans.model import ledger_stage, prediction_stage
 from sidelined.schemas import PLAYER_FEATURE_COLUMNS, PLAYER_FEATURES
 from sidelined.settings import DEFAULT_SETTINGS, Settings
 from sidelined.sources import ledger_store, storage
-from sidelined.sources.tables import injury_rows, prediction_log, profile_rows
+from sidelined.sources.tables import injury_rows, ledger_verdicts, prediction_log, profile_rows
 
 SNAPSHOT_COLUMNS = (
     "snapshot_date", "player_name", "load_pct", "total_injuries", "injuries_last12m", "injuries_curr_season",
@@ -108,6 +109,57 @@ def weekly_ledger_replay(
     return ledger
 
 
+def accuracy_loop(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    runs: int = 4,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Carry one ledger through weekly runs from the reporting day on; one row of accuracy figures per run.
+
+    Each run records the answers given by its day, resolves due predictions and appends new ones. The first run trains and
+    saves the tier model, later ones load it. Answers count only for entries of the stored ledger, since an
+    entry appended here may take a number that a stray answer names.
+    """
+    run_dir = run_folder(spark, "accuracy_loop", out_dir)
+    days = [settings.as_of + dt.timedelta(weeks=i) for i in range(runs)]
+    typed, ledger = typed_spells(injury_rows(spark, tables_dir)), prediction_log(spark, tables_dir)
+    answers = ledger_verdicts(spark, tables_dir).join(ledger.select("seq"), "seq", "left_semi")
+    snaps = build_snapshots(spark, typed, profile_rows(spark, tables_dir), days, f"{run_dir}/snapshots", settings)
+
+    def figures(entries: DataFrame, day: dt.date) -> dict:
+        return ledger_ops.ledger_accuracy(entries, day).first().asDict()
+
+    rows = []
+    for day in days:
+        given = answers.filter(F.to_date("answered_at") <= F.lit(day))
+        recorded = ledger_ops.record_outcomes(ledger, given).checkpoint(eager=True)
+        due = ledger_ops.resolved_as_verdicts(ledger_ops.resolve_outcomes(recorded, typed, day))
+        resolved = ledger_ops.apply_verdicts(recorded, due).checkpoint(eager=True)
+        steps = [figures(entries, day)["pending"] for entries in (ledger, recorded, resolved)]
+        features = snaps.filter(F.col("snapshot_date") == F.lit(day)).select(*PLAYER_FEATURE_COLUMNS)
+        week = f"{run_dir}/{day.isoformat()}"
+        predictions = prediction_stage(
+            spark, features, week, settings.at(day), validate=False, model_dir=f"{run_dir}/model", force_retrain=False
+        )
+        before = resolved.count()
+        ledger = ledger_stage(spark, resolved, predictions, week, settings.at(day), f"{run_dir}/ledger")
+        ledger_ops.accuracy_document(ledger, day).coalesce(1).write.mode("overwrite").option(
+            "ignoreNullFields", "false"
+        ).json(f"{week}/accuracy")
+        now = figures(ledger, day)
+        rows.append((
+            day, steps[0] - steps[1], steps[1] - steps[2], now["total"] - before, now["total"], now["verified"],
+            now["correct"], now["wrong"], now["pending"], now["accuracy_pct"],
+        ))
+    return spark.createDataFrame(
+        rows,
+        "run_date date, recorded bigint, resolved bigint, appended bigint, total bigint, verified bigint, "
+        "correct bigint, wrong bigint, pending bigint, accuracy_pct double",
+    )
+
+
 def outcome_rows(ledger: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Verified entries joined to the features of their prediction day, labelled 1 if correct."""
     verified = ledger.filter(~ledger_ops.is_pending(F.col("outcome")))

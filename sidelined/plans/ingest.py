@@ -69,7 +69,7 @@ def append_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | N
     """Append the rows of every submission to the manual tables; returns the new profile rows."""
     run_dir = run_folder(spark, "append_manual_players", out_dir)
     subs = player_submissions(spark, tables_dir)
-    _store_manual_rows(spark, subs, run_dir)
+    store_manual_rows(spark, subs, run_dir)
     return manual.append_manual_players(subs)
 
 
@@ -81,7 +81,7 @@ def explode_injury_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return manual.explode_injury_history(player_submissions(spark, tables_dir))
 
 
-def _store_manual_rows(spark: SparkSession, subs: DataFrame, run_dir: str) -> None:
+def store_manual_rows(spark: SparkSession, subs: DataFrame, run_dir: str) -> None:
     """Append manual profiles and spells to ``<run_dir>/manual``, numbered after those already there."""
     spells = manual.manual_current_injuries(subs).select(
         F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("item_pos"), *RAW_INJURY_COLUMNS
@@ -115,7 +115,7 @@ def add_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | None
     """
     run_dir = run_folder(spark, "add_manual_players", out_dir)
     subs = player_submissions(spark, tables_dir)
-    _store_manual_rows(spark, subs, run_dir)
+    store_manual_rows(spark, subs, run_dir)
     current = manual.manual_current_injuries(subs)
     history = manual.explode_injury_history(subs)
 

@@ -20,12 +20,19 @@ from sidelined.operators import ledger as ledger_ops
 from sidelined.operators import scoring
 from sidelined.plans.common import report, run_folder, write_parquet
 from sidelined.plans.features import PLAYER_FEATURES_SQL
-from sidelined.plans.ingest import ingest_from_pages, with_manual_rows
+from sidelined.plans.ingest import (
+    APPEND_MANUAL_PLAYERS_SQL,
+    EXPLODE_INJURY_HISTORY_SQL,
+    MANUAL_CURRENT_INJURIES_SQL,
+    ingest_from_pages,
+    store_manual_rows,
+    with_manual_rows,
+)
 from sidelined.plans.model import ledger_stage, prediction_stage
 from sidelined.plans.reports import publish
 from sidelined.settings import DEFAULT_SETTINGS, Settings
 from sidelined.sources import ledger_store, storage
-from sidelined.sources.tables import injury_rows, ledger_verdicts, profile_rows, table_path
+from sidelined.sources.tables import injury_rows, ledger_verdicts, player_submissions, profile_rows, table_path
 
 
 def cleaning_stage(spark: SparkSession, raw_injuries: DataFrame, run_dir: str, settings: Settings) -> DataFrame:
@@ -60,6 +67,50 @@ def clean_and_score(
 CLEAN_AND_SCORE_SQL = PLAYER_FEATURES_SQL
 
 
+def refresh_with_manual_players(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
+    ledger_dir: str | None = None,
+) -> DataFrame:
+    """Add the player submissions to the raw rows, then rebuild features, predictions and reports; returns the features.
+
+    The submitted rows stay in the run folder, where later runs find them.
+    """
+    run_dir = run_folder(spark, "refresh_with_manual_players", out_dir)
+    store_manual_rows(spark, player_submissions(spark, tables_dir), run_dir)
+    features = clean_and_score(spark, tables_dir, settings, out_dir=run_dir)
+    predictions = prediction_stage(spark, features, f"{run_dir}/model", settings, validate=False)
+    ledger = ledger_store.current_ledger(spark, tables_dir, ledger_dir)
+    labelled = scoring.with_labels(features, settings)
+    publish(spark, labelled, predictions, ledger, f"{run_dir}/reports", settings.as_of)
+    return features
+
+
+_SPELL_COLUMNS = "player_name, tm_id, season, injury, date_from, date_until, days_missed, games_missed, source"
+_PROFILE_COLUMNS = (
+    "player_name, tm_id, club, position, age, nationality, market_value, matches_last30, minutes_last30, source"
+)
+REFRESH_WITH_MANUAL_PLAYERS_SQL = f"""
+WITH injury_rows AS (
+  SELECT seq, {_SPELL_COLUMNS} FROM main.injury_rows
+  UNION ALL
+  SELECT (SELECT max(seq) FROM main.injury_rows) + row_number() OVER (ORDER BY seq, kind, item_pos), {_SPELL_COLUMNS}
+  FROM (
+    SELECT seq, 0 AS kind, 0 AS item_pos, {_SPELL_COLUMNS} FROM ({MANUAL_CURRENT_INJURIES_SQL}) c
+    UNION ALL
+    SELECT seq, 1, item_pos, {_SPELL_COLUMNS} FROM ({EXPLODE_INJURY_HISTORY_SQL}) h
+  ) m
+),
+profile_rows AS (
+  SELECT seq, {_PROFILE_COLUMNS} FROM main.profile_rows
+  UNION ALL
+  SELECT (SELECT max(seq) FROM main.profile_rows) + seq, {_PROFILE_COLUMNS} FROM ({APPEND_MANUAL_PLAYERS_SQL}) p
+),
+{PLAYER_FEATURES_SQL.removeprefix("WITH ")}"""
+
+
 def verify_ledger(
     spark: SparkSession,
     tables_dir: str,
