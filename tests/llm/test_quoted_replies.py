@@ -34,6 +34,25 @@ def test_replies_follow_what_they_quote(spark, monkeypatch, stretch):
     assert got[5].text == "I answer the second greeting" and got[7].text == ""
 
 
+def test_cut_and_mixed_quotes_still_link(spark):
+    texts = {
+        1: "The first point is long\nand wraps.\n\nThe second point.",
+        2: "Agreed on this one.\n> The second point.",
+        3: "A paragraph, wrapped anew\n> The first point\n> is long and wraps.",
+        4: "Without the older quote\n> Agreed on this one.",
+        5: "An unrelated start",
+        6: "> Without the older quote\nYes.\n> A paragraph, wrapped anew\nNo.",
+        7: "Only the older quote is left\n>> An unrelated start",
+        8: "> An unrelated start\n\n> Never sent, though much longer than the rest\nBoth",
+        9: "> The second\nPart of a line is no passage",
+    }
+    rows = [(i, "a", t, None, None) for i, t in texts.items()]
+    got = {r.message_id: (r.conversation, r.parent_id) for r in build_conversations(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert got == {
+        1: (1, None), 2: (1, 1), 3: (1, 1), 4: (1, 2), 5: (5, None), 6: (1, 3), 7: (5, 5), 8: (5, 5), 9: (9, None),
+    }
+
+
 def test_no_rows(spark):
     assert build_conversations(spark.createDataFrame([], SCHEMA)).collect() == []
 
