@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from sidelined.llm.corpus import read_corpus
 from sidelined.llm.line_model import (
-    BOILERPLATE, LineModel, counts_between, fit, read_lines, repeated_window_words, untrained,
+    BOILERPLATE, FEATURES, LineModel, counts_between, fit, read_lines, repeated_window_words, untrained,
 )
 from sidelined.llm.words import SPACE, small_slices, split_words
 
@@ -27,26 +27,58 @@ LEAST_WORDS = 20
 MOST_REPEATED_PERCENT = 30
 LEAST_CONTENT_SHARE = 0.5
 TRAINING_DOCUMENTS = 1000
+TRAINING_LINES = 300_000
 CHAIN_LINES = 30
 _SYMBOL = np.isin(np.arange(256), np.frombuffer(b"#*$%&|<>", dtype=np.uint8))
 
 
-def fit_line_model(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
-    """Fit the field on at most ``documents`` good and as many bad ones, chosen by hash of their id."""
-    known = labels.select(F.col("doc_id").cast("long"), "quality").where("quality in (0, 1)").distinct()
+def _line_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Features of all lines of each text, in runs of up to ``CHAIN_LINES`` lines."""
+    for batch in small_slices(batches, "text"):
+        words = split_words(batch["text"])
+        lines = read_lines(words, words.hashes())
+        place = np.arange(len(lines.text)) - np.searchsorted(lines.text, lines.text)
+        first = np.flatnonzero(place % CHAIN_LINES == 0)
+        bounds = pa.array((np.r_[first, len(place)] * FEATURES).astype(np.int32))
+        text = pa.array(lines.text[first])
+        yield pa.RecordBatch.from_arrays(
+            [
+                batch["doc_id"].take(text),
+                batch["quality"].take(text),
+                pa.array(place[first]),
+                pa.ListArray.from_arrays(bounds, pa.array(lines.features.ravel())),
+            ],
+            names=["doc_id", "quality", "place", "features"],
+        )
+
+
+def fit_line_model(
+    docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, lines: int = TRAINING_LINES
+) -> LineModel:
+    """Fit the field on the whole texts of at most ``documents`` good and as many bad ones, chosen by hash of their id.
+
+    If these have more than ``lines`` lines, runs of lines are chosen by hash from all over the texts, since the features of
+    the chosen lines have to fit into this process.
+    """
+    known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality in (0, 1)").distinct()
     chosen = known.where("quality = 0").orderBy(F.xxhash64("doc_id")).limit(documents)
     chosen = chosen.union(known.where("quality = 1").orderBy(F.xxhash64("doc_id")).limit(documents))
     rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-    # One text per id, cut to its first lines: the sample that reaches this process is bounded.
-    sample = rows.groupBy("doc_id", "quality").agg(F.min(F.substring("text", 1, 4000)).alias("text")).toPandas()
-    sample = sample.sort_values(["doc_id", "quality"])
-    words = split_words(pa.array(sample["text"], pa.string()))
-    lines = read_lines(words, words.hashes())
-    bad = (sample["quality"].to_numpy() == 0)[lines.text]
+    runs = (
+        rows.groupBy("doc_id", "quality")
+        .agg(F.min("text").alias("text"))
+        .mapInArrow(_line_runs, "doc_id long, quality int, place long, features array<double>")
+        .orderBy(F.xxhash64("doc_id", "place"), "doc_id", "place", "quality")
+        .limit(max(1, lines // CHAIN_LINES))
+        .toArrow()
+        .combine_chunks()
+    )
+    bad = runs["quality"].to_numpy() == 0
     if not len(bad) or bad.all() or not bad.any():
         return untrained()
-    place = np.arange(len(bad)) - np.searchsorted(lines.text, lines.text)
-    return fit(lines.features, lines.text * 1_000_000 + place // CHAIN_LINES, np.where(bad, BOILERPLATE, 0))
+    features = runs["features"].combine_chunks()
+    run = np.repeat(np.arange(len(bad)), features.value_lengths().to_numpy() // FEATURES)
+    return fit(features.flatten().to_numpy().reshape(-1, FEATURES), run, np.where(bad[run], BOILERPLATE, 0))
 
 
 def judge(texts: pa.Array, model: LineModel) -> dict[str, np.ndarray]:

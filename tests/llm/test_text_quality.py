@@ -57,6 +57,21 @@ def test_accuracy_on_documents_not_trained_on(spark, data_root):
     assert np.mean([kept == (quality == 1) for kept, quality in seen]) > 0.95
 
 
+@pytest.mark.parametrize("lines", [300_000, 900])
+def test_learns_from_lines_far_down_in_long_texts(spark, lines):
+    def body(seed):
+        return "\n".join(" ".join(words(f"{seed} {i}", 12)) for i in range(120))
+
+    def footer(seed):
+        return "\n".join(" | ".join(["#", *words(f"{seed} footer {i}", 5), "$"]) for i in range(120))
+
+    rows = [(i, body(i)) for i in range(60)] + [(100 + i, body(i) + "\n" + footer(i)) for i in range(15)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i, _ in rows], "doc_id long, quality int")
+    model = fit_line_model(corpus(spark, rows), labels, lines=lines)
+    rated = rate_documents(corpus(spark, [(1, body("new")), (2, footer("new"))]), model).collect()
+    assert {r.doc_id: (r.base_failed, r.kept) for r in rated} == {1: (False, True), 2: (False, False)}
+
+
 @pytest.mark.parametrize("rows", [[], mixed_rows()])
 def test_without_labels_the_base_rules_decide(spark, rows):
     docs = corpus(spark, rows)
