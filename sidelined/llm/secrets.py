@@ -2,7 +2,7 @@
 
 Every version of every path is addressed by the SHA-256 of its content. The ledger holds which rules each content has
 been scanned with and what they found, so a run scans only unseen pairs of content and rule version, once however many
-paths hold the content. Findings then join back to all paths.
+paths hold the content. Findings of the current rule versions then join back to all paths; those of other versions stay in the ledger.
 
 Spans are in characters (code points), end exclusive. Matches of a rule are leftmost and do not overlap; matches of different
 rules may. Defined results: null text is empty; repeated rows each get their findings; other columns are ignored.
@@ -53,10 +53,11 @@ RULES = (
     Rule("service_token", 1, r"gh[opsru]_[A-Za-z0-9]{36,}|xox[abprs]-[A-Za-z0-9-]{10,}"),
 )
 _SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
-_LEDGER = "content string, rules array<string>, spans " + _SPANS
+_FOUND = "array<struct<start:int,end:int,kind:string,rule:string>>"
+_LEDGER = "content string, rules array<string>, spans " + _FOUND
 
 
-def _spans(text: Column, rule: Rule, rank: int) -> Column:
+def _spans(text: Column, rule: Rule) -> Column:
     """Spans of one rule: what lies between matches, and the matches, add up to their places."""
     pattern = F.lit(rule.pattern)
     found = F.regexp_extract_all(text, pattern, F.lit(0))
@@ -65,17 +66,17 @@ def _spans(text: Column, rule: Rule, rank: int) -> Column:
         found.alias("match"),
         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
     )
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    empty = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("spans"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
+        span = F.struct(start.alias("start"), end.alias("end"), F.lit(rule.kind).alias("kind"), F.lit(rule.id).alias("rule"))
         keep = F.length(part["value"]) >= rule.least
         spans = F.when(keep, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
         return F.struct(end.alias("at"), spans.alias("spans"))
 
-    return F.when(F.size(found) > 0, F.aggregate(parts, empty, add)["spans"]).otherwise(F.array().cast(_SPANS))
+    return F.when(F.size(found) > 0, F.aggregate(parts, empty, add)["spans"]).otherwise(F.array().cast(_FOUND))
 
 
 def scan_contents(texts: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
@@ -94,18 +95,20 @@ def scan_contents(texts: DataFrame, ledger_dir: str, rules: tuple[Rule, ...] = R
     else:
         unseen = unseen.withColumn("rules", wanted)
     spans = [
-        F.when(F.array_contains("rules", r.id), _spans(F.col("text"), r, i)).otherwise(F.array().cast(_SPANS))
-        for i, r in enumerate(rules)
+        F.when(F.array_contains("rules", r.id), _spans(F.col("text"), r)).otherwise(F.array().cast(_FOUND)) for r in rules
     ]
     unseen.select("content", "rules", F.concat(*spans).alias("spans")).write.mode("append").parquet(ledger_dir)
 
-    current = F.col("span.kind").isin([r.kind for r in rules])
+    # Ledgers written before spans had their rule still tell it by the rules of the row.
+    by_kind = F.get(F.filter("rules", lambda r: F.startswith(r, F.concat("span.kind", F.lit("@")))), F.lit(0))
+    rank = F.array_position(wanted, F.coalesce("span.rule", by_kind)).cast("int") - 1
     return (
         spark.read.schema(_LEDGER)
         .parquet(ledger_dir)
         .where(F.size("spans") > 0)
-        .select("content", F.explode("spans").alias("span"))
-        .where(current)
+        .select("content", "rules", F.explode("spans").alias("span"))
+        .select("content", F.struct("span.start", rank.alias("rank"), "span.end", "span.kind").alias("span"))
+        .where("span.rank >= 0")
         .groupBy("content")
         .agg(F.sort_array(F.collect_list("span")).alias("spans"))
     )
