@@ -4,14 +4,15 @@ A text's possible segmentations form a lattice. Forward filtering sums the weigh
 draws one path from the end, each in proportion to its weight. The draws are hashes of the seed, the row key and the place, so a row gets the
 same pieces on every run and cluster.
 
-Spaces only stand at the start of a piece, so the lattice falls apart into one per word, and a batch solves each distinct
-word once. A piece's weight falls with its rank in the model to the power ``sharpness``. Bytes that no piece covers use the model's byte
+Drawn pieces hold spaces only at their start, or nothing else, so the lattice falls apart into one for each word with the spaces before it, and
+a batch solves each distinct one once. Pieces with spaces after other characters are decoded but not drawn. A piece's weight falls with its rank in the model to the power ``sharpness``. Bytes that no piece covers use the model's byte
 pieces. Defined results: null text is empty, as one lone space piece; a null key is key 0; repeated rows are cut alike.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -27,6 +28,7 @@ SHARPNESS = 0.5
 SEED = 7
 BYTE_PENALTY = 25.0
 SPACE_MARK = "▁"
+_WORD = re.compile(rb" ( *[^ ]*)")
 
 
 class PieceModel:
@@ -44,10 +46,11 @@ class PieceModel:
             if model.is_byte(i):
                 self.bytes_of[i] = bytes([int(piece[3:-1], 16)])
                 self.byte_ids[self.bytes_of[i][0]] = i
-            elif not (model.is_control(i) or model.is_unknown(i) or SPACE_MARK in piece[1:]):
+            elif not (model.is_control(i) or model.is_unknown(i)):
                 self.bytes_of[i] = piece.replace(SPACE_MARK, " ").encode()
-                text.append(self.bytes_of[i])
-                ids.append(i)
+                if b" " not in self.bytes_of[i].lstrip(b" "):
+                    text.append(self.bytes_of[i])
+                    ids.append(i)
         ends = np.cumsum([len(t) for t in text])
         data = np.frombuffer(b"".join(text), dtype=np.uint8)
         hashes = run_hashes(BYTE_VALUES[data], np.r_[0, ends[:-1]], ends)
@@ -63,7 +66,8 @@ class PieceModel:
         self.may_be_one[self.hashes >> np.uint64(40)] = True
 
     def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join([self.bytes_of[i] for i in ids])[1:]
+        """The text of ``ids``, without the space that encoders put in front."""
+        return b"".join([self.bytes_of[i] for i in ids]).removeprefix(b" ")
 
 
 def piece_model(path: str, sharpness: float) -> PieceModel:
@@ -73,6 +77,11 @@ def piece_model(path: str, sharpness: float) -> PieceModel:
     return models[path, sharpness]
 
 
+def split_spaces(text: bytes) -> list[bytes]:
+    """Words of a text with a space put in front, each with the spaces before it but one."""
+    return _WORD.findall(b" " + text) if text[:1] == b" " or b"  " in text else text.split(b" ")
+
+
 class Lattice:
     """All segmentations of distinct words; a node is a place between bytes, an edge a piece that ends there."""
 
@@ -126,7 +135,7 @@ class Lattice:
 def sample_pieces(texts: list[bytes], keys: np.ndarray, model: PieceModel, seed: int) -> list[np.ndarray]:
     """Piece ids of every text."""
     number: dict[bytes, int] = {}
-    split = [t.split(b" ") for t in texts]
+    split = [split_spaces(t) for t in texts]
     word = np.array([number.setdefault(w, len(number)) for ws in split for w in ws])
     text = np.repeat(np.arange(len(texts)), [len(ws) for ws in split])
     lattice = Lattice(list(number), model)
@@ -171,6 +180,21 @@ def encode_documents(docs: DataFrame, path: str, seed: int = SEED, sharpness: fl
     )
 
 
+def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
+    """doc_id and text of every row of ``encoded`` (doc_id, pieces), whichever encoder of the model made the ids.
+
+    Null pieces give null text; bytes that are no UTF-8 become replacement characters.
+    """
+
+    def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = piece_model(path, SHARPNESS)
+        for batch in batches:
+            texts = [model.decode(x.as_py()).decode(errors="replace") if x.is_valid else None for x in batch["pieces"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(texts, pa.string())], names=["doc_id", "text"])
+
+    return encoded.select(F.col("doc_id").cast("long"), "pieces").mapInArrow(rows, "doc_id long, text string")
+
+
 def sampled_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A sampled segmentation of every document."""
     return encode_documents(

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from samples import corpus, mixed_rows
 
-from sidelined.llm.sampled_pieces import BYTE_PENALTY, PieceModel, encode_documents, sample_pieces
+from sidelined.llm.sampled_pieces import BYTE_PENALTY, PieceModel, decode_documents, encode_documents, sample_pieces
 
 
 @pytest.fixture(scope="module")
@@ -54,3 +54,18 @@ def test_decoding_restores_every_text(spark, path):
     other = encode_documents(corpus(spark, rows), path, 2).collect()
     assert sorted((repr(r.doc_id), r.pieces, r.restored) for r in other) != first
     assert encode_documents(corpus(spark, []), path).collect() == []
+
+
+def test_runs_of_spaces_have_pieces_of_their_own(spark, path):
+    from sentencepiece import SentencePieceProcessor
+
+    texts = ["def f():\n    if x:\n        return  1", "   three in front", "two behind  ", " " * 40, "", "plain words"]
+    encoder, model = SentencePieceProcessor(model_file=path), PieceModel(path, 0.5)
+    runs = {i for i, b in enumerate(model.bytes_of) if len(b) > 1 and not b.strip(b" ")}
+    usual = [(i, encoder.encode(t)) for i, t in enumerate(texts)]
+    assert len(runs) > 10 and runs & set(usual[0][1])
+    got = decode_documents(spark.createDataFrame([*usual, (9, None)], "doc_id long, pieces array<int>"), path)
+    assert dict(got.collect()) == {**dict(enumerate(texts)), 9: None}
+    drawn = encode_documents(corpus(spark, list(enumerate(texts))), path)
+    assert dict(decode_documents(drawn, path).collect()) == dict(enumerate(texts))
+    assert all(runs & set(r.pieces) for r in drawn.where("doc_id < 4").collect())
