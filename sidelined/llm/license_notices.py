@@ -35,7 +35,7 @@ NO_ID = -(1 << 63)
 
 def _words(text: Column) -> Column:
     """Lower-case words. The Kelvin sign is masked: it alone among other letters has its lower case in a-z."""
-    lower = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("\ufffd"))
+    lower = F.lower(F.replace(F.coalesce(text, F.lit("")), F.lit("\u212a"), F.lit("\ufffd")))
     return F.array_remove(F.split(lower, BETWEEN_WORDS), "")
 
 
