@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import sys
 import types
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 
@@ -28,6 +28,32 @@ def word_bpe_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+class Remembered:
+    """Values of keys, computed once while they stay in memory.
+
+    About ``size`` keys are held twice over: when the recent ones reach that number they become the older ones, and the older ones
+    that were not asked for in the meantime are forgotten. So frequent keys stay, whenever they were first met.
+    """
+
+    def __init__(self, compute: Callable[[list], Iterable], size: int):
+        self._compute, self._size = compute, size
+        self._recent: dict = {}
+        self._older: dict = {}
+
+    def recall(self, keys: list) -> list:
+        found = list(map(self._recent.get, keys))
+        if None not in found:
+            return found
+        missing = {k for k, v in zip(keys, found) if v is None}
+        self._recent.update((k, self._older[k]) for k in missing & self._older.keys())
+        new = list(missing - self._older.keys())
+        self._recent.update(zip(new, self._compute(new)))
+        found = list(map(self._recent.get, keys))
+        if len(self._recent) >= self._size:
+            self._older, self._recent = self._recent, {}
+        return found
+
+
 class WordTokenizer:
     """Ids of texts as little-endian unsigned 32-bit numbers, from a tokenizer that splits at white space."""
 
