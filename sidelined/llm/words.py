@@ -98,6 +98,11 @@ def text_bytes(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarra
     return np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0]
 
 
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z turned into a-z."""
+    return _LOWER[data]
+
+
 def split_words(texts: pa.Array | pa.ChunkedArray, lower: bool = False) -> Words:
     """The words of every text; ``lower`` turns A-Z into a-z first."""
     data, at = text_bytes(texts)
