@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ from sidelined.sources.storage import scratch_path, write_scratch
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-REMEMBERED_UNITS = 200_000
+REMEMBERED_UNITS = 300_000
 UNITS_AT_ONCE = 1000
 #: Pairs of ids are packed into this many bits, which leaves room for the number of a text in its batch.
 PAIR_BITS = 40
@@ -66,6 +67,10 @@ def piece_tokens(pieces) -> list[bytes]:
     return [value(i) for i in range(pieces.get_piece_size())]
 
 
+def _spans(offsets: list[tuple[int, int]]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(offsets), np.int64, 2 * len(offsets)).reshape(-1, 2)
+
+
 def refined_ends(spans: np.ndarray, char_at: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Byte offset at which each token ends, from its span in characters and the length of its decoded bytes."""
     begin, end = char_at[spans[:, 0]], char_at[spans[:, 1]]
@@ -117,10 +122,10 @@ class Aligner:
         if any(b"".join(map(t.__getitem__, ids)) != data for t, ids in ((self._a_bytes, a.ids), (self._b_bytes, b["ids"]))):
             return None
         a_ids, b_ids = np.array(a.ids), np.array(b["ids"])
-        b_spans = np.array(b["offsets"]) + 1
+        b_spans = _spans(b["offsets"]) + 1
         b_spans[0, 0] = 0
         char_at = np.r_[np.flatnonzero((np.frombuffer(data, dtype=np.uint8) & 0xC0) != 0x80), len(data)]
-        a_ends = refined_ends(np.array(a.offsets), char_at, self._a_lengths[a_ids])
+        a_ends = refined_ends(_spans(a.offsets), char_at, self._a_lengths[a_ids])
         b_ends = refined_ends(b_spans, char_at, self._b_lengths[b_ids])
 
         cuts, shared = np.union1d(a_ends, b_ends), np.intersect1d(a_ends, b_ends)
