@@ -27,7 +27,8 @@ NO_INJURY_DAYS = 999
 SPAN_DAYS_PER_MONTH = 30.4
 
 
-def _spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
+def spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts, sums and extremes of the spells of each group. Those of two sets of spells can be merged."""
     latest_key = [F.col("date_from_p"), (-F.col("seq")).alias("neg_seq")]
     aggs: list[Column] = [
         F.count(F.lit(1)).alias("total_injuries"),
@@ -54,6 +55,17 @@ def _spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
     return clean.groupBy(*keys).agg(*aggs)
 
 
+def merge_aggregates(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The aggregates of several sets of spells together, from rows of ``spell_aggregates`` for each set."""
+
+    def merged(column: str) -> Column:
+        if column == "first_from":
+            return F.min(column)
+        return F.max(column) if column in ("last_from", "cur", "prev") or column.startswith("part_r") else F.sum(column)
+
+    return parts.groupBy(*keys).agg(*[merged(c).alias(c) for c in parts.columns if c not in keys])
+
+
 def _recurrence_columns() -> dict[str, Column]:
     """Body parts ranked by count, then by their latest spell, as one SQL expression per column.
 
@@ -81,8 +93,12 @@ def spell_figures(clean: DataFrame, as_of: dt.date | Column, keys: list[str] | N
     ``as_of`` is the reporting day, a date or a column of the grouping keys.
     """
     keys = keys or ["player_name"]
+    return figures_from_aggregates(spell_aggregates(clean, keys), as_of, keys)
+
+
+def figures_from_aggregates(agg: DataFrame, as_of: dt.date | Column, keys: list[str]) -> DataFrame:
+    """The figures of ``spell_figures`` from aggregates of the same reporting day."""
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
-    agg = _spell_aggregates(clean, keys)
     span = F.datediff(F.col("last_from"), F.col("first_from"))
     n = F.col("total_injuries")
     rate = n.cast("double") / (
@@ -170,7 +186,7 @@ def player_features_from(
     """
     cols = list(PLAYER_FEATURE_COLUMNS) + (["score_raw"] if with_raw_score else [])
     figures = spell_figures(clean, settings.as_of)
-    return _scored(_typed_profiles(profiles), figures, ["player_name"], settings).select(*cols)
+    return scored_players(typed_first_profiles(profiles), figures, ["player_name"], settings).select(*cols)
 
 
 def player_features_by_day(
@@ -186,21 +202,33 @@ def player_features_by_day(
     so a player without a profile first appears on the day their first spell is known. The rows sent over
     the network are one per player, day and input partition, however many spells a player has.
     """
+    first = typed_first_profiles(profiles).withColumn("snapshot_date", F.explode(_day_array(days)))
+    return features_of_daily_profiles(first, typed, days, settings, known_only)
+
+
+def _day_array(days: list[dt.date]) -> Column:
+    return F.array(*[F.lit(d) for d in days]).cast("array<date>")
+
+
+def features_of_daily_profiles(
+    profiles: DataFrame, typed: DataFrame, days: list[dt.date], settings: Settings, known_only: bool
+) -> DataFrame:
+    """``player_features_by_day`` for typed ``profiles`` that may differ from day to day (one row per snapshot_date and player)."""
     keys = ["snapshot_date", "player_name"]
-    all_days = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    all_days = _day_array(days)
     counted = F.filter(all_days, lambda d: d >= F.col("date_from_p")) if known_only else all_days
     started = typed.filter(F.col("date_from_p").isNotNull()).withColumn("snapshot_date", F.explode(counted))
     clean = flag_periods(started, F.col("snapshot_date"), settings.season_start, settings.lookback_days)
-    first = _typed_profiles(profiles).withColumn("snapshot_date", F.explode(all_days))
     figures = spell_figures(clean, F.col("snapshot_date"), keys)
-    return _scored(first, figures, keys, settings).select("snapshot_date", *PLAYER_FEATURE_COLUMNS)
+    return scored_players(profiles, figures, keys, settings).select("snapshot_date", *PLAYER_FEATURE_COLUMNS)
 
 
-def _typed_profiles(profiles: DataFrame) -> DataFrame:
+def typed_first_profiles(profiles: DataFrame) -> DataFrame:
+    """Typed fields of each player's first profile."""
     return first_profile(profiles).select("player_name", *[e.alias(n) for n, e in typed_profile_columns().items()])
 
 
-def _scored(first: DataFrame, figures: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+def scored_players(first: DataFrame, figures: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
     """Join typed profiles and spell figures on ``keys``, fill defaults, and add score and tier."""
     joined = first.join(figures, keys, "full")
     defaults = typed_profile_columns()

@@ -202,7 +202,7 @@ def append_ledger(ledger: DataFrame, predictions: DataFrame, as_of: dt.date) ->
     return ledger.select(*LEDGER_COLUMNS).unionByName(entries)
 
 
-def _window_bounds(label: Column) -> tuple[Column, Column]:
+def window_bounds(label: Column) -> tuple[Column, Column]:
     lo = hi = None
     for name, (a, b) in WINDOW_DAYS.items():
         lo = F.when(label == name, F.lit(a)) if lo is None else lo.when(label == name, F.lit(a))
@@ -217,7 +217,7 @@ def resolve_outcomes(ledger: DataFrame, clean: DataFrame, as_of: dt.date) -> Dat
     each entry visits only the few buckets its window overlaps, so no player's entries are ever
     paired with all of that player's spells.
     """
-    lo, hi = _window_bounds(F.col("predicted_injury_window"))
+    lo, hi = window_bounds(F.col("predicted_injury_window"))
     epoch = F.lit(dt.date(1970, 1, 1))
     due = (
         ledger.filter(is_pending(F.col("outcome")))

@@ -1,4 +1,7 @@
-"""Players whose records are split over several spellings of their name."""
+"""Players whose records are split over several spellings of their name.
+
+Rows without a name belong to no player: they keep their null name and are not counted as a spelling.
+"""
 
 from __future__ import annotations
 
@@ -12,8 +15,11 @@ from pyspark.sql import functions as F
 def name_key(name: Column) -> Column:
     """What spellings of one name share: composed accents, single inner spaces, none around, lower case."""
 
+    def key(spelling: str | None) -> str | None:
+        return None if spelling is None else " ".join(unicodedata.normalize("NFC", spelling).split()).lower()
+
     def keys(names: pd.Series) -> pd.Series:
-        return pd.Series([" ".join(unicodedata.normalize("NFC", n).split()).lower() for n in names], dtype="object")
+        return pd.Series([key(n) for n in names], dtype="object")
 
     return F.pandas_udf(keys, "string")(name)
 
@@ -27,7 +33,7 @@ def kept_names(profiles: DataFrame, raw_injuries: DataFrame) -> DataFrame:
     seen = profiles.select("player_name", F.lit(0).alias("kind"), "seq").unionByName(
         raw_injuries.select("player_name", F.lit(1).alias("kind"), "seq")
     )
-    spellings = seen.groupBy("player_name").agg(F.min(F.struct("kind", "seq")).alias("first_seen"))
+    spellings = seen.filter(F.col("player_name").isNotNull()).groupBy("player_name").agg(F.min(F.struct("kind", "seq")).alias("first_seen"))
     keyed = spellings.withColumn("name_key", name_key(F.col("player_name")))
     players = keyed.groupBy("name_key").agg(
         F.min(F.struct("first_seen", "player_name")).getField("player_name").alias("kept_name"),

@@ -14,17 +14,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidelined.operators import hindsight
+from sidelined.operators.features import features_of_daily_profiles
 from sidelined.operators.model import feature_array
+from sidelined.operators.profiles import first_profile, typed_profile_columns
 from sidelined.plans.common import report, run_folder, write_parquet
 from sidelined.plans.history import build_snapshots, prediction_days, typed_spells
 from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, Settings
 from sidelined.sources import storage
-from sidelined.sources.tables import injury_rows, prediction_log, profile_rows
+from sidelined.sources.pages import extract_profiles
+from sidelined.sources.tables import injury_rows, prediction_log, profile_rows, stored_pages
 
 SOON_DAYS = 28
 FORECAST_FROM = dt.date(2026, 1, 1)
 
 
+def profiles_known_on(pages: DataFrame, profiles: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Each player's typed profile on each of ``days``: snapshot_date, player_name, page_id and the profile fields.
+
+    That is the latest readable profile page fetched by then, else the player's first profile row. All candidates go through one
+    grouped maximum, which combines before the shuffle, so it does not matter how often a player's page was fetched.
+    """
+    fields = list(typed_profile_columns())
+    text = [F.col(f).cast("string").alias(f) for f in fields]
+    all_days = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    readable = pages.filter((F.col("kind") == "profile") & (F.col("status") == 200) & F.col("html").isNotNull())
+    fetched = readable.select("page_id", "fetched_at")
+    from_pages = extract_profiles(readable).select("page_id", "player_name", *text).join(fetched, "page_id").withColumn(
+        "snapshot_date", F.explode(F.filter(all_days, lambda d: d >= F.to_date("fetched_at")))
+    )
+    from_rows = first_profile(profiles).select(
+        F.lit(None).cast("bigint").alias("page_id"), "player_name", *text, F.lit(None).cast("timestamp_ntz").alias("fetched_at")
+    ).withColumn("snapshot_date", F.explode(all_days))
+    latest = (
+        from_pages.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+        .unionByName(from_rows)
+        .groupBy("snapshot_date", "player_name")
+        .agg(F.max(F.struct("fetched_at", "page_id", *fields)).alias("p"))  # nulls, as in profile rows, come first
+    )
+    typed = [e.alias(n) for n, e in typed_profile_columns("p.").items()]
+    return latest.select("snapshot_date", "player_name", F.col("p.page_id").alias("page_id"), *typed)
+
+
+def profiles_as_known(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
+) -> DataFrame:
+    """Every player's score on each prediction day, from the profile page and the spells known on that day.
+
+    The rows are stored as ``profiles_as_known`` in the run's folder, partitioned by day.
+    """
+    run_dir = run_folder(spark, "profiles_as_known", out_dir)
+    days = prediction_days(prediction_log(spark, tables_dir))
+    if not days:
+        raise ValueError("the ledger has no prediction days")
+    known = profiles_known_on(stored_pages(spark, tables_dir), profile_rows(spark, tables_dir), days)
+    known = storage.write_scratch(known, "known-profiles")
+    scored = features_of_daily_profiles(
+        known.drop("page_id"), typed_spells(injury_rows(spark, tables_dir)), days, settings, known_only=True
+    )
+    pages = known.filter(F.col("page_id").isNotNull()).select("snapshot_date", "player_name", "page_id")
+    rows = scored.join(pages, ["snapshot_date", "player_name"], "left").select(
+        "snapshot_date", "player_name", "page_id", "club", "position", "age", "load_pct", "total_injuries",
+        "is_currently_injured", "risk_score", "risk_tier",
+    )
+    stored = write_parquet(rows.hint("rebalance", "snapshot_date"), f"{run_dir}/profiles_as_known", ["snapshot_date"])
+    return stored.select(*rows.columns)
+
+
 def known_snapshots(
     spark: SparkSession, tables_dir: str, days: list[dt.date], settings: Settings
 ) -> tuple[DataFrame, DataFrame]:

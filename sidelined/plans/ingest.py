@@ -82,20 +82,28 @@ def explode_injury_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_manual_rows(spark: SparkSession, subs: DataFrame, run_dir: str) -> None:
-    """Append manual profiles and spells to ``<run_dir>/manual``, numbered after those already there."""
+    """Append manual profiles and spells to ``<run_dir>/manual``, numbered after those already there.
+
+    Each stored row names its submission, and submissions stored before are skipped, so a run that stopped halfway can be repeated.
+    """
     spells = manual.manual_current_injuries(subs).select(
         F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("item_pos"), *RAW_INJURY_COLUMNS
     ).unionByName(
         manual.explode_injury_history(subs).select(F.lit(1).alias("kind"), "item_pos", *RAW_INJURY_COLUMNS)
     )
     new_rows = {
-        "injuries": (with_position(spells, [F.col("seq"), F.col("kind"), F.col("item_pos")], "n"), RAW_INJURY_COLUMNS),
-        "profiles": (with_position(manual.append_manual_players(subs), [F.col("seq")], "n"), RAW_PROFILE_COLUMNS),
+        "injuries": (spells, ["submission", "kind", "item_pos"], RAW_INJURY_COLUMNS),
+        "profiles": (manual.append_manual_players(subs), ["submission"], RAW_PROFILE_COLUMNS),
     }
-    for name, (rows, columns) in new_rows.items():
-        path = f"{run_dir}/manual/{name}"
-        last = spark.read.parquet(path).agg(F.max("seq")).first()[0] if storage.is_complete(spark, path) else None
-        rows.withColumn("seq", F.lit(last or 0) + F.col("n")).select(*columns).write.mode("append").parquet(path)
+    for name, (rows, order, columns) in new_rows.items():
+        path, last = f"{run_dir}/manual/{name}", 0
+        rows = rows.withColumn("submission", F.col("seq"))
+        if storage.is_complete(spark, path):
+            stored = spark.read.parquet(path)
+            last = stored.agg(F.max("seq")).first()[0] or 0
+            rows = rows.join(stored.select("submission").distinct(), "submission", "left_anti")
+        numbered = with_position(rows, [F.col(c) for c in order], "n").withColumn("seq", F.lit(last) + F.col("n"))
+        numbered.select(*columns, "submission").write.mode("append").parquet(path)
 
 
 def with_manual_rows(ingested: DataFrame, name: str, run_dir: str) -> DataFrame:
@@ -104,7 +112,8 @@ def with_manual_rows(ingested: DataFrame, name: str, run_dir: str) -> DataFrame:
     if not storage.is_complete(spark, path):
         return ingested
     last = ingested.agg(F.max("seq")).first()[0] or 0
-    return ingested.unionByName(spark.read.parquet(path).withColumn("seq", F.col("seq") + F.lit(last)))
+    manual_rows = spark.read.parquet(path).withColumn("seq", F.col("seq") + F.lit(last))
+    return ingested.unionByName(manual_rows.select(*ingested.columns))
 
 
 def add_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -135,10 +144,10 @@ def add_manual_players(spark: SparkSession, tables_dir: str, out_dir: str | None
     return write_parquet(summary, f"{run_dir}/manual_summary")
 
 
-def _numbered(live: DataFrame, order: list[str], fallback: DataFrame, columns: list[str]) -> DataFrame:
-    """Live rows numbered in ``order``, then fallback rows in their own order."""
+def _numbered(live: DataFrame, order: list[str], others: DataFrame, columns: list[str]) -> DataFrame:
+    """Live rows numbered in ``order``, then the other rows in their own order."""
     live = with_position(live, [F.col(c) for c in order], "n").withColumn("seq", F.col("n"))
-    shifted = fallback.withColumn("seq", F.col("seq") + F.lit(live.count()))
+    shifted = others.withColumn("seq", F.col("seq") + F.lit(live.count()))
     return live.select(*columns).unionByName(shifted.select(*columns))
 
 
@@ -156,8 +165,8 @@ def _latest_pages(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest stage: live rows from the latest stored pages of roster-resolved players, merged with
-    fallback rows; writes the raw injury and profile tables (with a stored ingest order in
+    """Ingest stage: live rows from the latest stored pages of roster-resolved players, merged with all
+    hand-entered rows and the fallback rows of players without live ones; writes the raw injury and profile tables (with a stored ingest order in
     ``seq``) and reports coverage."""
     run_dir = run_folder(spark, "ingest_from_pages", out_dir)
     pages = stored_pages(spark, tables_dir)
@@ -182,15 +191,17 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     # One lookup row per name, so that fallback rows of a busy player are shuffled for one join only.
     roster_ids = roster.select("player_name", F.col("tm_id").alias("roster_id"))
 
-    def fallback_rows(rows: DataFrame, covered: DataFrame) -> DataFrame:
+    def other_rows(rows: DataFrame, covered: DataFrame) -> DataFrame:
+        """Hand-entered rows as they are, and fallback rows of names not ``covered``, with their roster ids."""
         lookup = roster_ids.join(covered.withColumn("covered", F.lit(True)), "player_name", "full")
         found = rows.filter(F.col("source") == ops.FALLBACK).join(lookup, "player_name", "left")
-        return found.filter(F.col("covered").isNull()).withColumn(
+        fallback = found.filter(F.col("covered").isNull()).withColumn(
             "tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint"))
         )
+        return fallback.select(*rows.columns).unionByName(rows.filter(F.col("source") == ops.MANUAL))
 
-    fallback = fallback_rows(injury_rows(spark, tables_dir), live_names)
-    merged = _numbered(live, ["page_id", "row_pos"], fallback, RAW_INJURY_COLUMNS)
+    others = other_rows(injury_rows(spark, tables_dir), live_names)
+    merged = _numbered(live, ["page_id", "row_pos"], others, RAW_INJURY_COLUMNS)
     merged = write_parquet(merged, f"{run_dir}/raw_injuries")
 
     prof_pages = _latest_pages(pages, "profile").drop("player_name").join(names, "tm_id")
@@ -201,8 +212,8 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.col("minutes_last30").cast("string").alias("minutes_last30"), "source",
     )
     live_prof = write_parquet(live_prof, f"{run_dir}/_live_profiles")
-    fallback = fallback_rows(profile_rows(spark, tables_dir), live_prof.select("player_name").distinct())
-    merged_prof = _numbered(live_prof, ["page_id"], fallback, RAW_PROFILE_COLUMNS)
+    others = other_rows(profile_rows(spark, tables_dir), live_prof.select("player_name").distinct())
+    merged_prof = _numbered(live_prof, ["page_id"], others, RAW_PROFILE_COLUMNS)
     merged_prof = write_parquet(merged_prof, f"{run_dir}/raw_profiles")
     cov = ops.ingest_coverage(merged, merged_prof).first()
     report(spark, run_dir, "ingest_coverage", cov.asDict())

@@ -100,3 +100,11 @@ def test_spellings_of_one_player_are_joined(spark):
     }
     kept = with_kept_names(spells, names)
     assert sorted(map(tuple, kept.collect())) == [(" KIM", 4), (" KIM", 9), ("zoé ar", 1), ("zoé ar", 1)]
+
+
+def test_rows_without_a_name_belong_to_no_player(spark):
+    profiles = spark.createDataFrame([(1, None), (2, "Ada Made-Up"), (3, "ada  made-up")], "seq long, player_name string")
+    injuries = spark.createDataFrame([(1, None), (2, "ADA MADE-UP")], "seq long, player_name string")
+    names = kept_names(profiles, injuries)
+    assert {tuple(r) for r in names.collect()} == {(n, "Ada Made-Up", 3) for n in ("Ada Made-Up", "ada  made-up", "ADA MADE-UP")}
+    assert {r.player_name for r in with_kept_names(injuries, names).collect()} == {None, "Ada Made-Up"}

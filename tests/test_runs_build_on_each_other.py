@@ -9,16 +9,21 @@ from sidelined.operators import features as feat
 from sidelined.plans import features, ingest, ledger, reports, stages
 from sidelined.settings import DEFAULT_SETTINGS
 from sidelined.sources import csv_io
-from sidelined.sources.tables import player_submissions, profile_rows
+from sidelined.sources.tables import injury_rows, player_submissions, profile_rows
+from tests.helpers import rows_of
 
 
 def test_manual_entries_survive_an_ingest_and_a_second_run(spark, small, scratch):
     ingest.add_manual_players(spark, small, out_dir=scratch)
-    once = spark.read.parquet(f"{scratch}/manual/profiles").count()
+    once = {t: rows_of(spark.read.parquet(f"{scratch}/manual/{t}")) for t in ("profiles", "injuries")}
     ingest.ingest_from_pages(spark, small, out_dir=scratch)
     ingest.add_manual_players(spark, small, out_dir=scratch)
+    assert {t: rows_of(spark.read.parquet(f"{scratch}/manual/{t}")) for t in once} == once
+
+    later = player_submissions(spark, small).limit(3).withColumn("seq", F.col("seq") + 1_000_000)
+    ingest.store_manual_rows(spark, later.withColumn("player_name", F.lit("New Player")), scratch)
     manual = spark.read.parquet(f"{scratch}/manual/profiles")
-    assert manual.count() == 2 * once == manual.select("seq").distinct().count()
+    assert manual.count() == len(once["profiles"]) + 3 == manual.select("seq").distinct().count()
 
     both = feat.first_profile(ingest.with_manual_rows(profile_rows(spark, small), "profiles", scratch))
     known = feat.first_profile(profile_rows(spark, small))
@@ -33,7 +38,8 @@ def test_ingest_numbers_rows_once_and_drops_fallback_rows_of_live_players(spark,
     ingest.ingest_from_pages(spark, small, out_dir=scratch)
     for table in ("raw_injuries", "raw_profiles"):
         rows = spark.read.parquet(f"{scratch}/{table}")
-        sources = rows.groupBy("player_name").agg(F.count_distinct("source").alias("n"))
+        fetched = rows.filter("source != 'manual'")  # hand-entered rows stay beside any others
+        sources = fetched.groupBy("player_name").agg(F.count_distinct("source").alias("n"))
         assert sources.filter("n > 1").count() == 0
         live = rows.filter("source = 'live'")
         assert live.count() == live.select("seq").distinct().count() > 0
@@ -79,3 +85,14 @@ def test_age_weight_scales_the_age_points(spark, small):
     bands = {33: 10, 30: 7, 28: 4, 25: 2}
     for r in rows:
         assert abs(r["b"] - r["a"] - next((p for low, p in bands.items() if r["age"] >= low), 1)) < 1e-9
+
+
+def test_ingest_keeps_all_hand_entered_rows(spark, small, scratch):
+    merged = ingest.ingest_from_pages(spark, small, out_dir=scratch)
+    profiles = spark.read.parquet(f"{scratch}/raw_profiles")
+    for rows, raw in ((merged, injury_rows(spark, small)), (profiles, profile_rows(spark, small))):
+        columns = [c for c in raw.columns if c != "seq"]
+        by_hand = rows_of(raw.filter("source = 'manual'").select(*columns))
+        assert by_hand and rows_of(rows.filter("source = 'manual'").select(*columns)) == by_hand
+        live = rows.filter("source = 'live'").select("player_name")
+        assert rows.filter("source = 'fallback'").join(live, "player_name", "left_semi").count() == 0
