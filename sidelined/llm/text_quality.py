@@ -1,8 +1,9 @@
 """Quality rules for documents: plain counts, then the share of content lines by a line model.
 
-Lines are labelled content or boilerplate by a conditional random field (see ``line_model``). It learns from documents of known quality:
-the lines of good ones count as content, those of bad ones as boilerplate. A document stays if it passes the base
-rules and at least half of its words stand in content lines.
+Lines are labelled content or boilerplate by a conditional random field (see ``line_model``). It learns from documents of known quality.
+The lines of good ones count as content. Bad ones hold lines of both kinds: a line counts as boilerplate if lines like it are commoner
+in bad documents than in good ones. A document stays if it passes the base rules and at least half of its words stand
+in content lines.
 
 Defined results: null text has no words and fails; without labelled documents of both kinds every line is content; each row is judged
 by itself, so repeated rows, null ids and other columns change nothing.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sidelined.llm.corpus import read_corpus
 from sidelined.llm.line_model import (
-    BOILERPLATE, FEATURES, LineModel, counts_between, fit, read_lines, repeated_window_words, untrained,
+    BOILERPLATE, CONTENT, FEATURES, LineModel, counts_between, fit, read_lines, repeated_window_words, untrained,
 )
 from sidelined.llm.words import SPACE, small_slices, split_words
 
@@ -52,6 +53,17 @@ def _line_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def boilerplate_lines(features: np.ndarray, bad: np.ndarray) -> np.ndarray:
+    """Labels for the lines of good and ``bad`` documents.
+
+    Each line is first judged alone by how surely it comes from a bad document. It is boilerplate if that is surer than for a line
+    drawn at random, so plain text inside bad documents counts as content.
+    """
+    alone = fit(features, np.arange(len(bad)), np.where(bad, BOILERPLATE, CONTENT))
+    odds = features @ (alone.weights[:, BOILERPLATE] - alone.weights[:, CONTENT])
+    return np.where(bad & (odds > np.log(bad.sum() / (~bad).sum())), BOILERPLATE, CONTENT)
+
+
 def fit_line_model(
     docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS, lines: int = TRAINING_LINES
 ) -> LineModel:
@@ -78,7 +90,8 @@ def fit_line_model(
         return untrained()
     features = runs["features"].combine_chunks()
     run = np.repeat(np.arange(len(bad)), features.value_lengths().to_numpy() // FEATURES)
-    return fit(features.flatten().to_numpy().reshape(-1, FEATURES), run, np.where(bad[run], BOILERPLATE, 0))
+    features = features.flatten().to_numpy().reshape(-1, FEATURES)
+    return fit(features, run, boilerplate_lines(features, bad[run]))
 
 
 def judge(texts: pa.Array, model: LineModel) -> dict[str, np.ndarray]:

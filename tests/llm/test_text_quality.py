@@ -57,6 +57,24 @@ def test_accuracy_on_documents_not_trained_on(spark, data_root):
     assert np.mean([kept == (quality == 1) for kept, quality in seen]) > 0.95
 
 
+def test_share_of_content_lines_decides(spark):
+    def text(seed, content):  # made-up lines of prose and of menus, in stretches of ten
+        lines = []
+        for i in range(100):
+            prose = " ".join(words(f"{seed} {i}", 12))
+            lines.append(prose if i // 10 < content // 10 else " | ".join(["#", *words(f"{seed} menu {i}", 10), "$"]))
+        return "\n".join(lines)
+
+    rows = [(i, text(i, 100)) for i in range(60)] + [(100 + i, text(i, 20 + i)) for i in range(20)]
+    labels = spark.createDataFrame([(i, int(i < 100)) for i, _ in rows], "doc_id long, quality int")
+    model = fit_line_model(corpus(spark, rows), labels)
+    rated = rate_documents(corpus(spark, [(n, text("new", n)) for n in (0, 30, 70, 100)]), model).collect()
+    assert {r.doc_id: r.kept for r in rated} == {0: False, 30: False, 70: True, 100: True}
+    for r in rated:
+        in_prose = 12 * r.doc_id / r.n_words
+        assert abs(r.content_share - in_prose) < 0.05
+
+
 @pytest.mark.parametrize("lines", [300_000, 900])
 def test_learns_from_lines_far_down_in_long_texts(spark, lines):
     def body(seed):
