@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -33,14 +33,17 @@ from sidelined.sources.storage import scratch_path, write_scratch
 
 BYTE_BPE = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
-REMEMBERED_UNITS = 300_000
+REMEMBERED_UNITS = 200_000
 UNITS_AT_ONCE = 1000
 #: Pairs of ids are packed into this many bits, which leaves room for the number of a text in its batch.
 PAIR_BITS = 40
 
 WHITE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: A unit ends before a space, tab or line feed that follows anything but white space.
-UNIT = re.compile(rf"[{WHITE}]*[^{WHITE}]+(?:(?![ \t\n])[{WHITE}]+[^{WHITE}]*)*|[{WHITE}]+")
+UNIT = rf"[{WHITE}]*[^{WHITE}]+(?:(?![ \t\n])[{WHITE}]+[^{WHITE}]*)*|[{WHITE}]+"
+#: It may also end before a punctuation mark at the end of a word, if no token holds a letter and such a mark.
+BEFORE_MARK = rf"[{WHITE}]*[^{WHITE}]*[0-9A-Za-z](?=[.,;:!?](?:[ \t\n]|\Z))"
+LETTER_AND_MARK = re.compile(rb"[0-9A-Za-z][.,;:!?]")
 SPACE_MARK = "▁"
 LEAD = " a"
 NO_TOKENS = ("", 0, 0, 0, b"")
@@ -96,6 +99,8 @@ class Aligner:
         self._a_lengths, self._b_lengths = (np.array([len(x) for x in t]) for t in (self._a_bytes, self._b_bytes))
         if len(self._a_bytes) * len(self._b_bytes) > 1 << PAIR_BITS:
             raise ValueError("the vocabularies are too large to pack a pair of ids")
+        mixed = any(map(LETTER_AND_MARK.search, self._a_bytes + self._b_bytes))
+        self.split = re.compile(UNIT if mixed else f"{BEFORE_MARK}|{UNIT}").findall
         self._memory = Remembered(self._align, REMEMBERED_UNITS)
 
     def of(self, units: list[str]) -> list[tuple]:
@@ -103,7 +108,7 @@ class Aligner:
 
     def _align(self, units: list[str]) -> list[tuple]:
         found = {}
-        joinable = [u for u in units if SPACE_MARK not in u and not u[-1].isspace()]
+        joinable = [u for u in units if u[0] in " \t\n" and SPACE_MARK not in u and not u[-1].isspace()]
         for at in range(0, len(joinable), UNITS_AT_ONCE):
             run = joinable[at : at + UNITS_AT_ONCE]
             found.update(zip(run, self._align_run(run) or []))
@@ -159,7 +164,7 @@ def _aligner(byte_bpe: str, pieces: str) -> Aligner:
     return memory["aligner"]
 
 
-def _sums(values: list[int], bounds: np.ndarray) -> np.ndarray:
+def _sums(values: Sequence[int], bounds: np.ndarray) -> np.ndarray:
     return np.diff(np.r_[0, np.cumsum(np.array(values, dtype=np.int64))][bounds])
 
 
@@ -176,22 +181,23 @@ def align_tokens(docs: DataFrame, byte_bpe: str, pieces: str) -> DataFrame:
             units, bounds = [], [0]
             for text in batch["text"].to_pylist():
                 if text:
-                    units += UNIT.findall(" " + text)
+                    units += aligner.split(" " + text)
                 bounds.append(len(units))
-            found, at = aligner.of(units), np.array(bounds)
-            lost = _sums([not f[1] for f in found], at) > 0
-            links = np.frombuffer(b"".join([f[4] for f in found]), dtype=np.int64)
-            n_links = _sums([len(f[4]) // 8 for f in found], at)
+            found = aligner.of(units)
+            texts, n_a, n_b, n_groups, links = zip(*found) if found else [()] * 5
+            sums = [_sums(x, np.array(bounds)) for x in (n_a, n_b, n_groups, [not n for n in n_a])]
+            lost = sums.pop() > 0
+            n_links = sums[0] + sums[1] - sums[2]  # every token end starts a new link, or two at once
             row = np.repeat(np.arange(len(n_links)), n_links)
+            links = np.frombuffer(b"".join(links), dtype=np.int64)
             keys, times = np.unique((row << PAIR_BITS | links)[~lost[row]], return_counts=True)
             starts = pa.array(np.searchsorted(keys >> PAIR_BITS, np.arange(len(n_links) + 1)).astype(np.int32))
-            counts = [np.where(lost, 0, _sums([f[k] for f in found], at)) for k in (1, 2, 3)]
-            groups = ["" if x else ";".join([f[0] for f in found[i:j]]) for x, i, j in zip(lost, bounds, bounds[1:])]
+            counts = [np.where(lost, 0, x) for x in (*sums, n_links)]
+            groups = ["" if x else ";".join(texts[i:j]) for x, i, j in zip(lost, bounds, bounds[1:])]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch["doc_id"],
                     *map(pa.array, counts),
-                    pa.array(np.where(lost, 0, n_links)),
                     pa.array(groups, pa.string()),
                     pa.ListArray.from_arrays(starts, pa.array(keys & ((1 << PAIR_BITS) - 1))),
                     pa.ListArray.from_arrays(starts, pa.array(times.astype(np.int32))),
