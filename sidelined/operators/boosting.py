@@ -156,7 +156,7 @@ def _sums(
         yield total
 
 
-def _best_splits(sums: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def _best_splits(sums: np.ndarray, min_rows: int, min_split: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Best input, bin and gain per tree and node, and the (residual, curvature) sums of both sides.
 
     ``sums`` has shape (trees, 3, nodes, inputs, bins). The gain is the fall in squared error.
@@ -166,7 +166,8 @@ def _best_splits(sums: np.ndarray, min_rows: int) -> tuple[np.ndarray, np.ndarra
     right = whole - left
     with np.errstate(divide="ignore", invalid="ignore"):
         gain = left[:, 0] ** 2 / left[:, 2] + right[:, 0] ** 2 / right[:, 2] - whole[:, 0] ** 2 / whole[:, 2]
-    gain = np.where((left[:, 2] >= min_rows) & (right[:, 2] >= min_rows), gain, 0.0)
+    allowed = (left[:, 2] >= min_rows) & (right[:, 2] >= min_rows) & (whole[:, 2] >= min_split)
+    gain = np.where(allowed, gain, 0.0)
     trees, nodes, inputs, bins = gain.shape
     best = gain.reshape(trees, nodes, -1).argmax(axis=-1)
     feature, cut = best // bins, best % bins
@@ -187,13 +188,13 @@ def _cuts(rows: DataFrame, inputs: int) -> list[np.ndarray]:
 
 def grow(
     rows: DataFrame, classes: int, left_out: list[int], *, stages: int, depth: int, rate: float, min_rows: int,
-    share: float, seed: int,
+    share: float, seed: int, min_split: int = 2,
 ) -> list[Ensemble]:
     """One ensemble per entry of ``left_out``, each trained without the rows of that fold.
 
     ``rows`` has ``features`` (array of numbers), ``label`` (class index), ``fold`` and ``key`` (a stable
-    64-bit number). A fold that no row has, such as -1, leaves nothing out. Without rows every class is
-    equally likely.
+    64-bit number). A fold that no row has, such as -1, leaves nothing out. Leaves hold at least ``min_rows`` rows, and a node of
+    fewer than ``min_split`` is not split. Without rows every class is equally likely.
     """
     spark = rows.sparkSession
     storage.checkpoint_dir(spark)
@@ -231,7 +232,7 @@ def grow(
                 spent = None
             at = slice(2**level - 1, 2 ** (level + 1) - 1)
             features[:, at], bins[:, at], gains[:, at], sides = _best_splits(
-                summed.reshape(trees, 3, 2**level, inputs, BINS), min_rows
+                summed.reshape(trees, 3, 2**level, inputs, BINS), min_rows, min_split
             )
         residual, curvature = (sides[..., i].reshape(trees, -1) for i in (0, 1))
         step = np.divide(residual, curvature, out=np.zeros_like(residual), where=curvature > 1e-9)

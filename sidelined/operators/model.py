@@ -159,6 +159,7 @@ def _boosted(train: DataFrame, left_out: list[int], settings: ModelSettings) ->
     return boosting.grow(
         rows, len(TIERS), left_out, stages=settings.n_estimators, depth=settings.max_depth,
         rate=settings.learning_rate, min_rows=settings.min_samples_leaf, share=settings.subsample, seed=settings.seed,
+        min_split=settings.min_samples_split,
     )
 
 

@@ -165,11 +165,44 @@ def _latest_pages(pages: DataFrame, kind: str) -> DataFrame:
 
 
 def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest stage: live rows from the latest stored pages of roster-resolved players, merged with all
-    hand-entered rows and the fallback rows of players without live ones; writes the raw injury and profile tables (with a stored ingest order in
-    ``seq``) and reports coverage."""
+    """Ingest stage for all players with stored pages; see ``ingest_players``."""
     run_dir = run_folder(spark, "ingest_from_pages", out_dir)
-    pages = stored_pages(spark, tables_dir)
+    merged = ingest_players(spark, tables_dir, stored_pages(spark, tables_dir), run_dir, ["page_id", "row_pos"])
+    return merged.select(*[c for c in RAW_INJURY_COLUMNS if c != "seq"])
+
+
+def ingest_without_pages(spark: SparkSession, tables_dir: str, run_dir: str) -> DataFrame:
+    """Write the raw tables from fallback rows, with their roster ids, and hand-entered rows alone; returns the injuries."""
+    roster = roster_entries(spark, tables_dir)
+    written = []
+    for rows, name in ((injury_rows(spark, tables_dir), "raw_injuries"), (profile_rows(spark, tables_dir), "raw_profiles")):
+        others = _other_rows(rows, roster, roster.select("player_name").limit(0)).select(*rows.columns)
+        written.append(write_parquet(others, f"{run_dir}/{name}"))
+    report(spark, run_dir, "ingest_coverage", ops.ingest_coverage(*written).first().asDict())
+    return written[0]
+
+
+def _other_rows(rows: DataFrame, roster: DataFrame, covered: DataFrame) -> DataFrame:
+    """Hand-entered rows as they are, and fallback rows of names not ``covered``, with their roster ids."""
+    # One lookup row per name, so that fallback rows of a busy player are shuffled for one join only.
+    roster_ids = roster.select("player_name", F.col("tm_id").alias("roster_id"))
+    lookup = roster_ids.join(covered.withColumn("covered", F.lit(True)), "player_name", "full")
+    found = rows.filter(F.col("source") == ops.FALLBACK).join(lookup, "player_name", "left")
+    fallback = found.filter(F.col("covered").isNull()).withColumn(
+        "tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint"))
+    )
+    return fallback.select(*rows.columns).unionByName(rows.filter(F.col("source") == ops.MANUAL))
+
+
+def ingest_players(
+    spark: SparkSession, tables_dir: str, pages: DataFrame, run_dir: str, live_order: list[str]
+) -> DataFrame:
+    """Live rows from the latest of ``pages`` of each player, merged with all hand-entered rows and the fallback rows
+    of players without live ones.
+
+    Writes the raw injury and profile tables, with a stored ingest order in ``seq`` (live rows first, in ``live_order``), reports
+    coverage and returns the injuries.
+    """
     roster = roster_entries(spark, tables_dir)
     names = ops.select_roster(pages.select("tm_id"), roster)
 
@@ -188,20 +221,8 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
     )
     live_names = live.select("player_name").distinct()
 
-    # One lookup row per name, so that fallback rows of a busy player are shuffled for one join only.
-    roster_ids = roster.select("player_name", F.col("tm_id").alias("roster_id"))
-
-    def other_rows(rows: DataFrame, covered: DataFrame) -> DataFrame:
-        """Hand-entered rows as they are, and fallback rows of names not ``covered``, with their roster ids."""
-        lookup = roster_ids.join(covered.withColumn("covered", F.lit(True)), "player_name", "full")
-        found = rows.filter(F.col("source") == ops.FALLBACK).join(lookup, "player_name", "left")
-        fallback = found.filter(F.col("covered").isNull()).withColumn(
-            "tm_id", F.coalesce(F.col("roster_id"), F.lit(0).cast("bigint"))
-        )
-        return fallback.select(*rows.columns).unionByName(rows.filter(F.col("source") == ops.MANUAL))
-
-    others = other_rows(injury_rows(spark, tables_dir), live_names)
-    merged = _numbered(live, ["page_id", "row_pos"], others, RAW_INJURY_COLUMNS)
+    others = _other_rows(injury_rows(spark, tables_dir), roster, live_names)
+    merged = _numbered(live, live_order, others, RAW_INJURY_COLUMNS)
     merged = write_parquet(merged, f"{run_dir}/raw_injuries")
 
     prof_pages = _latest_pages(pages, "profile").drop("player_name").join(names, "tm_id")
@@ -212,12 +233,12 @@ def ingest_from_pages(spark: SparkSession, tables_dir: str, out_dir: str | None
         F.col("minutes_last30").cast("string").alias("minutes_last30"), "source",
     )
     live_prof = write_parquet(live_prof, f"{run_dir}/_live_profiles")
-    others = other_rows(profile_rows(spark, tables_dir), live_prof.select("player_name").distinct())
+    others = _other_rows(profile_rows(spark, tables_dir), roster, live_prof.select("player_name").distinct())
     merged_prof = _numbered(live_prof, ["page_id"], others, RAW_PROFILE_COLUMNS)
     merged_prof = write_parquet(merged_prof, f"{run_dir}/raw_profiles")
     cov = ops.ingest_coverage(merged, merged_prof).first()
     report(spark, run_dir, "ingest_coverage", cov.asDict())
-    return merged.select(*[c for c in RAW_INJURY_COLUMNS if c != "seq"])
+    return merged
 
 
 # ---------------------------------------------------------------------------------------------

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,25 @@ from sidelined.plans.ingest import (
     EXPLODE_INJURY_HISTORY_SQL,
     MANUAL_CURRENT_INJURIES_SQL,
     ingest_from_pages,
+    ingest_players,
+    ingest_without_pages,
     store_manual_rows,
     with_manual_rows,
 )
 from sidelined.plans.model import ledger_stage, prediction_stage
-from sidelined.plans.reports import publish
+from sidelined.plans.reports import publish, shared_model_dir
 from sidelined.settings import DEFAULT_SETTINGS, Settings
 from sidelined.sources import ledger_store, storage
-from sidelined.sources.tables import injury_rows, ledger_verdicts, player_submissions, profile_rows, table_path
+from sidelined.sources.tables import (
+    injury_rows,
+    ledger_verdicts,
+    player_submissions,
+    prediction_log,
+    profile_rows,
+    roster_entries,
+    stored_pages,
+    table_path,
+)
 
 
 def cleaning_stage(spark: SparkSession, raw_injuries: DataFrame, run_dir: str, settings: Settings) -> DataFrame:
@@ -181,17 +193,28 @@ def full_refresh(
     settings: Settings = DEFAULT_SETTINGS,
     out_dir: str | None = None,
     ledger_dir: str | None = None,
+    offline: bool = False,
+    model_dir: str | None = None,
+    retrain: bool = True,
+    json_reports: bool = False,
 ) -> DataFrame:
-    """Every stage from stored pages to reports with one reporting day; resumable in ``out_dir``."""
+    """Every stage from stored pages to reports with one reporting day; resumable in ``out_dir``.
+
+    ``offline`` leaves out stored pages and live rows. Without ``retrain`` the model saved in ``model_dir`` is used, and one is
+    trained only if there is none. ``json_reports`` writes the injured and watch reports as JSON too.
+    """
     run_dir = run_folder(spark, "full_refresh", out_dir)
+    options = (offline, model_dir, retrain, json_reports)
     inputs = [storage.fingerprint(spark, table_path(tables_dir, t)) for t in REFRESH_INPUTS]
     inputs += [storage.fingerprint(spark, f"{run_dir}/manual/{t}") for t in ("injuries", "profiles")]
-    made_from = hashlib.sha256(f"{inputs}|{settings}|{ledger_dir}".encode()).hexdigest()
+    made_from = hashlib.sha256(f"{inputs}|{settings}|{ledger_dir}|{options}".encode()).hexdigest()
 
     def stored(path: str) -> DataFrame:
         return spark.read.parquet(f"{run_dir}/{path}")
 
     def ingest() -> int:
+        if offline:
+            return ingest_without_pages(spark, tables_dir, f"{run_dir}/ingest").count()
         return ingest_from_pages(spark, tables_dir, out_dir=f"{run_dir}/ingest").count()
 
     def clean() -> int:
@@ -204,7 +227,10 @@ def full_refresh(
         return scoring_stage(spark, profiles, spells, f"{run_dir}/features", settings).count()
 
     def predict() -> int:
-        return prediction_stage(spark, stored("features/player_features"), f"{run_dir}/model", settings).count()
+        players = stored("features/player_features")
+        return prediction_stage(
+            spark, players, f"{run_dir}/model", settings, validate=retrain, model_dir=model_dir, force_retrain=retrain
+        ).count()
 
     def ledger() -> int:
         old = ledger_store.current_ledger(spark, tables_dir, ledger_dir)
@@ -213,7 +239,9 @@ def full_refresh(
     def reports() -> int:
         entries = ledger_store.read_version(spark, ledger_dir or f"{run_dir}/model/ledger")
         labelled = scoring.with_labels(stored("features/player_features"), settings)
-        written = publish(spark, labelled, stored("model/predictions"), entries, f"{run_dir}/reports", settings.as_of)
+        written = publish(
+            spark, labelled, stored("model/predictions"), entries, f"{run_dir}/reports", settings.as_of, json_reports
+        )
         rows = {r["output"]: r["rows"] for r in written.collect()}
         return rows["injured"] + rows["watch"]
 
@@ -228,3 +256,57 @@ def full_refresh(
         markers[stage] = {"rows": work[stage](), "made_from": made_from}
         storage.write_marker(spark, f"{run_dir}/_stages/{stage}", json.dumps(markers[stage]))
     return spark.createDataFrame([(s, int(markers[s]["rows"])) for s in STAGES], "stage string, rows bigint")
+
+
+ADVICE_COLUMNS = (
+    "club", "total_injuries", "current_injury", "risk_score", "risk_tier", "predicted_injury_window", "recommendation",
+)
+
+
+def offline_refresh(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
+    ledger_dir: str | None = None,
+    model_dir: str | None = None,
+    retrain: bool = False,
+    json_reports: bool = False,
+) -> DataFrame:
+    """Every stage without live data; returns who is injured, who is at risk and what to do.
+
+    The model is the saved one of these tables unless ``model_dir`` names another or ``retrain`` asks for a new one.
+    """
+    run_dir = run_folder(spark, "offline_refresh", out_dir)
+    model_dir = model_dir or shared_model_dir(spark, tables_dir, settings)
+    full_refresh(spark, tables_dir, settings, run_dir, ledger_dir, True, model_dir, retrain, json_reports)
+    features = spark.read.parquet(f"{run_dir}/features/player_features")
+    return scoring.with_labels(features, settings).select("player_name", *ADVICE_COLUMNS)
+
+
+def refresh_chosen_players(
+    spark: SparkSession,
+    tables_dir: str,
+    ids: Iterable[int] | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Take live data for the players with these site ``ids`` only, and score all players anew.
+
+    By default these are the roster players with a pending prediction, whose outcome is still open.
+    """
+    run_dir = run_folder(spark, "refresh_chosen_players", out_dir)
+    if ids is None:
+        pending = ledger_ops.pending_predictions(prediction_log(spark, tables_dir)).select("player_name")
+        chosen = roster_entries(spark, tables_dir).join(pending, "player_name", "left_semi").select("tm_id").distinct()
+    else:
+        chosen = spark.createDataFrame([(int(i),) for i in set(ids)], "tm_id bigint")
+    pages = stored_pages(spark, tables_dir).join(chosen, "tm_id", "left_semi")
+    raw = ingest_players(spark, tables_dir, pages, f"{run_dir}/ingest", ["tm_id", "row_pos"])
+    clean = cleaning_stage(spark, raw, f"{run_dir}/features", settings)
+    profiles = spark.read.parquet(f"{run_dir}/ingest/raw_profiles")
+    features = scoring_stage(spark, profiles, clean, f"{run_dir}/features", settings)
+    live = raw.filter(F.col("source") == "live").select("player_name", F.lit(True).alias("live")).distinct()
+    return scoring.with_labels(features, settings).join(live, "player_name", "left").select(
+        "player_name", F.coalesce("live", F.lit(False)).alias("live"), *ADVICE_COLUMNS
+    )

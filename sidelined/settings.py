@@ -125,6 +125,7 @@ class ModelSettings:
     learning_rate: float = 0.08
     max_depth: int = 4
     min_samples_leaf: int = 2
+    min_samples_split: int = 4
     subsample: float = 0.85
     seed: int = 42
     cv_folds: int = 5
