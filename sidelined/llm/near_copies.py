@@ -8,8 +8,10 @@ Pairs are compared within buckets only. Of six blocks of bits, two at least are
 bits, so each fingerprint goes into one bucket for every two blocks. A bucket that is too full, as with thousands of near copies,
 is dealt into parts, and every two parts are compared as a bucket of their own; no pair is lost.
 
-Defined results: null and empty texts have fingerprint zero and link like any other; rows without a ``doc_id`` get the component of their
-fingerprint, or none if no row with an id shares it; repeated rows are rows of their own; other columns are ignored.
+Rows of a bucket are sorted by their distance to the first pivot, so each is compared only with those whose distance is close enough.
+
+Defined results: null and empty texts have fingerprint zero and link like any other; a component without any ``doc_id`` has no name; rows
+that share a ``doc_id`` are linked only if their texts are; repeated rows are rows of their own; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -47,7 +49,7 @@ def _shingle_digests(text: bytes, size: int) -> list[bytes]:
 
 
 def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
-    """One row per document: doc_id, fingerprint."""
+    """One row per document: doc_id, text_key (a hash of the text), fingerprint."""
 
     def rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text", 1 << 20):
@@ -59,9 +61,11 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
                 first = (np.cumsum(count) - count)[count > 0]
                 sums[count > 0] = np.add.reduceat(np.unpackbits(bits, axis=1), first, axis=0, dtype=np.int64)
             prints = np.packbits(2 * sums > count[:, None], axis=1).view(">i8").ravel().astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(prints)], names=["doc_id", "fingerprint"])
+            columns = {"doc_id": batch["doc_id"], "text_key": batch["text_key"], "fingerprint": pa.array(prints)}
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(rows, "doc_id long, fingerprint long")
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return texts.mapInArrow(rows, "doc_id long, text_key long, fingerprint long")
 
 
 def _into_buckets(most_bits: int):
@@ -104,13 +108,13 @@ def _local_roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _linked(group: np.ndarray, prints: np.ndarray, distances: np.ndarray, most_bits: int) -> np.ndarray:
-    """The first linked row for every row; rows of a group stand together."""
+    """The first linked row for every row; rows of a group stand together, by distance to the first pivot."""
     apart = distances.view(np.uint8).reshape(-1, 8).astype(np.int8)
     left, right = [np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]
     rows, step = np.arange(len(group)), 1
     while True:
         rows = rows[rows < len(group) - step]
-        rows = rows[group[rows] == group[rows + step]]
+        rows = rows[(group[rows] == group[rows + step]) & (apart[rows + step, 0] - apart[rows, 0] <= most_bits)]
         if not len(rows):
             return _local_roots(len(group), np.concatenate(left), np.concatenate(right))
         near = rows[np.abs(apart[rows] - apart[rows + step]).max(axis=1) <= most_bits]
@@ -124,6 +128,8 @@ def _bucket_links(most_bits: int):
     """Links of each node to the first one it is connected to within a bucket; buckets come one after another."""
 
     def links(rows: pa.Table) -> pa.RecordBatch:
+        first = rows["distances"].to_numpy().view(np.uint8)[::8]
+        rows = rows.take(pa.array(np.lexsort((first, rows["bucket"].to_numpy()))))
         bucket = rows["bucket"].to_numpy()
         prints, distances = (rows[c].to_numpy().view(np.uint64) for c in ("fingerprint", "distances"))
         root, node = _linked(bucket, prints, distances, most_bits), rows["node"].to_numpy()
@@ -168,25 +174,34 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     )
 
 
+def _components(docs: DataFrame, shingle: int, most_bits: int) -> DataFrame:
+    """One row per document: doc_id, text_key, fingerprint, component (its smallest fingerprint)."""
+    prints = write_scratch(fingerprints(docs, shingle), "fingerprints")
+    nodes = prints.select("fingerprint", F.col("fingerprint").alias("node")).distinct()
+    linked = connected_components(near_links(nodes, most_bits)).withColumnRenamed("node", "fingerprint")
+    return prints.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def group_near_copies(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """One row per document: doc_id, fingerprint, component_id (the smallest doc_id it is linked to, or its own)."""
-    prints = write_scratch(fingerprints(docs, shingle), "fingerprints")
-    nodes = write_scratch(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprint-nodes")
-    components = connected_components(near_links(nodes.where("node is not null"), most_bits))
-    named = nodes.join(components, "node", "left").select(
-        "fingerprint", F.coalesce("component", "node").alias("component_id")
-    )
-    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    rows = write_scratch(_components(docs, shingle, most_bits), "components")
+    names = rows.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return rows.join(names, "component").select("doc_id", "fingerprint", "component_id")
 
 
 def keep_one_of_near(docs: DataFrame, shingle: int = SHINGLE_WORDS, most_bits: int = MOST_BITS) -> DataFrame:
     """The rows of ``docs`` that stay: of each group of near copies the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` count as one document; rows without one stay.
+    A group without ids keeps one row too, and of two texts with the smallest id one stays.
     """
-    kept = group_near_copies(docs, shingle, most_bits).where("doc_id = component_id").select("doc_id").distinct()
-    known = docs.where("doc_id is not null").join(kept.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return known.select(docs.columns).unionByName(docs.where("doc_id is null"))
+    no_id = F.lit(-(1 << 63))
+    first = _components(docs, shingle, most_bits).groupBy("component").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("row")
+    )
+    keys = ["__id", "__text"]
+    kept = first.select(F.coalesce("row.doc_id", no_id).alias(keys[0]), F.col("row.text_key").alias(keys[1]))
+    keyed = docs.withColumns({keys[0]: F.coalesce(F.col("doc_id").cast("long"), no_id), keys[1]: F.xxhash64("text")})
+    return keyed.join(kept.hint("merge"), keys, "left_semi").dropDuplicates(keys).select(docs.columns)
 
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

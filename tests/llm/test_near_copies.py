@@ -7,7 +7,7 @@ from samples import corpus, mixed_rows, words
 
 from sidelined.llm import near_copies
 from sidelined.llm.components import connected_components
-from sidelined.llm.near_copies import group_near_copies
+from sidelined.llm.near_copies import group_near_copies, keep_one_of_near
 from sidelined.llm.words import WORD
 
 
@@ -61,3 +61,15 @@ def test_long_chains_have_one_component(spark):
 
 def test_no_rows(spark):
     assert group_near_copies(corpus(spark, [])).collect() == []
+
+
+def test_one_document_of_each_group_stays(spark):
+    """Made-up texts: some share an id or have none, and one is a copy of another."""
+    texts = {name: " ".join(words(name, 80)) for name in "abcde"}
+    near = texts["a"] + " end"
+    rows = [(1, texts["a"]), (1, texts["b"]), (2, near), (3, texts["c"]), (None, texts["c"]), (None, texts["d"]), (None, texts["d"])]
+    rows += [(4, texts["e"]), (4, texts["e"]), (5, None), (6, "")]
+    left = keep_one_of_near(corpus(spark, rows), most_bits=12)
+    assert left.columns == corpus(spark, []).columns
+    got = sorted((repr(r.doc_id), r.text or "") for r in left.collect())
+    assert got == sorted([("1", texts["a"]), ("1", texts["b"]), ("3", texts["c"]), ("None", texts["d"]), ("4", texts["e"]), ("5", "")])
