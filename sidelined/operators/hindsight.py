@@ -129,3 +129,61 @@ def tier_changes(snapshots: DataFrame, days: list[dt.date]) -> DataFrame:
         F.col("risk_score").alias("new_score"),
         (F.col("total_injuries") - F.col("old.total_injuries")).alias("new_spells"),
     )
+
+
+def survival_curves(snapshots: DataFrame, typed: DataFrame, days: list[dt.date], known_until: dt.date) -> DataFrame:
+    """Kaplan-Meier estimate per risk tier of how long fit players stay free of injury.
+
+    A case is a fit player on a reporting day, followed until their next spell or until ``known_until``. One row per tier and day
+    on which a case was injured.
+    """
+    ahead = F.filter(F.array(*[F.lit(d) for d in days]).cast("array<date>"), lambda d: d < F.col("date_from_p"))
+    known = typed.filter(F.col("date_from_p") <= F.lit(known_until))
+    following = (
+        known.select("player_name", "date_from_p", F.explode(ahead).alias("snapshot_date"))
+        .groupBy(*KEYS)
+        .agg(F.min("date_from_p").alias("next_start"))
+    )
+    end = F.coalesce("next_start", F.lit(known_until))
+    ended = (
+        fit_players(snapshots)
+        .join(following, KEYS, "left")
+        .groupBy("risk_tier", F.datediff(end, "snapshot_date").cast("bigint").alias("day"))
+        .agg(F.count(F.lit(1)).alias("cases"), F.count("next_start").alias("injured"))
+    )
+    # From here on there is one row per tier and number of days.
+    by_day = Window.partitionBy("risk_tier").orderBy("day")
+    at_risk = F.sum("cases").over(Window.partitionBy("risk_tier").orderBy(F.desc("day")))
+    kept = ended.withColumn("at_risk", at_risk).filter(F.col("injured") > 0)
+    stay_free = F.lit(1.0) - F.col("injured") / F.col("at_risk")
+    return kept.select("risk_tier", "day", "at_risk", "injured", F.product(stay_free).over(by_day).alias("free_share"))
+
+
+def pooled_shares(hits: list[int], cases: list[int]) -> list[float]:
+    """The never falling shares closest to ``hits / cases``, by pooling neighbours that are out of order."""
+    pools: list[list[int]] = []  # hits, cases, number of entries
+    for pool in zip(hits, cases, [1] * len(hits)):
+        pools.append(list(pool))
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            last = pools.pop()
+            pools[-1] = [a + b for a, b in zip(pools[-1], last)]
+    return [h / n for h, n, size in pools for _ in range(size)]
+
+
+def calibration(cases: DataFrame) -> DataFrame:
+    """Chance of injury for each risk score among ``cases`` (risk_score, injured); it never falls as the score rises."""
+    counts = cases.groupBy("risk_score").agg(F.count(F.lit(1)).alias("cases"), F.count_if("injured").alias("injured"))
+    rows = sorted(tuple(r) for r in counts.collect())  # at most one row per whole score from 0 to 99
+    chances = pooled_shares([r[2] for r in rows], [r[1] for r in rows])
+    return cases.sparkSession.createDataFrame(
+        [(*r, c) for r, c in zip(rows, chances)], "risk_score bigint, cases bigint, injured bigint, chance double"
+    )
+
+
+def with_chances(scored: DataFrame, table: DataFrame) -> DataFrame:
+    """Add the calibrated ``chance``; a score that was never seen has that of the next lower one, or of the lowest."""
+    known = sorted((r["risk_score"], r["chance"]) for r in table.collect())
+    chance = F.lit(known[0][1] if known else None).cast("double")
+    for score, value in known:
+        chance = F.when(F.col("risk_score") >= score, F.lit(value)).otherwise(chance)
+    return scored.withColumn("chance", chance)

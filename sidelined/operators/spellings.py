@@ -48,3 +48,36 @@ def with_kept_names(rows: DataFrame, names: DataFrame) -> DataFrame:
     return rows.join(changed, "player_name", "left").withColumn(
         "player_name", F.coalesce("kept_name", "player_name")
     ).select(*rows.columns)
+
+
+def _shortened(text: Column, length: Column) -> Column:
+    """``text`` with each single letter left out in turn."""
+    return F.transform(
+        F.filter(F.sequence(F.lit(0), length), lambda i: i > 0),
+        lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, length)),
+    )
+
+
+def _with_remains(names: DataFrame) -> DataFrame:
+    """One row per name and hash of what is left of its key without up to two letters."""
+    key, length = F.col("name_key"), F.length("name_key")
+    once = names.withColumn("once", _shortened(key, length))
+    twice = F.flatten(F.transform("once", lambda t: _shortened(t, F.length(t))))
+    remains = F.array_distinct(F.transform(F.concat(F.array(key), "once", twice), lambda t: F.xxhash64(t)))
+    return once.select(*names.columns, F.explode(remains).alias("remains"))
+
+
+def match_names(unknown: DataFrame, roster: DataFrame) -> DataFrame:
+    """Roster entries within two edits of each name in ``unknown``: player_name, roster_name, tm_id, edits.
+
+    Two words at most two edits apart become equal when up to two letters are left out of each. So names are joined on what is left of
+    them, which finds every such pair without comparing all pairs, and the edits are counted only for those.
+    """
+    entries = roster.select(F.col("player_name").alias("roster_name"), "tm_id", name_key(F.col("player_name")).alias("name_key"))
+    entries = entries.filter(F.length("name_key") > 0)
+    names = unknown.select("player_name").distinct().withColumn("name_key", name_key(F.col("player_name")))
+    longest = entries.agg(F.max(F.length("name_key"))).first()[0] or 0
+    names = names.filter(F.length("name_key").between(1, longest + 2))
+    pairs = _with_remains(names).join(_with_remains(entries).withColumnRenamed("name_key", "roster_key"), "remains")
+    edits = F.levenshtein("name_key", "roster_key")
+    return pairs.select("player_name", "roster_name", "tm_id", edits.cast("bigint").alias("edits")).filter("edits <= 2").distinct()

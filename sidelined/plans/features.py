@@ -6,6 +6,8 @@ each result in DuckDB SQL over the same tables, for tests.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from sidelined.plans.common import run_folder, write_parquet
 from sidelined.plans.sql_fragments import clean_spells_sql, count_sql, strip_sql
 from sidelined.settings import DEFAULT_SETTINGS, Settings
 from sidelined.sources.csv_io import read_features_csv, write_csv
-from sidelined.sources.tables import injury_rows, profile_rows
+from sidelined.sources.tables import injury_rows, player_submissions, profile_rows, roster_entries
 
 
 def first_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,6 +68,14 @@ def unify_player_names(
     )
 
 
+def match_misspelt_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Roster players within two typing errors of every name that the roster does not know."""
+    roster = roster_entries(spark, tables_dir)
+    tables = (injury_rows(spark, tables_dir), profile_rows(spark, tables_dir), player_submissions(spark, tables_dir))
+    names = reduce(DataFrame.union, [t.select("player_name").distinct() for t in tables])
+    return spellings.match_names(names.join(roster, "player_name", "left_anti"), roster)
+
+
 def _figures(spark: SparkSession, tables_dir: str, settings: Settings) -> DataFrame:
     return feat.spell_figures(clean_spells(spark, tables_dir, settings), settings.as_of)
 

@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidelined.operators import hindsight
+from sidelined.operators import hindsight, sequences
 from sidelined.operators.features import features_of_daily_profiles
 from sidelined.operators.model import feature_array
 from sidelined.operators.profiles import first_profile, typed_profile_columns
@@ -104,6 +104,54 @@ def compare_risk_weights(spark: SparkSession, tables_dir: str, settings: Setting
     return hindsight.weight_comparison(hindsight.fit_cases(snaps, typed, days, SOON_DAYS), settings)
 
 
+def time_to_next_injury(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """How long fit players of each risk tier stay free of injury, counting those not injured so far."""
+    days = [d for d in prediction_days(prediction_log(spark, tables_dir)) if d < settings.as_of]
+    snaps, typed = known_snapshots(spark, tables_dir, days, settings)
+    return hindsight.survival_curves(snaps, typed, days, settings.as_of)
+
+
+def calibrate_forecasts(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    forecast_from: dt.date = FORECAST_FROM,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """The chance of an injury within 28 days for each risk score, learned from runs whose 28 days had passed by ``forecast_from``.
+
+    The run folder gets the squared error on later runs, for the chance and for the bare score, and ``upcoming``: every player's
+    chance on the reporting day.
+    """
+    run_dir = run_folder(spark, "calibrate_forecasts", out_dir)
+    soon = dt.timedelta(days=SOON_DAYS)
+    days = [d for d in prediction_days(prediction_log(spark, tables_dir)) if d + soon < settings.as_of]
+    snaps, typed = known_snapshots(spark, tables_dir, sorted({*days, settings.as_of}), settings)
+    cases = write_parquet(
+        hindsight.fit_cases(snaps, typed, days, SOON_DAYS).select("snapshot_date", "player_name", "risk_score", "injured"),
+        f"{run_dir}/cases",
+    )
+    run_day = F.col("snapshot_date")
+    learned = (F.date_add(run_day, SOON_DAYS) < F.lit(forecast_from)) & (run_day < F.lit(settings.as_of))
+    table = write_parquet(hindsight.calibration(cases.filter(learned)), f"{run_dir}/chances")
+    later = cases.filter((run_day >= F.lit(forecast_from)) & (run_day < F.lit(settings.as_of)))
+    outcome = F.col("injured").cast("double")
+    errors = hindsight.with_chances(later, table).agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.avg((F.col("chance") - outcome) ** 2).alias("error_of_chance"),
+        F.avg((F.col("risk_score") / 100 - outcome) ** 2).alias("error_of_score"),
+    )
+    report(spark, run_dir, "quality", errors.first().asDict())
+    today = snaps.filter(run_day == F.lit(settings.as_of)).select("player_name", "risk_score")
+    write_parquet(hindsight.with_chances(today, table), f"{run_dir}/upcoming")
+    return table
+
+
+def injury_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which injuries tend to follow which within a year."""
+    return sequences.injury_sequences(typed_spells(injury_rows(spark, tables_dir)))
+
+
 def weekly_tier_changes(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Players whose risk tier changed from one weekly run to the next."""
     days = prediction_days(prediction_log(spark, tables_dir))
