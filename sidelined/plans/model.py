@@ -10,6 +10,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sidelined.operators import explain
 from sidelined.operators import ledger as ledger_ops
 from sidelined.operators import model as ml
 from sidelined.operators import scoring
@@ -61,6 +62,21 @@ def train_random_forest(
     return _train_and_score(spark, tables_dir, s, out_dir, "train_random_forest")
 
 
+def explain_risk_predictions(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
+) -> DataFrame:
+    """How much each input raised or lowered the forest's chance of each player being at high risk.
+
+    The run folder gets the forest's ``trees`` as a table.
+    """
+    run_dir = run_folder(spark, "explain_risk_predictions", out_dir)
+    forest = replace(settings, model=replace(settings.model, algorithm="random_forest"))
+    features, train = _training(spark, tables_dir, forest)
+    model = ml.fit_tier_model(train, forest.model, trained_on=settings.as_of)
+    trees = write_parquet(explain.tree_table(spark, model, f"{run_dir}/forest"), f"{run_dir}/trees")
+    return write_parquet(explain.explain_players(features, trees), f"{run_dir}/contributions")
+
+
 def cross_validate(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     _, train = _training(spark, tables_dir, settings)
     return ml.cross_validate(train, settings.model)
