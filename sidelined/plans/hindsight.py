@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sidelined.operators import hindsight, sequences
+from sidelined.operators import drift, hindsight, sequences
 from sidelined.operators.features import features_of_daily_profiles
 from sidelined.operators.model import feature_array
 from sidelined.operators.profiles import first_profile, typed_profile_columns
@@ -55,6 +55,32 @@ def profiles_known_on(pages: DataFrame, profiles: DataFrame, days: list[dt.date]
     return latest.select("snapshot_date", "player_name", F.col("p.page_id").alias("page_id"), *typed)
 
 
+def _features_as_known(
+    spark: SparkSession, tables_dir: str, days: list[dt.date], settings: Settings
+) -> tuple[DataFrame, DataFrame]:
+    """The profiles known on each of ``days``, and the features of these profiles with the spells known then."""
+    if not days:
+        raise ValueError("the ledger has no prediction days")
+    known = profiles_known_on(stored_pages(spark, tables_dir), profile_rows(spark, tables_dir), days)
+    known = storage.write_scratch(known, "known-profiles")
+    typed = typed_spells(injury_rows(spark, tables_dir))
+    return known, features_of_daily_profiles(known.drop("page_id"), typed, days, settings, known_only=True)
+
+
+def input_drift(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
+) -> DataFrame:
+    """How far each model input has moved from the season's first run to the reporting day.
+
+    Every day's inputs are kept as a small summary in the run folder, so later days can be compared without the old rows.
+    """
+    run_dir = run_folder(spark, "input_drift", out_dir)
+    first = prediction_days(prediction_log(spark, tables_dir))[:1]
+    _, features = _features_as_known(spark, tables_dir, sorted({*first, settings.as_of}) if first else [], settings)
+    summaries = write_parquet(drift.summarise_inputs(features), f"{run_dir}/input_summaries", ["snapshot_date"])
+    return drift.compare_inputs(summaries, first[0], settings.as_of)
+
+
 def profiles_as_known(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:
@@ -64,13 +90,7 @@ def profiles_as_known(
     """
     run_dir = run_folder(spark, "profiles_as_known", out_dir)
     days = prediction_days(prediction_log(spark, tables_dir))
-    if not days:
-        raise ValueError("the ledger has no prediction days")
-    known = profiles_known_on(stored_pages(spark, tables_dir), profile_rows(spark, tables_dir), days)
-    known = storage.write_scratch(known, "known-profiles")
-    scored = features_of_daily_profiles(
-        known.drop("page_id"), typed_spells(injury_rows(spark, tables_dir)), days, settings, known_only=True
-    )
+    known, scored = _features_as_known(spark, tables_dir, days, settings)
     pages = known.filter(F.col("page_id").isNotNull()).select("snapshot_date", "player_name", "page_id")
     rows = scored.join(pages, ["snapshot_date", "player_name"], "left").select(
         "snapshot_date", "player_name", "page_id", "club", "position", "age", "load_pct", "total_injuries",

@@ -20,7 +20,14 @@ from sidelined.schemas import ACCURACY_DOCUMENT
 from sidelined.settings import DEFAULT_AS_OF, DEFAULT_SETTINGS, Settings
 from sidelined.sources import ledger_store
 from sidelined.sources.ledger_store import current_ledger
-from sidelined.sources.tables import ledger_verdicts
+from sidelined.sources.tables import ledger_verdicts, prediction_log
+
+
+def ledger_source(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ledger as it stood after every weekly run, stored as versions that can be opened one by one."""
+    root = f"{run_folder(spark, 'ledger_source', out_dir)}/ledger_history"
+    ledger_store.write_history(prediction_log(spark, tables_dir), root)
+    return ledger_store.read_history(spark, root)
 
 
 def pending_predictions(spark: SparkSession, tables_dir: str, pattern: str | None = None, ledger_dir: str | None = None) -> DataFrame:

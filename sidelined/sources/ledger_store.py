@@ -8,8 +8,11 @@ writer of that number overwrites. One writer at a time is assumed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from sidelined import schemas
 from sidelined.sources import storage
@@ -65,6 +68,32 @@ def write_version(ledger: DataFrame, root: str, version: int | None = None) -> t
     return version, read_version(spark, root, version)
 
 
+def write_history(ledger: DataFrame, root: str) -> None:
+    """Store the ledger as it stood after each run: one version per prediction day.
+
+    A version holds the entries made by its day, and only the outcomes known by then. Versions are partitions, sorted by prediction
+    day and ``seq``, so a reader opens only the versions it asks for and skips files and row groups that its conditions rule out.
+    """
+    days = [r[0] for r in ledger.select("prediction_date").distinct().collect() if r[0]]  # one per weekly run
+    if not days:
+        raise ValueError("the ledger has no prediction days")
+    since = F.filter(F.array(*[F.lit(d) for d in sorted(days)]), lambda d: d >= F.col("prediction_date"))
+    rows = ledger.select(F.explode(since).alias("version"), *schemas.LEDGER_COLUMNS)
+    still_open = F.coalesce(F.col("outcome_date") > F.col("version"), F.lit(False))
+    known = rows.withColumn("outcome", F.when(~still_open, F.col("outcome"))).withColumn(
+        "outcome_date", F.when(~still_open, F.col("outcome_date"))
+    )
+    ordered = known.hint("rebalance", "version").sortWithinPartitions("version", "prediction_date", "seq")
+    ordered.write.mode("overwrite").partitionBy("version").parquet(root)
+
+
+def read_history(spark: SparkSession, root: str, version: dt.date | None = None) -> DataFrame:
+    """All versions stored by ``write_history``, or the one of a given day."""
+    schema = StructType([*schemas.LEDGER.fields, StructField("version", DateType())])
+    rows = spark.read.schema(schema).parquet(root).select("version", *schemas.LEDGER_COLUMNS)
+    return rows if version is None else rows.filter(F.col("version") == F.lit(version))
+
+
 def read_ledger_json(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger written as one JSON array or as one object per line.
 
