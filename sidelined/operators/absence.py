@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -37,3 +37,24 @@ def club_absence(profiles: DataFrame, absent: DataFrame, first_day: dt.date, las
         (F.lit(100.0) * (F.lit(1.0) - days / (F.count(F.lit(1)) * F.lit(float(period))))).alias("availability_pct"),
         F.count_if("out_now").alias("out_now"),
     )
+
+
+def availability(features: DataFrame, known_spells: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Per club and day: players, those expected to be out, and those at hand whose risk tier is high.
+
+    A player is out until the latest known end of their spells. ``known_spells`` are those that have started.
+    """
+    until = known_spells.groupBy("player_name").agg(F.max("date_until_p").alias("out_until"))
+    players = features.select("player_name", "club", "risk_tier").join(until, "player_name", "left")
+    at_risk = F.col("risk_tier").isin("Critical", "High")
+
+    def on(day: dt.date) -> Column:
+        out = F.coalesce(F.col("out_until") >= F.lit(day), F.lit(False))
+        return F.struct(
+            F.lit(day).alias("day"),
+            F.count(F.lit(1)).alias("players"),
+            F.count_if(out).alias("expected_out"),
+            F.count_if(~out & at_risk).alias("at_risk"),
+        )
+
+    return players.groupBy("club").agg(F.array(*map(on, days)).alias("outlook")).select("club", F.inline("outlook"))

@@ -10,7 +10,10 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import fields, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Matrices
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sidelined.operators.features import risk_score, risk_score_raw
@@ -187,3 +190,38 @@ def with_chances(scored: DataFrame, table: DataFrame) -> DataFrame:
     for score, value in known:
         chance = F.when(F.col("risk_score") >= score, F.lit(value)).otherwise(chance)
     return scored.withColumn("chance", chance)
+
+
+def factor_shares(settings: Settings = DEFAULT_SETTINGS) -> dict[str, Column]:
+    """How much of each factor's weight a player's score gets, from 0 to 1."""
+    names = [f.name for f in fields(RiskWeights)]
+    alone = {n: RiskWeights(**{m: float(m == n) for m in names}) for n in names}
+    return {n: risk_score_raw(replace(settings, weights=w)) for n, w in alone.items()}
+
+
+def fitted_weights(cases: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> RiskWeights:
+    """Weights that single out the injured ``cases`` best: those of a logistic model without negative ones, scaled to the old total.
+
+    Without injured and other cases, or if no factor helps, the weights stay as they are.
+    """
+    shares = factor_shares(settings)
+    rows = cases.select(F.col("injured").cast("double").alias("label"), array_to_vector(F.array(*shares.values())).alias("shares"))
+    if rows.select("label").distinct().count() < 2:
+        return settings.weights
+    bounds = Matrices.dense(1, len(shares), [0.0] * len(shares))
+    model = LogisticRegression(featuresCol="shares", lowerBoundsOnCoefficients=bounds, maxIter=200).fit(rows)
+    found = [max(float(c), 0.0) for c in model.coefficients]
+    if not sum(found):
+        return settings.weights
+    total = sum(getattr(settings.weights, n) for n in shares)
+    return RiskWeights(**{n: total * c / sum(found) for n, c in zip(shares, found)})
+
+
+def compare_weights(cases: DataFrame, variants: dict[str, RiskWeights], settings: Settings = DEFAULT_SETTINGS) -> dict[str, float | None]:
+    """For each set of weights, the share of (injured, other) pairs in which the injured case scores higher."""
+    scores = F.array(*[
+        F.struct(F.lit(n).alias("weights"), risk_score(risk_score_raw(replace(settings, weights=w))).alias("score"))
+        for n, w in variants.items()
+    ])
+    names = cases.sparkSession.createDataFrame([(n,) for n in variants], "weights string")
+    return {r["weights"]: r["auc"] for r in separation(cases.select("injured", F.inline(scores)), names, "weights").collect()}

@@ -6,6 +6,7 @@ each result in DuckDB SQL over the same tables, for tests.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,6 +50,15 @@ def club_season_absence(spark: SparkSession, tables_dir: str, settings: Settings
     return absence.club_absence(default_profiles(spark, tables_dir, settings), missed, *period)
 
 
+def availability_outlook(
+    spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, weeks: int = 13
+) -> DataFrame:
+    """How many players each club can count on in the coming weeks, and how many of them should be rested."""
+    days = [settings.as_of + dt.timedelta(weeks=i) for i in range(weeks + 1)]
+    started = clean_spells(spark, tables_dir, settings).filter(F.col("date_from_p") <= F.lit(settings.as_of))
+    return absence.availability(features_frame(spark, tables_dir, settings), started, days)
+
+
 def unify_player_names(
     spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS, out_dir: str | None = None
 ) -> DataFrame:

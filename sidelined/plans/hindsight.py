@@ -6,6 +6,7 @@ All of them rebuild the weekly runs named in the ledger from only the spells tha
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import asdict
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -17,9 +18,9 @@ from sidelined.operators import drift, hindsight, sequences
 from sidelined.operators.features import features_of_daily_profiles
 from sidelined.operators.model import feature_array
 from sidelined.operators.profiles import first_profile, typed_profile_columns
-from sidelined.plans.common import report, run_folder, write_parquet
+from sidelined.plans.common import read_report, report, run_folder, write_parquet
 from sidelined.plans.history import build_snapshots, prediction_days, typed_spells
-from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, Settings
+from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, RiskWeights, Settings
 from sidelined.sources import storage
 from sidelined.sources.pages import extract_profiles
 from sidelined.sources.tables import injury_rows, prediction_log, profile_rows, stored_pages
@@ -167,6 +168,36 @@ def calibrate_forecasts(
     return table
 
 
+def tune_risk_weights(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: Settings = DEFAULT_SETTINGS,
+    forecast_from: dt.date = FORECAST_FROM,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Better weights for the risk score, learned from runs whose 28 days had passed by ``forecast_from`` and judged on later ones.
+
+    The run folder gets the weights; ``read_weights`` brings them into the settings of a scoring run.
+    """
+    run_dir = run_folder(spark, "tune_risk_weights", out_dir)
+    soon = dt.timedelta(days=SOON_DAYS)
+    days = [d for d in prediction_days(prediction_log(spark, tables_dir)) if d + soon < settings.as_of]
+    snaps, typed = known_snapshots(spark, tables_dir, days, settings)
+    cases = storage.write_scratch(hindsight.fit_cases(snaps, typed, days, SOON_DAYS), "cases")
+    run_day = F.col("snapshot_date")
+    new = hindsight.fitted_weights(cases.filter(F.date_add(run_day, SOON_DAYS) < F.lit(forecast_from)), settings)
+    report(spark, run_dir, "risk_weights", asdict(new))
+    judged = cases.filter(run_day >= F.lit(forecast_from))
+    auc = hindsight.compare_weights(judged, {"old": settings.weights, "new": new}, settings)
+    rows = [(n, float(w), float(asdict(new)[n]), auc["old"], auc["new"]) for n, w in asdict(settings.weights).items()]
+    return spark.createDataFrame(rows, "factor string, old_weight double, new_weight double, old_auc double, new_auc double")
+
+
+def read_weights(spark: SparkSession, run_dir: str) -> RiskWeights:
+    """The weights stored by ``tune_risk_weights``."""
+    return RiskWeights(**read_report(spark, run_dir, "risk_weights"))
+
+
 def injury_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which injuries tend to follow which within a year."""
     return sequences.injury_sequences(typed_spells(injury_rows(spark, tables_dir)))
