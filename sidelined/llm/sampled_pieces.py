@@ -61,9 +61,23 @@ class PieceModel:
         begins = [(end - len(t), end - len(t) + n) for t, end in zip(text, ends.tolist()) for n in range(1, len(t))]
         starts, stops = np.array(begins).T
         # Whether a piece may begin with given bytes, and whether they may be one, by the first bits of their hash.
-        self.may_go_on, self.may_be_one = np.zeros((2, 1 << 24), dtype=bool)
+        self.may_go_on = np.zeros(1 << 24, dtype=bool)
         self.may_go_on[run_hashes(BYTE_VALUES[data], starts, stops) >> np.uint64(40)] = True
-        self.may_be_one[self.hashes >> np.uint64(40)] = True
+        top, first, same = np.unique(self.hashes >> np.uint64(40), return_index=True, return_counts=True)
+        self.first_piece = np.full(1 << 24, len(text), dtype=np.min_scalar_type(len(text)))
+        self.first_piece[top] = first
+        self.most_alike = int(same.max())
+
+    def find(self, hashes: np.ndarray, top: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of ``hashes``, with their first bits ``top``, are pieces, and the places of these."""
+        place = self.first_piece[top].astype(np.int64)
+        some = np.flatnonzero(place < len(self.hashes))
+        place, wanted = place[some], hashes[some]
+        for _ in range(1, self.most_alike):  # pieces whose first bits are equal stand side by side
+            place += self.hashes[place] < wanted
+            np.minimum(place, len(self.hashes) - 1, out=place)
+        hit = self.hashes[place] == wanted
+        return some[hit], place[hit]
 
     def decode(self, ids: Iterable[int]) -> bytes:
         """The text of ``ids``, without the space that encoders put in front."""
@@ -99,14 +113,12 @@ class Lattice:
             at = at[at + n <= stop[at]]
             hashes = runs.of(at, at + n)
             top = hashes >> np.uint64(40)
-            maybe, on = model.may_be_one[top], model.may_go_on[top]
-            whole, hashes, at = at[maybe], hashes[maybe], at[on]
-            place = np.minimum(np.searchsorted(model.hashes, hashes), len(model.hashes) - 1)
-            hit = model.hashes[place] == hashes
-            begin.append(whole[hit])
-            length.append(np.full(int(hit.sum()), n))
-            weight.append(model.weights[place[hit]])
-            piece.append(model.ids[place[hit]])
+            hit, place = model.find(hashes, top)
+            begin.append(at[hit])
+            length.append(np.full(len(hit), n))
+            weight.append(model.weights[place])
+            piece.append(model.ids[place])
+            at = at[model.may_go_on[top]]
         begin, length, weight, piece = map(np.concatenate, (begin, length, weight, piece))
         source = begin + word[begin]
         target = source + length
@@ -126,19 +138,26 @@ class Lattice:
         before = np.where(first > 0, share[first - 1], 0)
         self.reach = target + np.minimum(share - before, 1)  # grows over all edges
         self.last = np.cumsum(np.bincount(target, minlength=len(total))) - 1
+        self.first = np.r_[0, self.last[:-1] + 1]
 
     def draw(self, node: np.ndarray, chance: np.ndarray) -> np.ndarray:
         """One edge into each node."""
-        return np.minimum(np.searchsorted(self.reach, node + chance), self.last[node])
+        edge, last, wanted = self.first[node], self.last[node], node + chance
+        behind = np.arange(len(node))
+        while len(behind):  # few edges lead into a node
+            at = edge[behind]
+            behind = behind[(self.reach[at] < wanted[behind]) & (at < last[behind])]
+            edge[behind] += 1
+        return edge
 
 
 def sample_pieces(texts: list[bytes], keys: np.ndarray, model: PieceModel, seed: int) -> list[np.ndarray]:
     """Piece ids of every text."""
-    number: dict[bytes, int] = {}
     split = [split_spaces(t) for t in texts]
-    word = np.array([number.setdefault(w, len(number)) for ws in split for w in ws])
+    words = pa.array([w for ws in split for w in ws], pa.large_binary()).dictionary_encode()
+    word = words.indices.to_numpy().astype(np.int64)
     text = np.repeat(np.arange(len(texts)), [len(ws) for ws in split])
-    lattice = Lattice(list(number), model)
+    lattice = Lattice(words.dictionary.to_pylist(), model)
     length = (lattice.ends - lattice.starts)[word]
     begin = np.cumsum(length) - length
     first_of_text = begin[np.searchsorted(text, np.arange(len(texts)))]
