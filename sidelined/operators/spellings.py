@@ -58,13 +58,13 @@ def _shortened(text: Column, length: Column) -> Column:
     )
 
 
-def _with_remains(names: DataFrame) -> DataFrame:
-    """One row per name and hash of what is left of its key without up to two letters."""
+def _remains(names: DataFrame, name_id: str) -> DataFrame:
+    """One row per distinct key and hash of what is left of it without up to two letters; the key itself travels as a hash too."""
     key, length = F.col("name_key"), F.length("name_key")
-    once = names.withColumn("once", _shortened(key, length))
+    once = names.select("name_key").distinct().withColumn("once", _shortened(key, length))
     twice = F.flatten(F.transform("once", lambda t: _shortened(t, F.length(t))))
     remains = F.array_distinct(F.transform(F.concat(F.array(key), "once", twice), lambda t: F.xxhash64(t)))
-    return once.select(*names.columns, F.explode(remains).alias("remains"))
+    return once.select(F.xxhash64(key).alias(name_id), F.explode(remains).alias("remains"))
 
 
 def match_names(unknown: DataFrame, roster: DataFrame) -> DataFrame:
@@ -72,12 +72,18 @@ def match_names(unknown: DataFrame, roster: DataFrame) -> DataFrame:
 
     Two words at most two edits apart become equal when up to two letters are left out of each. So names are joined on what is left of
     them, which finds every such pair without comparing all pairs, and the edits are counted only for those.
+
+    A name leaves over a hundred remains, so these rows hold two hashes each and meet in a merge join: a table that looks small before
+    the remains are listed must not be broadcast after it. Names with equal hashes only add pairs to compare.
     """
     entries = roster.select(F.col("player_name").alias("roster_name"), "tm_id", name_key(F.col("player_name")).alias("name_key"))
     entries = entries.filter(F.length("name_key") > 0)
     names = unknown.select("player_name").distinct().withColumn("name_key", name_key(F.col("player_name")))
     longest = entries.agg(F.max(F.length("name_key"))).first()[0] or 0
     names = names.filter(F.length("name_key").between(1, longest + 2))
-    pairs = _with_remains(names).join(_with_remains(entries).withColumnRenamed("name_key", "roster_key"), "remains")
+    pairs = _remains(names, "name_id").join(_remains(entries, "entry_id").hint("merge"), "remains").select("name_id", "entry_id").distinct()
+    named = pairs.join(names.withColumn("name_id", F.xxhash64("name_key")), "name_id")
+    entries = entries.withColumnRenamed("name_key", "roster_key").withColumn("entry_id", F.xxhash64("roster_key"))
     edits = F.levenshtein("name_key", "roster_key")
-    return pairs.select("player_name", "roster_name", "tm_id", edits.cast("bigint").alias("edits")).filter("edits <= 2").distinct()
+    found = named.join(entries, "entry_id").select("player_name", "roster_name", "tm_id", edits.cast("bigint").alias("edits"))
+    return found.filter("edits <= 2").distinct()

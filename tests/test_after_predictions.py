@@ -114,3 +114,12 @@ def test_known_names_are_not_looked_up(spark, small):
     got = match_misspelt_names(spark, small)
     assert got.count() > 0
     assert got.join(roster_entries(spark, small), "player_name", "left_semi").count() == 0
+
+
+def test_no_list_of_remains_is_broadcast(spark):
+    """The rosters of the made-up names are tiny, so that Spark would broadcast them if it went by their size before the remains are listed."""
+    names = spark.createDataFrame([("Ann Bee",), ("Kim Kimson",)], "player_name string")
+    roster = spark.createDataFrame([("Anne Bee", 1), ("Kim Kimsen", 2)], "player_name string, tm_id bigint")
+    plan = match_names(names, roster)._jdf.queryExecution().sparkPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "remains" in line]
+    assert len(joins) == 1 and "SortMergeJoin" in joins[0]
