@@ -4,7 +4,10 @@ Every stage adds one tree per class and model. The training rows stay in partiti
 with their current scores; a tree level costs one Spark job, which sums residuals by node, input and
 bin for all trees at once. Only those sums (bounded by trees x nodes x inputs x bins) reach the
 driver, which picks the splits. Models for validation leave out one fold each and share every job
-with the final model, so five folds and a final fit take about as long as one fit.
+with the final model.
+
+Below the root only the smaller side of each split is summed; the other side is what it leaves of the node above.
+Two inputs are counted in one go, by the pair of their bins, and told apart when a partition is done.
 
 Rows are sampled per stage by a hash of their key, so a lost partition is rebuilt the same and the
 result does not depend on partitioning.
@@ -24,9 +27,12 @@ from pyspark.sql import functions as F
 from sidelined.sources import storage
 
 BINS = 32
-BLOCK_ROWS = 4096
-PARTITION_ROWS = 65536
-STAGES_PER_CHECKPOINT = 20
+BLOCK_ROWS = 32768
+LEAST_PARTITION_ROWS = 16384
+PARTITION_ROWS = 262144
+DIRECT_PARTITIONS = 32  # sums of so many partitions go straight to the driver
+STAGES_PER_CHECKPOINT = 50
+TIE = 1e-9  # gains that differ by a smaller share are equal but for rounding
 TREE_SCHEMA = (
     "stage int, class int, features array<int>, thresholds array<double>, values array<double>, gains array<double>"
 )
@@ -47,10 +53,11 @@ class Ensemble:
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """Class probabilities of every row of ``inputs``."""
-        scores = np.tile(self.start, (len(inputs), 1))
+        columns = np.ascontiguousarray(inputs.T)
+        scores = np.repeat(self.start[:, None], len(inputs), axis=1)
         for features, thresholds, values in zip(self.features, self.thresholds, self.values):
-            scores += _leaf_values(inputs, features, thresholds, values)
-        return _softmax(scores)
+            _add_trees(scores, columns, features, thresholds, values)
+        return _softmax(scores).T
 
     def importances(self, n_inputs: int) -> list[float]:
         """Share of the total gain won by splits on each input."""
@@ -59,24 +66,28 @@ class Ensemble:
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    e = np.exp(scores - scores.max(axis=-1, keepdims=True))
-    return e / e.sum(axis=-1, keepdims=True)
+    """Probabilities from scores of shape (..., classes, rows)."""
+    e = np.exp(scores - scores.max(axis=-2, keepdims=True))
+    return e / e.sum(axis=-2, keepdims=True)
 
 
-def _nodes(inputs: np.ndarray, features: np.ndarray, thresholds: np.ndarray, depth: int) -> np.ndarray:
-    """Position within level ``depth`` of every row in every tree; shape (rows, trees)."""
-    rows = np.arange(len(inputs))[:, None]
-    trees = np.arange(len(features))[None, :]
-    node = np.zeros((len(inputs), len(features)), dtype=np.int64)
+def _nodes(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, depth: int) -> np.ndarray:
+    """Position within level ``depth`` of one tree of every row; ``columns`` has shape (inputs, rows)."""
+    node = np.zeros(columns.shape[1], dtype=np.min_scalar_type(2**depth))
     for level in range(depth):
-        at = node + (2**level - 1)
-        node = 2 * node + (inputs[rows, features[trees, at]] > thresholds[trees, at])
+        right = np.zeros(len(node), dtype=bool)
+        for k in range(2**level):
+            at = 2**level - 1 + k
+            right |= (node == k) & (columns[features[at]] > thresholds[at])
+        node = 2 * node + right
     return node
 
 
-def _leaf_values(inputs: np.ndarray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _add_trees(scores: np.ndarray, columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> None:
+    """Add to each row of ``scores`` (trees, rows) what its tree gives."""
     depth = int(np.log2(values.shape[-1]))
-    return values[np.arange(len(values))[None, :], _nodes(inputs, features, thresholds, depth)]
+    for t in range(len(values)):
+        scores[t] += values[t][_nodes(columns, features[t], thresholds[t], depth)]
 
 
 def _sampled(keys: np.ndarray, seed: int, stage: int, share: float) -> np.ndarray:
@@ -90,11 +101,11 @@ def _sampled(keys: np.ndarray, seed: int, stage: int, share: float) -> np.ndarra
 
 @dataclass
 class _Block:
-    bins: np.ndarray  # (rows, inputs)
+    bins: np.ndarray  # (inputs, rows)
     label: np.ndarray  # (rows,)
     fold: np.ndarray  # (rows,)
     key: np.ndarray  # (rows,)
-    scores: np.ndarray  # (rows, models, classes)
+    scores: np.ndarray  # (models x classes, rows)
 
 
 def _blocks(rows: Iterator, cuts: list[np.ndarray], start: np.ndarray) -> Iterator[_Block]:
@@ -102,13 +113,13 @@ def _blocks(rows: Iterator, cuts: list[np.ndarray], start: np.ndarray) -> Iterat
 
     def block(held: list) -> _Block:
         values = np.array([r[0] for r in held], dtype=float)
-        bins = np.stack([np.searchsorted(c, values[:, i], side="left") for i, c in enumerate(cuts)], axis=1)
+        bins = np.stack([np.searchsorted(c, values[:, i], side="left").astype(np.uint8) for i, c in enumerate(cuts)])
         return _Block(
-            bins.astype(np.uint8),
-            np.array([r[1] for r in held], dtype=np.int64),
-            np.array([r[2] for r in held], dtype=np.int64),
+            bins,
+            np.array([r[1] for r in held], dtype=np.int32),
+            np.array([r[2] for r in held], dtype=np.int32),
             np.array([r[3] for r in held], dtype=np.int64).view(np.uint64),
-            np.repeat(start[None], len(held), axis=0),
+            np.repeat(start.reshape(-1, 1), len(held), axis=1),
         )
 
     held = []
@@ -123,60 +134,116 @@ def _blocks(rows: Iterator, cuts: list[np.ndarray], start: np.ndarray) -> Iterat
 
 def _advance(block: _Block, features: np.ndarray, thresholds: np.ndarray, values: np.ndarray) -> _Block:
     """The block with a finished stage's trees added to its scores."""
-    added = _leaf_values(block.bins, features, thresholds, values).reshape(block.scores.shape)
-    return _Block(block.bins, block.label, block.fold, block.key, block.scores + added)
+    scores = block.scores.copy()
+    _add_trees(scores, block.bins, features, thresholds, values)
+    return _Block(block.bins, block.label, block.fold, block.key, scores)
+
+
+def _pairs(bins: np.ndarray) -> np.ndarray:
+    """Inputs two by two, as one number for both bins; the last of an odd number is paired with nothing."""
+    second = bins[1::2].astype(np.intp)
+    first = bins[::2].astype(np.intp) * BINS
+    first[: len(second)] += second
+    return first
+
+
+def _by_input(sums: np.ndarray, inputs: int) -> np.ndarray:
+    """Sums by pair of bins, shape (..., pairs, bins x bins), told apart as (..., inputs, bins)."""
+    both = sums.reshape(*sums.shape[:-1], BINS, BINS)
+    apart = np.stack([both.sum(axis=-1), both.sum(axis=-2)], axis=-2)
+    return apart.reshape(*sums.shape[:-2], 2 * sums.shape[-2], BINS)[..., :inputs, :]
 
 
 def _sums(
-    blocks: Iterator[_Block], level: int, features: np.ndarray, thresholds: np.ndarray, left_out: np.ndarray,
-    seed: int, stage: int, share: float,
-) -> Iterator[np.ndarray]:
-    """Residuals, curvatures and counts by tree, node of the level, input and bin, for one partition."""
+    blocks: Iterator[_Block], level: int, last: bool, features: np.ndarray, thresholds: np.ndarray, right: np.ndarray,
+    left_out: np.ndarray, seed: int, stage: int, share: float,
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Residuals and counts by tree, input and bin for one partition, and on the last level curvatures.
+
+    Residuals and counts are of the root, or of one side of each node above: the right one where ``right`` (trees, nodes above) says
+    so. Curvatures are of every node of the level.
+    """
     total = None
     for block in blocks:
-        n, models, classes = block.scores.shape
-        inputs = block.bins.shape[1]
-        p = _softmax(block.scores)
-        residual = (block.label[:, None] == np.arange(classes))[:, None, :] - p
-        used = _sampled(block.key, seed, stage, share)[:, None] & (block.fold[:, None] != left_out[None, :])
-        node = _nodes(block.bins, features, thresholds, level).reshape(n, models, classes)
-        size = 2**level * inputs * BINS
+        trees, models = len(block.scores), len(left_out)
+        classes, pairs = trees // models, _pairs(block.bins)
+        cells, above, nodes = BINS * BINS, max(2**level // 2, 1), 2**level
         if total is None:
-            total = np.zeros((models * classes, 3, size))
+            total = np.zeros((trees, 2, len(pairs), above * cells))
+            curved = np.zeros((trees, len(pairs), nodes * cells if last else 0))
+        p = _softmax(block.scores.reshape(models, classes, -1)).reshape(trees, -1)
+        sampled = _sampled(block.key, seed, stage, share)
         for m in range(models):
-            keep = used[:, m]
-            cells = np.arange(inputs) * BINS + block.bins[keep]
-            for c in range(classes):
-                at = (node[keep, m, c][:, None] * (inputs * BINS) + cells).ravel()
-                r, q = residual[keep, m, c], p[keep, m, c]
-                for i, weight in enumerate((r, q * (1 - q), None)):
-                    spread = None if weight is None else np.repeat(weight, inputs)
-                    total[m * classes + c, i] += np.bincount(at, spread, minlength=size)
-    if total is not None:
-        yield total
+            used = sampled & (block.fold != left_out[m])
+            for t in range(m * classes, (m + 1) * classes):
+                residual = ((block.label == t % classes) - p[t]) * used
+                if level == 0:  # every class has the same rows at its root
+                    for i, pair in enumerate(pairs):
+                        total[t, 0, i] += np.bincount(pair, residual, minlength=cells)
+                        if t == m * classes:
+                            total[t : t + classes, 1, i] += np.bincount(pair, used, minlength=cells)
+                node = _nodes(block.bins, features[t], thresholds[t], level)
+                if level:
+                    summed = np.arange(nodes) % 2 == np.repeat(right[t], 2)
+                    rows = np.flatnonzero(used & summed[node])
+                    residual, offset = residual[rows], (node[rows] // 2).astype(np.intp) * cells
+                    for i, pair in enumerate(pairs):
+                        at = pair[rows] + offset
+                        total[t, 0, i] += np.bincount(at, residual, minlength=above * cells)
+                        total[t, 1, i] += np.bincount(at, minlength=above * cells)
+                if last:
+                    curvature, offset = p[t] * (1 - p[t]) * used, node.astype(np.intp) * cells
+                    for i, pair in enumerate(pairs):
+                        curved[t, i] += np.bincount(pair + offset, curvature, minlength=nodes * cells)
+    if total is None:
+        return
+    inputs = block.bins.shape[0]
+    total = np.moveaxis(total.reshape(trees, 2, len(pairs), above, cells), 2, 3)
+    curved = np.moveaxis(curved.reshape(trees, len(pairs), nodes if last else 0, cells), 1, 2)
+    yield _by_input(total, inputs), _by_input(curved, inputs)
+
+
+def _both_sides(summed: np.ndarray, above: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Sums of all nodes of a level, (trees, 2, nodes, inputs, bins), from one side of each node above."""
+    other = above - summed
+    is_right = right[:, None, :, None, None]
+    sides = np.stack([np.where(is_right, other, summed), np.where(is_right, summed, other)], axis=3)
+    return sides.reshape(*above.shape[:2], -1, *above.shape[3:])
 
 
 def _best_splits(sums: np.ndarray, min_rows: int, min_split: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Best input, bin and gain per tree and node, and the (residual, curvature) sums of both sides.
+    """Best input, bin and gain per tree and node, and whether its right side has fewer rows.
 
-    ``sums`` has shape (trees, 3, nodes, inputs, bins). The gain is the fall in squared error.
+    ``sums`` has shape (trees, 2, nodes, inputs, bins). The gain is the fall in squared error; of equal gains the first counts.
     """
     left = np.cumsum(sums, axis=-1)
     whole = left[..., -1:]
     right = whole - left
     with np.errstate(divide="ignore", invalid="ignore"):
-        gain = left[:, 0] ** 2 / left[:, 2] + right[:, 0] ** 2 / right[:, 2] - whole[:, 0] ** 2 / whole[:, 2]
-    allowed = (left[:, 2] >= min_rows) & (right[:, 2] >= min_rows) & (whole[:, 2] >= min_split)
+        gain = left[:, 0] ** 2 / left[:, 1] + right[:, 0] ** 2 / right[:, 1] - whole[:, 0] ** 2 / whole[:, 1]
+    allowed = (left[:, 1] >= min_rows) & (right[:, 1] >= min_rows) & (whole[:, 1] >= min_split)
     gain = np.where(allowed, gain, 0.0)
     trees, nodes, inputs, bins = gain.shape
-    best = gain.reshape(trees, nodes, -1).argmax(axis=-1)
+    gain = gain.reshape(trees, nodes, -1)
+    best = (gain >= gain.max(axis=-1, keepdims=True) * (1 - TIE)).argmax(axis=-1)
     feature, cut = best // bins, best % bins
     t, k = np.arange(trees)[:, None], np.arange(nodes)[None, :]
-    won = gain[t, k, feature, cut]
+    won = gain[t, k, best]
     split = won > 1e-12
     feature, cut = np.where(split, feature, 0), np.where(split, cut, bins - 1)
-    sides = np.stack([left[t, :2, k, feature, cut], right[t, :2, k, feature, cut]], axis=2)
-    return feature, cut, np.where(split, won, 0.0), sides
+    return feature, cut, np.where(split, won, 0.0), right[t, 1, k, feature, cut] < left[t, 1, k, feature, cut]
+
+
+def _leaf_sums(sums: np.ndarray, feature: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """Sums of both sides of every node's split, (trees, leaves), from those by (trees, nodes, inputs, bins)."""
+    left = np.cumsum(sums, axis=-1)
+    t, k = np.arange(len(sums))[:, None], np.arange(sums.shape[1])[None, :]
+    low = left[t, k, feature, cut]
+    return np.stack([low, left[t, k, feature, -1] - low], axis=-1).reshape(len(sums), -1)
+
+
+def _added(one: tuple[np.ndarray, np.ndarray], other: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    return one[0] + other[0], one[1] + other[1]
 
 
 def _cuts(rows: DataFrame, inputs: int) -> list[np.ndarray]:
@@ -212,7 +279,7 @@ def grow(
 
     cuts = _cuts(rows, inputs)
     edges = np.stack([np.concatenate([c, np.full(BINS - len(c), np.inf)]) for c in cuts])
-    spread = min(spark.sparkContext.defaultParallelism // 2 or 1, -(-n_rows // BLOCK_ROWS))
+    spread = min(spark.sparkContext.defaultParallelism, -(-n_rows // LEAST_PARTITION_ROWS))
     parts = max(spread, -(-n_rows // PARTITION_ROWS))
     data = rows.select("features", "label", "fold", "key").repartition(parts, "key").rdd
     state = data.mapPartitions(lambda part: _blocks(part, cuts, start)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -221,20 +288,20 @@ def grow(
     grown, spent = [], None
     for stage in range(stages):
         features, bins = np.zeros((trees, inner), dtype=int), np.full((trees, inner), BINS - 1)
-        gains, sides = np.zeros((trees, inner)), None
+        gains, sums, right = np.zeros((trees, inner)), None, np.zeros((trees, 1), dtype=bool)
         for level in range(depth):
-            def add_up(part, level=level, features=features.copy(), bins=bins.copy(), stage=stage):
-                return _sums(part, level, features, bins, skipped, seed, stage, share)
+            def add_up(part, level=level, features=features.copy(), bins=bins.copy(), right=right, stage=stage):
+                return _sums(part, level, level == depth - 1, features, bins, right, skipped, seed, stage, share)
 
-            summed = state.mapPartitions(add_up).treeReduce(np.add)
+            found = state.mapPartitions(add_up)
+            summed, curved = found.reduce(_added) if parts <= DIRECT_PARTITIONS else found.treeReduce(_added)
             if spent is not None:
                 spent.unpersist()
                 spent = None
+            sums = _both_sides(summed, sums, right) if level else summed
             at = slice(2**level - 1, 2 ** (level + 1) - 1)
-            features[:, at], bins[:, at], gains[:, at], sides = _best_splits(
-                summed.reshape(trees, 3, 2**level, inputs, BINS), min_rows, min_split
-            )
-        residual, curvature = (sides[..., i].reshape(trees, -1) for i in (0, 1))
+            features[:, at], bins[:, at], gains[:, at], right = _best_splits(sums, min_rows, min_split)
+        residual, curvature = (_leaf_sums(s, features[:, at], bins[:, at]) for s in (sums[:, 0], curved))
         step = np.divide(residual, curvature, out=np.zeros_like(residual), where=curvature > 1e-9)
         values = rate * (classes - 1) / classes * step
         grown.append((features, edges[features, bins], values, gains))

@@ -41,3 +41,27 @@ def test_a_class_without_rows_a_single_class_and_an_empty_table(spark):
     assert trees.probabilities(values)[:, 1].min() > 0.999
     (trees,) = boosting.grow(rows.limit(0), 4, [-1], **OPTIONS)
     assert trees.probabilities(values) == pytest.approx(0.25)
+
+
+def test_one_side_of_a_split_gives_the_sums_of_both():
+    """A made-up block with an odd number of inputs, whose root is split at bin 9 of its second input."""
+    pick = np.random.default_rng(3)
+    n = 5000
+    block = boosting._Block(
+        pick.integers(0, boosting.BINS, (3, n)).astype(np.uint8), pick.integers(0, 2, n), np.zeros(n, int),
+        np.arange(n, dtype=np.uint64), np.zeros((2, n)),
+    )
+    features, bins, right = np.array([[1], [1]]), np.array([[9], [9]]), np.array([[True], [False]])
+
+    def sums(level, last):
+        ((summed, curved),) = boosting._sums(iter([block]), level, last, features, bins, right, np.array([-1]), 1, 0, 1.0)
+        return summed, curved
+
+    both = boosting._both_sides(sums(1, True)[0], sums(0, False)[0], right)
+    for node, rows in enumerate((block.bins[1] <= 9, block.bins[1] > 9)):
+        for i in range(3):
+            counts = np.bincount(block.bins[i][rows], minlength=boosting.BINS)
+            for c in (0, 1):
+                residuals = np.bincount(block.bins[i][rows], (block.label[rows] == c) - 0.5, minlength=boosting.BINS)
+                np.testing.assert_allclose(both[c, :, node, i], [residuals, counts], atol=1e-9)
+            np.testing.assert_allclose(sums(1, True)[1][0, node, i], counts / 4)
