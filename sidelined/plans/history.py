@@ -43,9 +43,13 @@ def prediction_days(ledger: DataFrame) -> list[dt.date]:
 
 
 def typed_spells(raw_injuries: DataFrame) -> DataFrame:
-    """Spells with a readable start date, typed once and stored, since every reporting day uses them."""
+    """Spells with a readable start date, typed once and stored, since every reporting day uses them.
+
+    They are stored player by player, so that figures per player and day shrink to one row each before they are sent on; a player with
+    very many spells may still fill several files.
+    """
     typed = cleaning.type_spells(raw_injuries).filter(F.col("date_from_p").isNotNull())
-    return storage.write_scratch(typed.select(*TYPED_COLUMNS), "typed-spells")
+    return storage.write_scratch(typed.select(*TYPED_COLUMNS).hint("rebalance", "player_name"), "typed-spells")
 
 
 def build_snapshots(
@@ -55,15 +59,11 @@ def build_snapshots(
     days: list[dt.date],
     out_path: str,
     settings: Settings = DEFAULT_SETTINGS,
-    known_only: bool = False,
 ) -> DataFrame:
-    """Store ``player_features`` of each day in ``days`` under ``out_path/snapshot_date=<day>``.
-
-    With ``known_only`` a day counts only the spells that had started by then.
-    """
+    """Store ``player_features`` of each day in ``days`` under ``out_path/snapshot_date=<day>``."""
     if not days:
         return spark.createDataFrame([], StructType([StructField("snapshot_date", DateType())] + PLAYER_FEATURES.fields))
-    snaps = feat.player_features_by_day(raw_profiles, typed, days, settings, known_only)
+    snaps = feat.player_features_by_day(raw_profiles, typed, days, settings)
     return write_parquet(snaps.hint("rebalance", "snapshot_date"), out_path, partition_by=["snapshot_date"])
 
 

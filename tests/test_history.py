@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from sidelined.operators.drift import largest_gap
 from sidelined.operators.model import feature_array
 from sidelined.plans import hindsight, ledger
-from sidelined.plans.history import prediction_days
+from sidelined.plans.history import prediction_days, typed_spells
 from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES
 from sidelined.sources import ledger_store
-from sidelined.sources.tables import prediction_log
+from sidelined.sources.tables import injury_rows, prediction_log
 from tests.helpers import norm, rows_of
 
 
@@ -57,3 +57,9 @@ def test_gap_between_samples():
     assert largest_gap(np.array([0.0, 0, 1, 1]), np.array([0.0, 1, 1, 1])) == 0.25
     assert largest_gap(np.array([1.0]), np.array([2.0])) == 1
     assert largest_gap(np.array([]), np.array([])) == 0
+
+
+def test_spells_are_stored_player_by_player(spark, small):
+    typed = typed_spells(injury_rows(spark, small).repartition(8))
+    players = typed.select("player_name").distinct().count()
+    assert typed.select("player_name", F.input_file_name()).distinct().count() == players
