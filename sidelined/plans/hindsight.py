@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sidelined.operators import drift, hindsight, sequences
-from sidelined.operators.features import features_of_daily_profiles
+from sidelined.operators.features import features_of_daily_profiles, player_features_by_day
 from sidelined.operators.model import feature_array
 from sidelined.operators.profiles import first_profile, typed_profile_columns
 from sidelined.plans.common import read_report, report, run_folder, write_parquet
-from sidelined.plans.history import build_snapshots, prediction_days, typed_spells
+from sidelined.plans.history import prediction_days, typed_spells
 from sidelined.settings import DEFAULT_SETTINGS, FEATURE_NAMES, RiskWeights, Settings
 from sidelined.sources import storage
 from sidelined.sources.pages import extract_profiles
@@ -104,10 +104,13 @@ def profiles_as_known(
 def known_snapshots(
     spark: SparkSession, tables_dir: str, days: list[dt.date], settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
-    """Features of each day as they were known on it, and the typed spells behind them."""
+    """Features of each day as they were known on it, and the typed spells behind them.
+
+    All days are read together later on, so they are stored as they come, not moved into one folder per day.
+    """
     typed = typed_spells(injury_rows(spark, tables_dir))
-    path = storage.scratch_path(spark, "known-features")
-    return build_snapshots(spark, typed, profile_rows(spark, tables_dir), days, path, settings, known_only=True), typed
+    features = player_features_by_day(profile_rows(spark, tables_dir), typed, days, settings, known_only=True)
+    return storage.write_scratch(features, "known-features"), typed
 
 
 def backtest_injury_windows(spark: SparkSession, tables_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
