@@ -15,11 +15,13 @@ result does not depend on partitioning.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,12 +29,13 @@ from pyspark.sql import functions as F
 from sidelined.sources import storage
 
 BINS = 32
-BLOCK_ROWS = 32768
+BLOCK_ROWS = 65536
 LEAST_PARTITION_ROWS = 16384
-PARTITION_ROWS = 262144
+PARTITION_ROWS = 524288
 DIRECT_PARTITIONS = 32  # sums of so many partitions go straight to the driver
 STAGES_PER_CHECKPOINT = 50
 TIE = 1e-9  # gains that differ by a smaller share are equal but for rounding
+KEPT = StorageLevel.MEMORY_AND_DISK_DESER  # blocks are bytes already; writing them once more would double the time to read them
 TREE_SCHEMA = (
     "stage int, class int, features array<int>, thresholds array<double>, values array<double>, gains array<double>"
 )
@@ -67,13 +70,16 @@ class Ensemble:
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
     """Probabilities from scores of shape (..., classes, rows)."""
-    e = np.exp(scores - scores.max(axis=-2, keepdims=True))
-    return e / e.sum(axis=-2, keepdims=True)
+    e = scores - scores.max(axis=-2, keepdims=True)
+    np.exp(e, out=e)
+    e /= e.sum(axis=-2, keepdims=True)
+    return e
 
 
 def _nodes(columns: np.ndarray, features: np.ndarray, thresholds: np.ndarray, depth: int) -> np.ndarray:
     """Position within level ``depth`` of one tree of every row; ``columns`` has shape (inputs, rows)."""
     node = np.zeros(columns.shape[1], dtype=np.min_scalar_type(2**depth))
+    features, thresholds = features.tolist(), thresholds.tolist()  # plain numbers are compared in the type of the column
     for level in range(depth):
         right = np.zeros(len(node), dtype=bool)
         for k in range(2**level):
@@ -108,26 +114,33 @@ class _Block:
     scores: np.ndarray  # (models x classes, rows)
 
 
-def _blocks(rows: Iterator, cuts: list[np.ndarray], start: np.ndarray) -> Iterator[_Block]:
-    """Rows of (features, label, fold, key) as blocks of binned inputs."""
+def _blocks(batches: Iterator[pa.RecordBatch], cuts: list[np.ndarray], start: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Rows of (features, label, fold, key) as pickled blocks of binned inputs."""
 
-    def block(held: list) -> _Block:
-        values = np.array([r[0] for r in held], dtype=float)
+    def block(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        features, label, fold, key = (rows[name].combine_chunks() for name in ("features", "label", "fold", "key"))
+        values = features.flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(features), -1)
         bins = np.stack([np.searchsorted(c, values[:, i], side="left").astype(np.uint8) for i, c in enumerate(cuts)])
-        return _Block(
+        made = _Block(
             bins,
-            np.array([r[1] for r in held], dtype=np.int32),
-            np.array([r[2] for r in held], dtype=np.int32),
-            np.array([r[3] for r in held], dtype=np.int64).view(np.uint64),
-            np.repeat(start.reshape(-1, 1), len(held), axis=1),
+            label.to_numpy().astype(np.int32),
+            fold.to_numpy().astype(np.int32),
+            key.to_numpy().astype(np.int64).view(np.uint64),
+            np.repeat(start.reshape(-1, 1), len(features), axis=1),
         )
-
-    held = []
-    for row in rows:
-        held.append(row)
-        if len(held) == BLOCK_ROWS:
-            yield block(held)
-            held = []
+        return pa.RecordBatch.from_arrays([pa.array([pickle.dumps(made, pickle.HIGHEST_PROTOCOL)], pa.binary())], ["block"])
+
+    held, n = [], 0
+    for batch in batches:
+        while batch.num_rows:
+            taken = batch.slice(0, BLOCK_ROWS - n)
+            batch = batch.slice(taken.num_rows)
+            held.append(taken)
+            n += taken.num_rows
+            if n == BLOCK_ROWS:
+                yield block(held)
+                held, n = [], 0
     if held:
         yield block(held)
 
@@ -141,10 +154,9 @@ def _advance(block: _Block, features: np.ndarray, thresholds: np.ndarray, values
 
 def _pairs(bins: np.ndarray) -> np.ndarray:
     """Inputs two by two, as one number for both bins; the last of an odd number is paired with nothing."""
-    second = bins[1::2].astype(np.intp)
-    first = bins[::2].astype(np.intp) * BINS
-    first[: len(second)] += second
-    return first
+    both = bins[::2].astype(np.int16) * BINS
+    both[: len(bins) // 2] += bins[1::2]
+    return both.astype(np.intp)
 
 
 def _by_input(sums: np.ndarray, inputs: int) -> np.ndarray:
@@ -176,8 +188,8 @@ def _sums(
         for m in range(models):
             used = sampled & (block.fold != left_out[m])
             for t in range(m * classes, (m + 1) * classes):
-                residual = ((block.label == t % classes) - p[t]) * used
                 if level == 0:  # every class has the same rows at its root
+                    residual = ((block.label == t % classes) - p[t]) * used
                     for i, pair in enumerate(pairs):
                         total[t, 0, i] += np.bincount(pair, residual, minlength=cells)
                         if t == m * classes:
@@ -186,9 +198,11 @@ def _sums(
                 if level:
                     summed = np.arange(nodes) % 2 == np.repeat(right[t], 2)
                     rows = np.flatnonzero(used & summed[node])
-                    residual, offset = residual[rows], (node[rows] // 2).astype(np.intp) * cells
+                    residual = (block.label[rows] == t % classes) - p[t][rows]
+                    offset = (node[rows] // 2).astype(np.intp) * cells
                     for i, pair in enumerate(pairs):
-                        at = pair[rows] + offset
+                        at = pair[rows]
+                        at += offset
                         total[t, 0, i] += np.bincount(at, residual, minlength=above * cells)
                         total[t, 1, i] += np.bincount(at, minlength=above * cells)
                 if last:
@@ -253,6 +267,13 @@ def _cuts(rows: DataFrame, inputs: int) -> list[np.ndarray]:
     return [np.unique(np.array(q if q is not None else [0.0], dtype=float)) for q in found]
 
 
+def _partitions(n_rows: int, cores: int) -> int:
+    """Partitions of at most ``PARTITION_ROWS`` rows that keep all cores busy to the end of a job; few rows need fewer."""
+    if n_rows < cores * LEAST_PARTITION_ROWS:
+        return -(-n_rows // LEAST_PARTITION_ROWS)
+    return cores * -(-n_rows // (cores * PARTITION_ROWS))
+
+
 def grow(
     rows: DataFrame, classes: int, left_out: list[int], *, stages: int, depth: int, rate: float, min_rows: int,
     share: float, seed: int, min_split: int = 2,
@@ -279,10 +300,10 @@ def grow(
 
     cuts = _cuts(rows, inputs)
     edges = np.stack([np.concatenate([c, np.full(BINS - len(c), np.inf)]) for c in cuts])
-    spread = min(spark.sparkContext.defaultParallelism, -(-n_rows // LEAST_PARTITION_ROWS))
-    parts = max(spread, -(-n_rows // PARTITION_ROWS))
-    data = rows.select("features", "label", "fold", "key").repartition(parts, "key").rdd
-    state = data.mapPartitions(lambda part: _blocks(part, cuts, start)).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = _partitions(n_rows, spark.sparkContext.defaultParallelism)
+    data = rows.select("features", "label", "fold", "key").repartition(parts, "key")
+    blocks = data.mapInArrow(lambda part: _blocks(part, cuts, start), "block binary").rdd
+    state = blocks.map(lambda row: pickle.loads(row["block"])).persist(KEPT)
 
     trees, inner = models * classes, 2**depth - 1
     grown, spent = [], None
@@ -309,7 +330,7 @@ def grow(
         def add_trees(part, features=features, bins=bins, values=values):
             return (_advance(block, features, bins, values) for block in part)
 
-        spent, state = state, state.mapPartitions(add_trees).persist(StorageLevel.MEMORY_AND_DISK)
+        spent, state = state, state.mapPartitions(add_trees).persist(KEPT)
         if (stage + 1) % STAGES_PER_CHECKPOINT == 0:
             state.checkpoint()
     if spent is not None:

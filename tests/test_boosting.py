@@ -1,6 +1,9 @@
 """Boosted trees against plain expectations, on rows made up for the test."""
 
+import pickle
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sidelined.operators import boosting
@@ -65,3 +68,30 @@ def test_one_side_of_a_split_gives_the_sums_of_both():
                 residuals = np.bincount(block.bins[i][rows], (block.label[rows] == c) - 0.5, minlength=boosting.BINS)
                 np.testing.assert_allclose(both[c, :, node, i], [residuals, counts], atol=1e-9)
             np.testing.assert_allclose(sums(1, True)[1][0, node, i], counts / 4)
+
+
+def test_blocks_do_not_depend_on_how_rows_arrive(monkeypatch):
+    """Made-up rows that arrive in uneven batches, one of them empty."""
+    monkeypatch.setattr(boosting, "BLOCK_ROWS", 4)
+    values = np.random.default_rng(4).uniform(size=(11, 2))
+    rows = pa.RecordBatch.from_pydict({
+        "features": values.tolist(), "label": [i % 3 for i in range(11)], "fold": [i % 2 for i in range(11)],
+        "key": [i - 5 for i in range(11)],
+    })
+    cuts, start = [np.array([0.5]), np.array([0.2, 0.6])], np.array([[0.1, 0.2, 0.3]])
+    batches = [rows.slice(0, 1), rows.slice(1, 0), rows.slice(1, 9), rows.slice(10)]
+    blocks = [pickle.loads(b["block"][0].as_py()) for b in boosting._blocks(iter(batches), cuts, start)]
+    assert [len(b.label) for b in blocks] == [4, 4, 3]
+    bins = np.concatenate([b.bins for b in blocks], axis=1)
+    assert (bins == [values[:, 0] > 0.5, (values[:, 1] > 0.2).astype(int) + (values[:, 1] > 0.6)]).all()
+    assert np.concatenate([b.label for b in blocks]).tolist() == [i % 3 for i in range(11)]
+    assert np.concatenate([b.fold for b in blocks]).tolist() == [i % 2 for i in range(11)]
+    assert np.concatenate([b.key for b in blocks]).view(np.int64).tolist() == list(range(-5, 6))
+    assert all((b.scores == start.T).all() for b in blocks)
+
+
+@pytest.mark.parametrize("rows, cores", [(1, 8), (600_000, 8), (6_400_000, 8), (37_000_000, 12)])
+def test_every_core_has_as_many_partitions_of_a_large_table(rows, cores):
+    parts = boosting._partitions(rows, cores)
+    assert rows / parts <= boosting.PARTITION_ROWS
+    assert parts % cores == 0 if rows >= cores * boosting.LEAST_PARTITION_ROWS else parts < cores
