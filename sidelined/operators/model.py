@@ -36,6 +36,7 @@ from sidelined.sources import storage
 TIER_INDEX = {t: i for i, t in enumerate(TIERS)}
 PROB_COLUMNS = tuple(f"prob_{t.lower()}" for t in TIERS)
 DAYS_SINCE_CAP = 365
+FOREST_PARTITION_ROWS = 262144
 
 
 def _num(c: str) -> Column:
@@ -163,6 +164,15 @@ def _boosted(train: DataFrame, left_out: list[int], settings: ModelSettings) ->
     )
 
 
+def _split_for_forest(rows: DataFrame) -> DataFrame:
+    """``rows`` in more partitions if these would hold over ``FOREST_PARTITION_ROWS`` on average.
+
+    A forest keeps a weight per tree with each row, and one task reads a whole partition of them for every level.
+    """
+    needed = -(-rows.count() // FOREST_PARTITION_ROWS)
+    return rows.repartition(needed) if needed > rows.rdd.getNumPartitions() else rows
+
+
 def fit_tier_model(
     train: DataFrame,
     settings: ModelSettings = ModelSettings(),
@@ -171,7 +181,7 @@ def fit_tier_model(
     """Fit the configured classifier on an augmented training set."""
     if settings.algorithm != "random_forest":
         return TierModel("gradient_boosting", trees=_boosted(train, [-1], settings)[0], trained_on=trained_on)
-    data = _prepared(train).filter(F.col("label_idx") >= 0).select("fvec", "label_idx").persist()
+    data = _split_for_forest(_prepared(train).filter(F.col("label_idx") >= 0).select("fvec", "label_idx")).persist()
     try:
         forest = RandomForestClassifier(
             featuresCol="fvec",

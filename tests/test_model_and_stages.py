@@ -146,3 +146,11 @@ def test_validation_accuracy_and_importances_with_documented_settings(spark, pre
     assert len(top) == 10 and len({r["feature"] for r in top}) == 10
     assert [r["importance"] for r in top] == sorted((r["importance"] for r in top), reverse=True)
     assert {"injuries_last12m", "load_pct"} & {r["feature"] for r in top[:3]}
+
+
+def test_forest_reads_large_tables_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(ml, "FOREST_PARTITION_ROWS", 100)
+    rows = spark.range(0, 950, 1, 2)
+    split = ml._split_for_forest(rows)
+    assert split.rdd.getNumPartitions() == 10 and split.distinct().count() == 950
+    assert ml._split_for_forest(spark.range(0, 150, 1, 3)).rdd.getNumPartitions() == 3
