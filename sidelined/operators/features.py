@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sidelined.functions.rounding import decimal_round, scale_round
-from sidelined.operators.cleaning import flag_periods
 from sidelined.operators.profiles import first_profile, typed_profile_columns, workload_pct
 from sidelined.schemas import PLAYER_FEATURE_COLUMNS
 from sidelined.settings import BODY_PART_DEFAULT, BODY_PART_RULES, DEFAULT_SETTINGS, Settings
@@ -25,20 +24,32 @@ from sidelined.settings import BODY_PART_DEFAULT, BODY_PART_RULES, DEFAULT_SETTI
 BODY_PARTS = tuple(label for label, _ in BODY_PART_RULES) + (BODY_PART_DEFAULT,)
 NO_INJURY_DAYS = 999
 SPAN_DAYS_PER_MONTH = 30.4
+DAY_ROWS = 262144
+LEAST_DAY_ROWS = 65536
+PARTITIONS_A_TASK = 8
 
 
-def spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
-    """Counts, sums and extremes of the spells of each group. Those of two sets of spells can be merged."""
+def spell_aggregates(clean: DataFrame, keys: list[str], *others: Column) -> DataFrame:
+    """Counts, sums and extremes of the spells of each group. Those of two sets of spells can be merged.
+
+    A row stands for one spell, or for as many as its column ``spells`` says: its fields are then those of the latest one, and
+    ``earliest`` is the first start. ``others`` are further aggregates.
+    """
     latest_key = [F.col("date_from_p"), (-F.col("seq")).alias("neg_seq")]
+
+    def count(counted: Column) -> Column:
+        return F.sum(F.when(counted, F.col("spells")).otherwise(0)) if "spells" in clean.columns else F.count_if(counted)
+
     aggs: list[Column] = [
-        F.count(F.lit(1)).alias("total_injuries"),
-        F.count_if(F.col("in_last_12m")).alias("injuries_last12m"),
-        F.count_if(F.col("in_season")).alias("injuries_curr_season"),
-        F.count_if(F.col("severity") == "severe").alias("severe_injuries"),
-        F.count_if(F.col("severity") == "moderate").alias("moderate_injuries"),
+        *others,
+        count(F.lit(True)).alias("total_injuries"),
+        count(F.col("in_last_12m")).alias("injuries_last12m"),
+        count(F.col("in_season")).alias("injuries_curr_season"),
+        count(F.col("severity") == "severe").alias("severe_injuries"),
+        count(F.col("severity") == "moderate").alias("moderate_injuries"),
         F.sum("days_missed_n").alias("total_days_lost"),
         F.sum("games_missed_n").alias("total_games_lost"),
-        F.min("date_from_p").alias("first_from"),
+        F.min("earliest" if "spells" in clean.columns else "date_from_p").alias("first_from"),
         F.max("date_from_p").alias("last_from"),
         F.max(
             F.when(
@@ -50,7 +61,7 @@ def spell_aggregates(clean: DataFrame, keys: list[str]) -> DataFrame:
     ]
     for i, part in enumerate(BODY_PARTS):
         is_part = F.col("body_part") == part
-        aggs.append(F.count_if(is_part).alias(f"part_n{i}"))
+        aggs.append(count(is_part).alias(f"part_n{i}"))
         aggs.append(F.max(F.when(is_part, F.struct(*latest_key))).alias(f"part_r{i}"))
     return clean.groupBy(*keys).agg(*aggs)
 
@@ -83,7 +94,7 @@ def _recurrence_columns() -> dict[str, Column]:
     return {
         "recurring_parts": F.expr(f"array_join({recurring}, ', ')"),
         "has_recurring": F.expr(f"size({recurring}) > 0"),
-        "dominant_body_part": F.expr(f"{parts}[0].part"),
+        "dominant_body_part": F.expr(f"get({parts}, 0).part"),
     }
 
 
@@ -100,7 +111,7 @@ def figures_from_aggregates(agg: DataFrame, as_of: dt.date | Column, keys: list[
     """The figures of ``spell_figures`` from aggregates of the same reporting day."""
     as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of)
     span = F.datediff(F.col("last_from"), F.col("first_from"))
-    n = F.col("total_injuries")
+    n = F.nullif(F.col("total_injuries"), F.lit(0))
     rate = n.cast("double") / (
         F.greatest(span.cast("double") / F.lit(SPAN_DAYS_PER_MONTH), F.lit(1.0)) / F.lit(10.0)
     )
@@ -199,10 +210,9 @@ def player_features_by_day(
     """The feature table of every reporting day in ``days``, led by ``snapshot_date``, in one pass over the spells.
 
     ``typed`` is the output of ``type_spells``. With ``known_only`` a day counts only spells that had started by then,
-    so a player without a profile first appears on the day their first spell is known. The rows sent over
-    the network are one per player, day and input partition, however many spells a player has.
+    so a player without a profile first appears on the day their first spell is known.
     """
-    first = typed_first_profiles(profiles).withColumn("snapshot_date", F.explode(_day_array(days)))
+    first = typed_first_profiles(profiles).withColumn("snapshot_date", F.array_min(_day_array(days)))
     return features_of_daily_profiles(first, typed, days, settings, known_only)
 
 
@@ -210,17 +220,80 @@ def _day_array(days: list[dt.date]) -> Column:
     return F.array(*[F.lit(d) for d in days]).cast("array<date>")
 
 
+def _day_partitions(rows: int, cores: int) -> int:
+    """Partitions for ``rows`` rows per player and day: small enough to be sorted in memory, and enough for all cores."""
+    return max(-(-rows // DAY_ROWS), min(cores, -(-rows // LEAST_DAY_ROWS)), 1)
+
+
+def _spells_alike(typed: DataFrame, days: list[dt.date], settings: Settings, known_only: bool) -> DataFrame:
+    """Spells of a player that count alike on each of ``days``, as one row with their number in ``spells``.
+
+    ``since`` is the first day they count for, ``recent_until`` and ``current_until`` are the last ones on which they are recent and
+    current. A player with very many spells so has no more rows than there are such days and kinds of injury.
+    """
+    started = F.col("date_from_p")
+    all_days = _day_array(days)
+    alike = {
+        "since": F.array_min(F.filter(all_days, lambda d: d >= started) if known_only else all_days),
+        "recent_until": F.array_max(F.filter(all_days, lambda d: F.date_sub(d, settings.lookback_days) <= started)),
+        "current_until": F.array_max(F.filter(all_days, lambda d: d <= F.col("date_until_p"))),
+        "in_season": started >= F.lit(settings.season_start),
+    }
+    keys = ["player_name", *alike, "severity", "body_part"]
+    latest = F.struct("date_from_p", (-F.col("seq")).alias("neg_seq"), "injury", "date_until_p")
+    return (
+        typed.filter(started.isNotNull())
+        .withColumns(alike)
+        .filter(F.col("since").isNotNull())
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("spells"),
+            F.sum("days_missed_n").alias("days_missed_n"),
+            F.sum("games_missed_n").alias("games_missed_n"),
+            F.min("date_from_p").alias("earliest"),
+            F.max(latest).alias("latest"),
+        )
+        .select(
+            *keys, "spells", "days_missed_n", "games_missed_n", "earliest", "latest.date_from_p", "latest.injury",
+            "latest.date_until_p", (-F.col("latest.neg_seq")).alias("seq"),
+        )
+    )
+
+
 def features_of_daily_profiles(
     profiles: DataFrame, typed: DataFrame, days: list[dt.date], settings: Settings, known_only: bool
 ) -> DataFrame:
-    """``player_features_by_day`` for typed ``profiles`` that may differ from day to day (one row per snapshot_date and player)."""
-    keys = ["snapshot_date", "player_name"]
-    all_days = _day_array(days)
-    counted = F.filter(all_days, lambda d: d >= F.col("date_from_p")) if known_only else all_days
-    started = typed.filter(F.col("date_from_p").isNotNull()).withColumn("snapshot_date", F.explode(counted))
-    clean = flag_periods(started, F.col("snapshot_date"), settings.season_start, settings.lookback_days)
-    figures = spell_figures(clean, F.col("snapshot_date"), keys)
-    return scored_players(profiles, figures, keys, settings).select("snapshot_date", *PLAYER_FEATURE_COLUMNS)
+    """``player_features_by_day`` for typed ``profiles`` that may change from day to day.
+
+    These have one row per player and ``snapshot_date`` from which on it holds; columns besides the profile fields are passed on.
+    Spells and profiles are sent over the network once, player by player, and multiplied by the days only then.
+    """
+    fields = [c for c in profiles.columns if c not in ("snapshot_date", "player_name")]
+    passed_on = [c for c in fields if c not in typed_profile_columns()]
+    spells = _spells_alike(typed, days, settings, known_only)
+    rows = profiles.select(
+        "player_name", F.col("snapshot_date").alias("since"), F.struct("snapshot_date", *fields).alias("profile"),
+        F.lit(0).cast("bigint").alias("spells"),
+    ).unionByName(spells, allowMissingColumns=True)
+    # Nobody knows whose the spells without a name are, so they do not go with a profile without one.
+    rows = rows.withColumn("apart", F.col("player_name").isNull() & F.col("profile").isNotNull())
+    cores = typed.sparkSession.sparkContext.defaultParallelism
+    parts = _day_partitions((profiles.count() + typed.count()) * len(days), cores)
+    daily = rows.repartition(parts, "player_name").withColumn(
+        "snapshot_date", F.explode(F.filter(_day_array(days), lambda d: d >= F.col("since")))
+    )
+    flagged = daily.withColumns({
+        "is_current": F.coalesce(F.col("snapshot_date") <= F.col("current_until"), F.lit(False)),
+        "in_last_12m": F.coalesce(F.col("snapshot_date") <= F.col("recent_until"), F.lit(False)),
+    })
+    keys = ["snapshot_date", "player_name", "apart"]
+    aggregates = spell_aggregates(flagged, keys, F.max("profile").alias("profile"))
+    figures = figures_from_aggregates(aggregates, F.col("snapshot_date"), [*keys, "profile"])
+    joined = figures.select(*[c for c in figures.columns if c != "profile"], *[F.col(f"profile.{c}").alias(c) for c in fields])
+    keys = ["snapshot_date", "player_name", *passed_on]
+    scored = with_scores(joined, keys, settings).select("snapshot_date", *passed_on, *PLAYER_FEATURE_COLUMNS)
+    # A task sorts its partitions one after another, so memory stays small and so does the number of files per day.
+    return scored.coalesce(max(parts // PARTITIONS_A_TASK, min(parts, cores)))
 
 
 def typed_first_profiles(profiles: DataFrame) -> DataFrame:
@@ -230,7 +303,11 @@ def typed_first_profiles(profiles: DataFrame) -> DataFrame:
 
 def scored_players(first: DataFrame, figures: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
     """Join typed profiles and spell figures on ``keys``, fill defaults, and add score and tier."""
-    joined = first.join(figures, keys, "full")
+    return with_scores(first.join(figures, keys, "full"), keys, settings)
+
+
+def with_scores(joined: DataFrame, keys: list[str], settings: Settings) -> DataFrame:
+    """Fill the defaults of missing profiles or spells, and add score and tier."""
     defaults = typed_profile_columns()
     filled = joined.select(
         *keys,

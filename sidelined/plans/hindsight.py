@@ -30,10 +30,11 @@ FORECAST_FROM = dt.date(2026, 1, 1)
 
 
 def profiles_known_on(pages: DataFrame, profiles: DataFrame, days: list[dt.date]) -> DataFrame:
-    """Each player's typed profile on each of ``days``: snapshot_date, player_name, page_id and the profile fields.
+    """Each player's typed profiles as they became known on ``days``: snapshot_date, player_name, page_id and the profile fields.
 
-    That is the latest readable profile page fetched by then, else the player's first profile row. All candidates go through one
-    grouped maximum, which combines before the shuffle, so it does not matter how often a player's page was fetched.
+    A profile holds from its day until the player's next one. It is the latest readable profile page fetched by that day; before the
+    first page it is the player's first profile row. A grouped maximum, which combines before the shuffle, finds the
+    latest page, so it does not matter how often a player's page was fetched.
     """
     fields = list(typed_profile_columns())
     text = [F.col(f).cast("string").alias(f) for f in fields]
@@ -41,13 +42,15 @@ def profiles_known_on(pages: DataFrame, profiles: DataFrame, days: list[dt.date]
     readable = pages.filter((F.col("kind") == "profile") & (F.col("status") == 200) & F.col("html").isNotNull())
     fetched = readable.select("page_id", "fetched_at")
     from_pages = extract_profiles(readable).select("page_id", "player_name", *text).join(fetched, "page_id").withColumn(
-        "snapshot_date", F.explode(F.filter(all_days, lambda d: d >= F.to_date("fetched_at")))
+        "snapshot_date", F.array_min(F.filter(all_days, lambda d: d >= F.to_date("fetched_at")))
     )
     from_rows = first_profile(profiles).select(
-        F.lit(None).cast("bigint").alias("page_id"), "player_name", *text, F.lit(None).cast("timestamp_ntz").alias("fetched_at")
-    ).withColumn("snapshot_date", F.explode(all_days))
+        F.lit(None).cast("bigint").alias("page_id"), "player_name", *text, F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(min(days)).alias("snapshot_date"),
+    )
     latest = (
-        from_pages.withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
+        from_pages.filter(F.col("snapshot_date").isNotNull())
+        .withColumn("fetched_at", F.col("fetched_at").cast("timestamp_ntz"))
         .unionByName(from_rows)
         .groupBy("snapshot_date", "player_name")
         .agg(F.max(F.struct("fetched_at", "page_id", *fields)).alias("p"))  # nulls, as in profile rows, come first
@@ -59,13 +62,14 @@ def profiles_known_on(pages: DataFrame, profiles: DataFrame, days: list[dt.date]
 def _features_as_known(
     spark: SparkSession, tables_dir: str, days: list[dt.date], settings: Settings
 ) -> tuple[DataFrame, DataFrame]:
-    """The profiles known on each of ``days``, and the features of these profiles with the spells known then."""
+    """The profiles as they became known on ``days``, and each day's features of these profiles, with their ``page_id``, and of the
+    spells known then."""
     if not days:
         raise ValueError("the ledger has no prediction days")
     known = profiles_known_on(stored_pages(spark, tables_dir), profile_rows(spark, tables_dir), days)
     known = storage.write_scratch(known, "known-profiles")
     typed = typed_spells(injury_rows(spark, tables_dir))
-    return known, features_of_daily_profiles(known.drop("page_id"), typed, days, settings, known_only=True)
+    return known, features_of_daily_profiles(known, typed, days, settings, known_only=True)
 
 
 def input_drift(
@@ -91,13 +95,12 @@ def profiles_as_known(
     """
     run_dir = run_folder(spark, "profiles_as_known", out_dir)
     days = prediction_days(prediction_log(spark, tables_dir))
-    known, scored = _features_as_known(spark, tables_dir, days, settings)
-    pages = known.filter(F.col("page_id").isNotNull()).select("snapshot_date", "player_name", "page_id")
-    rows = scored.join(pages, ["snapshot_date", "player_name"], "left").select(
-        "snapshot_date", "player_name", "page_id", "club", "position", "age", "load_pct", "total_injuries",
+    _, scored = _features_as_known(spark, tables_dir, days, settings)
+    rows = scored.select(
+        "snapshot_date", "player_name", F.when(F.col("player_name").isNotNull(), F.col("page_id")).alias("page_id"), "club", "position", "age", "load_pct", "total_injuries",
         "is_currently_injured", "risk_score", "risk_tier",
     )
-    stored = write_parquet(rows.hint("rebalance", "snapshot_date"), f"{run_dir}/profiles_as_known", ["snapshot_date"])
+    stored = write_parquet(rows, f"{run_dir}/profiles_as_known", ["snapshot_date"])
     return stored.select(*rows.columns)
 
 

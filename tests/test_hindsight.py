@@ -1,6 +1,6 @@
 """Figures about past predictions equal plain loops over the collected rows."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from sidelined.operators import features as feat
 from sidelined.operators.spellings import kept_names, with_kept_names
 from sidelined.plans.hindsight import known_snapshots
 from sidelined.plans.history import prediction_days
+from sidelined.schemas import RAW_PROFILES
 from sidelined.settings import DEFAULT_SETTINGS, WINDOW_DAYS
 from sidelined.sources.tables import injury_rows, prediction_log, profile_rows
 
@@ -108,3 +109,23 @@ def test_rows_without_a_name_belong_to_no_player(spark):
     names = kept_names(profiles, injuries)
     assert {tuple(r) for r in names.collect()} == {(n, "Ada Made-Up", 3) for n in ("Ada Made-Up", "ada  made-up", "ADA MADE-UP")}
     assert {r.player_name for r in with_kept_names(injuries, names).collect()} == {None, "Ada Made-Up"}
+
+
+def test_days_are_multiplied_after_the_shuffle_and_a_busy_player_stays_small(spark):
+    """Spells made up for the test: 3000 of one player, one of another, two without a name beside a profile without one."""
+    days = [date(2026, 3, d) for d in (2, 9, 16)]
+    schema = ("seq bigint, player_name string, injury string, date_from_p date, date_until_p date, days_missed_n bigint, "
+              "games_missed_n bigint, severity string, body_part string")
+    rows = [(i, "Busy", f"knee {i}", date(2015, 1, 1) + timedelta(i), date(2015, 1, 9) + timedelta(i), 8, 1, "moderate", "knee")
+            for i in range(3000)]
+    rows += [(4000, "Late", "knock", days[2], None, 2, 0, "mild", "other")]
+    rows += [(4001 + i, None, "knock", days[0], None, 2, 0, "mild", "other") for i in range(2)]
+    typed = spark.createDataFrame(rows, schema)
+    profiles = spark.createDataFrame([(1, n, 1, "Club", *[None] * 6, "live") for n in ("Fit", None)], RAW_PROFILES)
+    assert feat._spells_alike(typed, days, DEFAULT_SETTINGS, True).filter("player_name = 'Busy'").count() < 10
+    table = feat.player_features_by_day(profiles, typed, days, known_only=True)
+    moved = [line for line in table._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line]
+    assert moved and not any("snapshot_date" in line for line in moved)
+    got = sorted((r.snapshot_date.day, r.player_name or "", r.club, r.total_injuries, r.total_days_lost) for r in table.collect())
+    each_day = [("", "Club", 0, 0), ("", "Unknown", 2, 4), ("Busy", "Unknown", 3000, 24000), ("Fit", "Club", 0, 0)]
+    assert got == sorted([(d.day, *r) for d in days for r in each_day] + [(16, "Late", "Unknown", 1, 2)])
