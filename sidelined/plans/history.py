@@ -64,7 +64,7 @@ def build_snapshots(
     if not days:
         return spark.createDataFrame([], StructType([StructField("snapshot_date", DateType())] + PLAYER_FEATURES.fields))
     snaps = feat.player_features_by_day(raw_profiles, typed, days, settings)
-    return write_parquet(snaps.hint("rebalance", "snapshot_date"), out_path, partition_by=["snapshot_date"])
+    return write_parquet(snaps, out_path, partition_by=["snapshot_date"])
 
 
 def feature_snapshots(
