@@ -22,7 +22,7 @@ from sidelined.operators import scoring
 from sidelined.plans.common import run_folder, write_parquet
 from sidelined.plans.model import ledger_stage, prediction_stage
 from sidelined.schemas import PLAYER_FEATURE_COLUMNS, PLAYER_FEATURES
-from sidelined.settings import DEFAULT_SETTINGS, Settings
+from sidelined.settings import DEFAULT_SETTINGS, WINDOW_DAYS, Settings
 from sidelined.sources import ledger_store, storage
 from sidelined.sources.tables import injury_rows, ledger_verdicts, prediction_log, profile_rows
 
@@ -98,8 +98,12 @@ def weekly_ledger_replay(
     clean = write_parquet(cleaning.clean_injuries(raw, settings), f"{run_dir}/clean_spells")
     root = f"{run_dir}/ledger"
     ledger = ledger_store.empty_ledger(spark)
-    for i, day in enumerate(days, start=1):
-        resolved = ledger_ops.resolve_outcomes(ledger, clean, day)
+    longest = max(end - start for start, end in WINDOW_DAYS.values())
+    for i, (before, day) in enumerate(zip(days[:1] + days, days), start=1):
+        # What fell due by the run before is decided, so only spells inside windows that ended since then matter.
+        started = F.col("date_from_p")
+        recent = clean.filter((started > F.lit(before - dt.timedelta(longest))) & (started < F.lit(day)))
+        resolved = ledger_ops.resolve_outcomes(ledger, recent, day)
         decided = ledger_ops.apply_verdicts(ledger, ledger_ops.resolved_as_verdicts(resolved))
         features = snaps.filter(F.col("snapshot_date") == F.lit(day)).select(*PLAYER_FEATURE_COLUMNS)
         labelled = scoring.with_labels(features, settings.at(day)).withColumn(
