@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from sidelined.operators import hindsight
-from sidelined.operators.sequences import injury_sequences
+from sidelined.operators.sequences import injury_sequences, neighbours_by_part
 from sidelined.operators.spellings import match_names
 from sidelined.plans import hindsight as plans
 from sidelined.plans.common import read_report
@@ -78,6 +78,14 @@ def test_sequences_equal_a_search_over_all_spells(spark, small):
     assert len(expected) > 50
 
 
+def test_a_player_with_very_many_patterns_has_one_row_per_body_part(spark):
+    parts = ["knee", "calf", "ankle", "foot"]
+    spells = [("Ann", dt.date(2025, 1, 1) + dt.timedelta(days=i), p) for i in range(60) for p in parts]
+    typed = spark.createDataFrame(spells, "player_name string, date_from_p date, body_part string")
+    assert neighbours_by_part(typed).count() == len(parts)
+    assert injury_sequences(typed).count() == len(parts) ** 2 + len(parts) ** 3
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
